@@ -49,3 +49,8 @@ def sql_billed() -> str:
     """Billed amount and line count per invoice id from distinct lines."""
     return (f"(SELECT InvoiceId, sum({sql_money('Amount')}) AS billed, count(*) AS item_count "
             "FROM (SELECT DISTINCT * FROM invoice_items) GROUP BY InvoiceId)")
+
+
+def sql_month(x: str) -> str:
+    """First day of the month of a DATE expression, as DATE."""
+    return f"CAST(date_trunc('month', {x}) AS DATE)"
