@@ -54,3 +54,9 @@ def sql_billed() -> str:
 def sql_month(x: str) -> str:
     """First day of the month of a DATE expression, as DATE."""
     return f"CAST(date_trunc('month', {x}) AS DATE)"
+
+
+def sql_clock(x: str) -> str:
+    """The ``HH:mm:ss`` right after a date, or midnight; orders same-day receipts."""
+    pattern = r"^\d{4}-\d{1,2}-\d{1,2}[ T](\d{2}:\d{2}:\d{2})"
+    return f"coalesce(nullif(regexp_extract(trim({x}), '{pattern}', 1), ''), '00:00:00')"

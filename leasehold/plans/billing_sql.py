@@ -1,7 +1,7 @@
 """Reference SQL for the billing reports (DuckDB), written independently of
 the Spark plans in :mod:`leasehold.plans.billing`."""
 
-from leasehold.functions.sql import sql_billed, sql_current, sql_date, sql_label, sql_money
+from leasehold.functions.sql import sql_billed, sql_clock, sql_current, sql_date, sql_label, sql_money
 
 _LIVE = "coalesce(lower(trim(Status)), '') <> 'cancelled'"
 _POSTED = "coalesce(lower(trim(Status)) = 'posted', false)"
@@ -85,7 +85,7 @@ inv AS (SELECT i.Id, b.billed, {sql_date('i.DueDate')} AS due
         FROM {_CUR_INV} i JOIN b ON b.InvoiceId = i.Id WHERE {_LIVE} AND b.billed > 0),
 r AS (SELECT InvoiceId, Id, {sql_date('TransactionDate')} AS day,
              coalesce({sql_money('ReceiptAmount')}, 0) AS amount,
-             coalesce(regexp_extract(trim(TransactionDate), '^\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}[ T](\\d{{2}}:\\d{{2}}:\\d{{2}})', 1), '') AS clock
+             {sql_clock('TransactionDate')} AS clock
       FROM {_CUR_REC} WHERE {_POSTED} AND InvoiceId IS NOT NULL AND {sql_date('TransactionDate')} IS NOT NULL),
 rr AS (SELECT *, sum(amount) OVER (PARTITION BY InvoiceId ORDER BY day, clock, Id
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running FROM r)
