@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# '[' then comma-separated decimal integers (spaces allowed) then ']'.
-BYTE_LIST_PATTERN = r"^\[\s*(\d+\s*(,\s*\d+\s*)*)?\]$"
+# '[' then comma-separated decimal integers (spaces allowed) then ']'. The
+# shape is checked with flat character classes and a per-element test: a
+# pattern with a repeated group would make Java's regex engine recurse once
+# per element and overflow its stack on a 20 KB attachment.
+BRACKETED_PATTERN = r"^\[[0-9,\s]*\]$"
+SPLIT_NUMBER_PATTERN = r"[0-9]\s+[0-9]"
 
 
 def byte_values(c: Column | str) -> Column:
@@ -20,8 +24,10 @@ def byte_values(c: Column | str) -> Column:
     text = F.col(c) if isinstance(c, str) else c
     inner = F.regexp_replace(text, r"[\[\]\s]", "")
     parts = F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, ","))
-    values = F.transform(parts, lambda x: x.try_cast("int"))
-    ok = text.rlike(BYTE_LIST_PATTERN) & F.forall(values, lambda v: v.isNotNull() & (v <= 255))
+    values = F.transform(parts, lambda x: F.regexp_replace(x, r"^0+(?=[0-9])", "").try_cast("int"))
+    digits_only = F.forall(parts, lambda x: x.rlike(r"^[0-9]+$"))
+    ok = (text.rlike(BRACKETED_PATTERN) & ~text.rlike(SPLIT_NUMBER_PATTERN) & digits_only
+          & F.forall(values, lambda v: v.isNotNull() & (v <= 255)))
     return F.when(F.coalesce(ok, F.lit(False)), values)
 
 
