@@ -52,16 +52,25 @@ def join_lookup(left: DataFrame, lookup: DataFrame, fk: str, pk: str,
 
 
 def join_chained_lookups(left: DataFrame, lookups: Iterable[tuple[DataFrame, str, str, str | None]],
+                         also_equal: Iterable[str] = (),
                          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Several left lookups in turn. Each entry is ``(lookup, fk, pk, alias)``;
     when ``alias`` is given the matched lookup key is kept under that name
-    (null when nothing matched)."""
+    (null when nothing matched). Columns named in ``also_equal`` must match
+    too (for example the extract day when building many days at once). Only
+    the keys are read from each lookup."""
+    also_equal = list(also_equal)
     out = left
-    for lookup, fk, pk, alias in lookups:
-        right = lookup.select(F.col(pk).alias("__pk"))
+    for i, (lookup, fk, pk, alias) in enumerate(lookups):
+        key = f"__pk{i}"
+        extra = {c: f"__eq{i}_{c}" for c in also_equal}
+        right = lookup.select(F.col(pk).alias(key), *[F.col(c).alias(a) for c, a in extra.items()])
         right = bounded_broadcast(right, max_broadcast_rows)
-        out = out.join(right, out[fk] == right["__pk"], "left")
-        out = out.withColumnRenamed("__pk", alias) if alias else out.drop("__pk")
+        cond = out[fk] == right[key]
+        for c, a in extra.items():
+            cond = cond & (out[c] == right[a])
+        out = out.join(right, cond, "left").drop(*extra.values())
+        out = out.withColumnRenamed(key, alias) if alias else out.drop(key)
     return out
 
 

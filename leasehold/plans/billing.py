@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasehold.functions.rules import MONEY, money0, norm_label, parse_date, parse_money, parse_receipt_time
 from leasehold.plans.accounts import (
     billed_per_invoice, current, live_invoices, posted_receipts, zero_money,
 )
+from leasehold.plans.jobs import on_parquet
 from leasehold.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
@@ -161,18 +162,11 @@ def invoice_settlement_dates_df(t: Tables) -> DataFrame:
         F.datediff("settled", "due").cast("int").alias("days_late"))
 
 
-def _job(fn):
-    def job(spark: SparkSession, root: str, **params) -> DataFrame:
-        return fn(Tables.parquet(spark, root), **params)
-    job.__name__ = fn.__name__.removesuffix("_df")
-    job.__doc__ = fn.__doc__
-    return job
 
-
-invoice_billed_totals = _job(invoice_billed_totals_df)
-invoice_paid_totals = _job(invoice_paid_totals_df)
-tenant_account_balance = _job(tenancy_balances)
-top_arrears_tenancies = _job(top_arrears_df)
-arrears_aging = _job(arrears_aging_df)
-cancelled_invoices_by_user = _job(cancelled_invoices_by_user_df)
-invoice_settlement_dates = _job(invoice_settlement_dates_df)
+invoice_billed_totals = on_parquet(invoice_billed_totals_df)
+invoice_paid_totals = on_parquet(invoice_paid_totals_df)
+tenant_account_balance = on_parquet(tenancy_balances)
+top_arrears_tenancies = on_parquet(top_arrears_df)
+arrears_aging = on_parquet(arrears_aging_df)
+cancelled_invoices_by_user = on_parquet(cancelled_invoices_by_user_df)
+invoice_settlement_dates = on_parquet(invoice_settlement_dates_df)

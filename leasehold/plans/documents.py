@@ -7,10 +7,11 @@ inside the JVM without a round trip through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasehold.functions.documents import byte_values, decode_byte_list
+from leasehold.plans.jobs import on_parquet
 from leasehold.sources.tables import Tables
 
 # File-name extensions and the MIME type each implies.
@@ -59,14 +60,7 @@ def document_type_mismatch_df(t: Tables) -> DataFrame:
                       & (declared.isNull() | (declared != F.col("expected_type"))))
 
 
-def _job(fn):
-    def job(spark: SparkSession, root: str, **params) -> DataFrame:
-        return fn(Tables.parquet(spark, root), **params)
-    job.__name__ = fn.__name__.removesuffix("_df")
-    job.__doc__ = fn.__doc__
-    return job
 
-
-decode_tenancy_documents = _job(decode_tenancy_documents_df)
-document_inventory = _job(document_inventory_df)
-document_type_mismatch = _job(document_type_mismatch_df)
+decode_tenancy_documents = on_parquet(decode_tenancy_documents_df)
+document_inventory = on_parquet(document_inventory_df)
+document_type_mismatch = on_parquet(document_type_mismatch_df)

@@ -9,12 +9,13 @@ small per-column results -- not one job per column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasehold.functions.contact import email_is_valid, normal_email, phone_digits, phone_is_valid
 from leasehold.functions.rules import is_blank, parse_date, parse_money
 from leasehold.sources.catalog import KEY_COLUMN, SOURCES
+from leasehold.plans.jobs import on_parquet
 from leasehold.sources.tables import Tables
 
 # Date-text columns of the sources, in report order.
@@ -196,18 +197,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _job(fn):
-    def job(spark: SparkSession, root: str, **params) -> DataFrame:
-        return fn(Tables.parquet(spark, root), **params)
-    job.__name__ = fn.__name__.removesuffix("_df")
-    job.__doc__ = fn.__doc__
-    return job
 
-
-parse_date_columns = _job(parse_date_columns_df)
-typed_money_columns = _job(typed_money_columns_df)
-key_audit = _job(key_audit_df)
-orphan_foreign_keys = _job(orphan_foreign_keys_df)
-repeated_lookup_keys = _job(repeated_lookup_keys_df)
-late_extract_rows = _job(late_extract_rows_df)
-tenant_contact_validation = _job(tenant_contact_validation_df)
+parse_date_columns = on_parquet(parse_date_columns_df)
+typed_money_columns = on_parquet(typed_money_columns_df)
+key_audit = on_parquet(key_audit_df)
+orphan_foreign_keys = on_parquet(orphan_foreign_keys_df)
+repeated_lookup_keys = on_parquet(repeated_lookup_keys_df)
+late_extract_rows = on_parquet(late_extract_rows_df)
+tenant_contact_validation = on_parquet(tenant_contact_validation_df)

@@ -10,12 +10,13 @@ than one row per code per side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasehold.functions.rules import MONEY, norm_label, parse_money
 from leasehold.operators.versions import distinct_by_key
 from leasehold.plans.accounts import posted_receipts
+from leasehold.plans.jobs import on_parquet
 from leasehold.sources.tables import Tables
 
 
@@ -76,13 +77,6 @@ def unallocated_mobile_payments_df(t: Tables) -> DataFrame:
         F.col("code").alias("mpesa_id"), "transaction_time", "amount", "tenant_id", reason.alias("reason"))
 
 
-def _job(fn):
-    def job(spark: SparkSession, root: str, **params) -> DataFrame:
-        return fn(Tables.parquet(spark, root), **params)
-    job.__name__ = fn.__name__.removesuffix("_df")
-    job.__doc__ = fn.__doc__
-    return job
 
-
-mobile_payment_reconciliation = _job(mobile_payment_reconciliation_df)
-unallocated_mobile_payments = _job(unallocated_mobile_payments_df)
+mobile_payment_reconciliation = on_parquet(mobile_payment_reconciliation_df)
+unallocated_mobile_payments = on_parquet(unallocated_mobile_payments_df)

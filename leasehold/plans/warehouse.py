@@ -26,11 +26,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasehold.functions.rules import parse_date
-from leasehold.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, left_join_many
+from leasehold.operators.joins import DEFAULT_BROADCAST_ROWS, join_chained_lookups, left_join_many
 from leasehold.operators.projection import rename_keys
 from leasehold.sources.tables import Tables
 
@@ -221,21 +221,9 @@ def build_table(spec: TableSpec | str, tables: Tables, by_day: bool = False,
     if spec.key_rename:
         base = rename_keys(base, {"Id": spec.key_rename})
         key = spec.key_rename
-    df = base
-    for i, lk in enumerate(spec.lookups):
-        pk = f"__lk{i}"
-        right_cols: list[Column] = [F.col("Id").alias(pk)]
-        cond = df[lk.fk] == F.col(pk)
-        if by_day:
-            right_cols.append(F.col("extract_date").alias(f"{pk}_day"))
-        right = bounded_broadcast(tables[lk.table].select(*right_cols), max_broadcast_rows)
-        cond = df[lk.fk] == right[pk]
-        if by_day:
-            cond = cond & (df["extract_date"] == right[f"{pk}_day"])
-        df = df.join(right, cond, "left")
-        df = df.withColumnRenamed(pk, lk.matched_as) if lk.matched_as else df.drop(pk)
-        if by_day:
-            df = df.drop(f"{pk}_day")
+    df = join_chained_lookups(
+        base, [(tables[lk.table], lk.fk, "Id", lk.matched_as) for lk in spec.lookups],
+        also_equal=["extract_date"] if by_day else [], max_broadcast_rows=max_broadcast_rows)
     if spec.children:
         child = tables[spec.children.table]
         child_cols = [F.col(c).alias(out) for out, c in spec.children.columns]

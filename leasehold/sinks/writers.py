@@ -13,8 +13,10 @@ disciplines are offered:
   stages the new files and swaps whole partitions at commit, so a write that
   stops midway leaves the previous slice in place and a rerun replaces it.
 
-Each write reports the rows it wrote through a Spark ``Observation``, counted
-in the same pass as the write.
+The table writes report the rows written. For file targets the count is read
+back from the written table, which for Parquet is answered from file footers
+without scanning rows; for JDBC targets the frame is persisted and counted
+before it is written, so it is computed once.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -71,44 +74,53 @@ class Target:
         return spark.read.format(self.format).options(**dict(self.options)).load(self.location(table))
 
 
-def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
-    obs = Observation()
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+def _file_rows(df: DataFrame, target: Target, table: str, where=None) -> int:
+    try:
+        written = target.read(df.sparkSession, table)
+    except AnalysisException:
+        return 0
+    return (written.where(where) if where is not None else written).count()
 
 
-def _rows(obs: Observation) -> int:
-    return int(obs.get.get("rows", 0) or 0)
+def _jdbc_write(df: DataFrame, target: Target, table: str, mode: str, **extra) -> int:
+    df = df.persist()
+    try:
+        n = df.count()
+        target.save(df, table, mode, **extra)
+    finally:
+        df.unpersist()
+    return n
 
 
 def write_overwrite(df: DataFrame, target: Target, table: str) -> int:
     """Replace ``table`` with ``df``; returns the rows written."""
-    df, obs = _observed(df)
+    if target.is_jdbc:
+        return _jdbc_write(df, target, table, "overwrite")
     target.save(df, table, "overwrite")
-    return _rows(obs)
+    return _file_rows(df, target, table)
 
 
 def write_append(df: DataFrame, target: Target, table: str) -> int:
     """Append ``df`` to ``table`` without de-duplication; returns the rows written."""
-    df, obs = _observed(df)
+    if target.is_jdbc:
+        return _jdbc_write(df, target, table, "append")
+    before = _file_rows(df, target, table)
     target.save(df, table, "append")
-    return _rows(obs)
+    return _file_rows(df, target, table) - before
 
 
 def write_truncate(df: DataFrame, target: Target, table: str) -> int:
     """Empty ``table`` and load ``df``, keeping a JDBC table's definition."""
-    df, obs = _observed(df)
     if target.is_jdbc:
-        target.save(df, table, "overwrite", truncate="true")
-    else:
-        target.save(df, table, "overwrite")
-    return _rows(obs)
+        return _jdbc_write(df, target, table, "overwrite", truncate="true")
+    target.save(df, table, "overwrite")
+    return _file_rows(df, target, table)
 
 
-def replace_slice(df: DataFrame, target: Target, table: str, column: str = "load_date") -> int:
+def replace_slice(df: DataFrame, target: Target, table: str, column: str = "load_date") -> None:
     """Replace the partitions of ``table`` for the values of ``column`` in
-    ``df``, leaving all other partitions untouched; returns the rows written."""
+    ``df``, leaving all other partitions untouched. Callers that need the
+    slice sizes read them back with a partition filter."""
     if target.is_jdbc:
         raise NotImplementedError("slice replacement needs a partitioned file target")
-    df, obs = _observed(df)
     target.save(df, table, "overwrite", partition_by=[column], partitionOverwriteMode="dynamic")
-    return _rows(obs)
