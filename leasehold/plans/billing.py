@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasehold.functions.rules import MONEY, money0, norm_label, parse_date, parse_money, parse_receipt_time
+from leasehold.operators.running import running_total
 from leasehold.plans.accounts import (
     billed_per_invoice, current, live_invoices, posted_receipts, zero_money,
 )
@@ -149,9 +150,7 @@ def invoice_settlement_dates_df(t: Tables) -> DataFrame:
                    parse_receipt_time("TransactionDate").alias("ts"),
                    parse_date("TransactionDate").alias("day"), money0("ReceiptAmount").alias("amount"))
            .where(F.col("ts").isNotNull()))
-    w = (Window.partitionBy("rid_invoice").orderBy("ts", "receipt_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rec = rec.withColumn("running", F.sum("amount").over(w))
+    rec = running_total(rec, ["rid_invoice"], "day", ["ts", "receipt_id"], "amount", "running")
     joined = inv.join(rec, inv.InvoiceId == rec.rid_invoice, "left")
     agg = joined.groupBy("InvoiceId", "billed", "due").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("paid_total"),
