@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasehold.functions.rules import is_blank, is_money, parse_date
-from leasehold.operators.joins import bounded_broadcast
+from leasehold.operators.joins import fits
 from leasehold.plans.quality import FOREIGN_KEYS
 from leasehold.session import scratch_path
 from leasehold.sinks.writers import Target
@@ -59,8 +59,10 @@ def checked_rows(t: Tables, table: str, max_broadcast_rows: int = 1_000_000) ->
             continue
         values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull()).distinct()
         parents = t[parent].select(F.col("Id").alias("v")).distinct()
-        orphans = bounded_broadcast(values.join(parents, "v", "left_anti").withColumn(f"__orphan{i}", F.lit(True)),
-                                    max_broadcast_rows)
+        orphans = values.join(parents, "v", "left_anti").withColumn(f"__orphan{i}", F.lit(True))
+        # computed once: the size check fills the cache the join then reads
+        orphans = orphans.persist()
+        orphans = F.broadcast(orphans) if fits(orphans, max_broadcast_rows) else orphans
         df = df.join(orphans, df[col] == orphans["v"], "left").drop("v")
         checks.append(F.when(F.col(f"__orphan{i}"), _violation("orphan_key", col, F.col(col))))
     empty = F.array().cast("array<struct<rule:string,column_name:string,value:string>>")
