@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasehold.session import shared_dir
+
 
 def star_edges(members: DataFrame, vertex: str, value: str) -> DataFrame:
     """Edges ``(src, dst)`` from each member to the smallest member sharing its
@@ -29,6 +31,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                          checkpoint: bool = True) -> DataFrame:
     """``(vertex, component)`` where component is the smallest vertex id of the
     component. ``vertices`` has a ``vertex`` column, ``edges`` ``src, dst``."""
+    if checkpoint:
+        shared_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct()
     if checkpoint:

@@ -99,10 +99,11 @@ def top_arrears_df(t: Tables, n: int = 100) -> DataFrame:
         F.col("BuildingId").alias("building_id"))
 
 
-def arrears_aging_df(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
-    """Overdue balances per tenancy in 1-30, 31-60, 61-90 and 90+ day buckets."""
+def overdue_invoices(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
+    """Live invoices with a positive balance past their due date on ``as_of``:
+    ``Id, TenancyId, ApartmentId, outstanding, days`` (days overdue)."""
     as_of = F.lit(_date(as_of))
-    inv = live_invoices(t.invoices, ["TenancyId", "DueDate"]).withColumn("due", parse_date("DueDate"))
+    inv = live_invoices(t.invoices, ["TenancyId", "ApartmentId", "DueDate"]).withColumn("due", parse_date("DueDate"))
     inv = inv.where(F.col("due").isNotNull() & (F.col("due") < as_of))
     billed = billed_per_invoice(t.invoice_items)
     paid = (posted_receipts(t.receipts, ["InvoiceId", "ReceiptAmount", "TransactionDate"])
@@ -112,17 +113,49 @@ def arrears_aging_df(t: Tables, as_of: dt.date | str | None = None) -> DataFrame
     out = (inv.join(billed, inv.Id == billed.InvoiceId, "left")
               .join(paid, inv.Id == paid.PaidInvoiceId, "left")
               .withColumn("outstanding", zero_money("billed") - zero_money("paid"))
-              .where(F.col("outstanding") > 0)
-              .withColumn("days", F.datediff(as_of, F.col("due"))))
+              .where(F.col("outstanding") > 0))
+    return out.select("Id", "TenancyId", "ApartmentId", "outstanding",
+                      F.datediff(as_of, F.col("due")).alias("days"))
 
+
+def _aging_buckets():
     def bucket(lo, hi=None):
         cond = F.col("days") >= lo if hi is None else F.col("days").between(lo, hi)
         return F.coalesce(F.sum(F.when(cond, F.col("outstanding"))), F.lit(0)).cast(MONEY)
 
-    return out.groupBy(F.col("TenancyId").alias("tenancy_id")).agg(
-        bucket(1, 30).alias("b_1_30"), bucket(31, 60).alias("b_31_60"),
-        bucket(61, 90).alias("b_61_90"), bucket(91).alias("b_over_90"),
-        F.sum("outstanding").cast(MONEY).alias("total_overdue"))
+    return [bucket(1, 30).alias("b_1_30"), bucket(31, 60).alias("b_31_60"), bucket(61, 90).alias("b_61_90"),
+            bucket(91).alias("b_over_90"), F.sum("outstanding").cast(MONEY).alias("total_overdue")]
+
+
+def arrears_aging_df(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
+    """Overdue balances per tenancy in 1-30, 31-60, 61-90 and 90+ day buckets."""
+    return overdue_invoices(t, as_of).groupBy(F.col("TenancyId").alias("tenancy_id")).agg(*_aging_buckets())
+
+
+def arrears_by_building_df(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
+    """Overdue balances per building (of the invoiced apartment) and ageing
+    bucket, with the number of tenancies owing."""
+    overdue = overdue_invoices(t, as_of)
+    apt = t.apartments.select(F.col("Id").alias("apt_id"), "BuildingId")
+    out = overdue.join(apt, overdue.ApartmentId == apt.apt_id, "left")
+    return out.groupBy(F.col("BuildingId").alias("building_id")).agg(
+        *_aging_buckets(), F.count_distinct("TenancyId").alias("tenancies"))
+
+
+def receipt_allocation_gaps_df(t: Tables) -> DataFrame:
+    """Posted receipts naming an invoice that is unknown, cancelled, or billed
+    to another tenancy -- allocations a cashier has to correct."""
+    rec = posted_receipts(t.receipts, ["TenancyId", "InvoiceId"]).where(F.col("InvoiceId").isNotNull())
+    inv = current(t.invoices, ["TenancyId", "Status"]).select(
+        F.col("Id").alias("inv_id"), F.col("TenancyId").alias("invoice_tenancy_id"), "Status")
+    out = rec.join(inv, rec.InvoiceId == inv.inv_id, "left")
+    issue = (F.when(F.col("inv_id").isNull(), "unknown_invoice")
+             .when(F.coalesce(norm_label("Status") == "cancelled", F.lit(False)), "cancelled_invoice")
+             .when(F.col("TenancyId").isNotNull() & F.col("invoice_tenancy_id").isNotNull()
+                   & (F.col("TenancyId") != F.col("invoice_tenancy_id")), "other_tenancy"))
+    return out.select(F.col("Id").alias("receipt_id"), F.col("TenancyId").alias("tenancy_id"),
+                      F.col("InvoiceId").alias("invoice_id"), "invoice_tenancy_id",
+                      issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
 def cancelled_invoices_by_user_df(t: Tables) -> DataFrame:
@@ -167,5 +200,7 @@ invoice_paid_totals = on_parquet(invoice_paid_totals_df)
 tenant_account_balance = on_parquet(tenancy_balances)
 top_arrears_tenancies = on_parquet(top_arrears_df)
 arrears_aging = on_parquet(arrears_aging_df)
+arrears_by_building = on_parquet(arrears_by_building_df)
+receipt_allocation_gaps = on_parquet(receipt_allocation_gaps_df)
 cancelled_invoices_by_user = on_parquet(cancelled_invoices_by_user_df)
 invoice_settlement_dates = on_parquet(invoice_settlement_dates_df)

@@ -95,3 +95,34 @@ SELECT inv.Id AS invoice_id, inv.billed, coalesce(sum(rr.amount), 0) AS paid_tot
 FROM inv LEFT JOIN rr ON rr.InvoiceId = inv.Id
 GROUP BY inv.Id, inv.billed, inv.due
 """
+
+ARREARS_BY_BUILDING_SQL = f"""
+WITH b AS {sql_billed()},
+p AS (SELECT InvoiceId, sum({sql_money('ReceiptAmount')}) AS paid FROM {_CUR_REC}
+      WHERE {_POSTED} AND InvoiceId IS NOT NULL AND {sql_date('TransactionDate')} <= DATE '2024-06-30'
+      GROUP BY InvoiceId),
+o AS (SELECT i.TenancyId, a.BuildingId, coalesce(b.billed, 0) - coalesce(p.paid, 0) AS outstanding,
+             DATE '2024-06-30' - {sql_date('i.DueDate')} AS days
+      FROM {_CUR_INV} i LEFT JOIN b ON b.InvoiceId = i.Id LEFT JOIN p ON p.InvoiceId = i.Id
+      LEFT JOIN apartments a ON a.Id = i.ApartmentId
+      WHERE {_LIVE} AND {sql_date('i.DueDate')} < DATE '2024-06-30')
+SELECT BuildingId AS building_id,
+       coalesce(sum(CASE WHEN days BETWEEN 1 AND 30 THEN outstanding END), 0) AS b_1_30,
+       coalesce(sum(CASE WHEN days BETWEEN 31 AND 60 THEN outstanding END), 0) AS b_31_60,
+       coalesce(sum(CASE WHEN days BETWEEN 61 AND 90 THEN outstanding END), 0) AS b_61_90,
+       coalesce(sum(CASE WHEN days > 90 THEN outstanding END), 0) AS b_over_90,
+       sum(outstanding) AS total_overdue, count(DISTINCT TenancyId) AS tenancies
+FROM o WHERE outstanding > 0 GROUP BY BuildingId
+"""
+
+RECEIPT_ALLOCATION_GAPS_SQL = f"""
+WITH r AS (SELECT * FROM {_CUR_REC} WHERE {_POSTED} AND InvoiceId IS NOT NULL),
+i AS {_CUR_INV},
+g AS (SELECT r.Id AS receipt_id, r.TenancyId AS tenancy_id, r.InvoiceId AS invoice_id,
+             i.TenancyId AS invoice_tenancy_id,
+             CASE WHEN i.Id IS NULL THEN 'unknown_invoice'
+                  WHEN lower(trim(i.Status)) = 'cancelled' THEN 'cancelled_invoice'
+                  WHEN r.TenancyId <> i.TenancyId THEN 'other_tenancy' END AS issue
+      FROM r LEFT JOIN i ON i.Id = r.InvoiceId)
+SELECT * FROM g WHERE issue IS NOT NULL
+"""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from leasehold.functions.contact import email_is_valid, normal_email
 from leasehold.operators.graph import connected_components, star_edges
-from leasehold.session import shared_dir
 from leasehold.sources.tables import Tables
 
 
@@ -51,5 +50,4 @@ def shared_identity_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def tenant_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of tenancies that belong to the same person."""
-    shared_dir(spark)
     return tenant_identity_clusters_df(Tables.parquet(spark, root))

@@ -49,3 +49,31 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for one run's outputs."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cluster_settings(executors: int, cores_per_executor: int, input_tb: float) -> dict[str, str]:
+    """Spark settings sized for a large cluster run.
+
+    * Scan splits of 512 MB keep the task count of a 100 TB scan near
+      200,000 rather than a million.
+    * Shuffle partitions start at about three waves of the cluster's cores
+      and at least one per 2 GB of input; adaptive execution then coalesces
+      them toward 256 MB each, so small stages do not pay for the large ones.
+    * Skewed partitions are split at run time (a key holding a third of a
+      table becomes many tasks), and sort-merge joins with a small measured
+      side are turned into broadcasts.
+    """
+    cores = executors * cores_per_executor
+    partitions = max(3 * cores, int(input_tb * 1024 / 2))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from leasehold.functions.rules import MONEY, norm_label, parse_date, parse_money
 from leasehold.plans.accounts import is_posted
 from leasehold.plans.reconciliation import reconcile_codes
+from leasehold.session import shared_dir
 from leasehold.sources.catalog import source_schema
 from leasehold.streaming.store import DEFAULT_BUCKETS, bucket_of, live_rows, touched, upsert_partitions
 
@@ -36,6 +37,7 @@ def read_extract_stream(spark: SparkSession, table: str, path: str, max_files_pe
 def _run(df: DataFrame, sink, checkpoint: str, trigger_once: bool = True):
     """Start a stream in update mode; with ``trigger_once`` process what is
     available now and return when done."""
+    shared_dir(df.sparkSession)  # the sinks cut lineage with checkpoint()
     writer = df.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
