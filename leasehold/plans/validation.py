@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from leasehold.functions.rules import is_blank, is_money, parse_date
 from leasehold.operators.joins import fits
 from leasehold.plans.quality import FOREIGN_KEYS
-from leasehold.session import scratch_path
+from leasehold.session import scratch_path, shared_dir
 from leasehold.sinks.writers import Target
 from leasehold.sources.catalog import KEY_COLUMN, SOURCE_COLUMNS, SOURCES
 from leasehold.sources.tables import Tables
@@ -59,9 +59,9 @@ def checked_rows(t: Tables, table: str, max_broadcast_rows: int = 1_000_000) ->
             continue
         values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull()).distinct()
         parents = t[parent].select(F.col("Id").alias("v")).distinct()
-        orphans = values.join(parents, "v", "left_anti").withColumn(f"__orphan{i}", F.lit(True))
-        # computed once: the size check fills the cache the join then reads
-        orphans = orphans.persist()
+        # computed once into the checkpoint folder; the size check and the
+        # join both read that copy
+        orphans = values.join(parents, "v", "left_anti").withColumn(f"__orphan{i}", F.lit(True)).checkpoint()
         orphans = F.broadcast(orphans) if fits(orphans, max_broadcast_rows) else orphans
         df = df.join(orphans, df[col] == orphans["v"], "left").drop("v")
         checks.append(F.when(F.col(f"__orphan{i}"), _violation("orphan_key", col, F.col(col))))
@@ -91,20 +91,25 @@ def quarantine_df(t: Tables) -> DataFrame:
 
 
 def validate_and_quarantine_to(spark: SparkSession, t: Tables, target: Target) -> DataFrame:
-    """Write each source's clean rows to ``clean_<source>`` and all broken
-    rules to ``quarantine``; returns the quarantine table as written."""
-    parts = []
+    """Write each source's clean rows to ``clean_<source>`` and its broken
+    rules to the ``quarantine`` table, one partition per source; returns the
+    quarantine table as written.
+
+    Each source is checked once: the checked rows are cached while both of
+    its outputs are written, then released before the next source. Writing a
+    source's quarantine partition replaces it even when it is now empty.
+    """
+    shared_dir(spark)
+    quarantine = target.location("quarantine")
     for table in SOURCES:
         checked = checked_rows(t, table).persist()
         checked.where(F.size("violations") == 0).drop("violations").write.mode("overwrite") \
             .format(target.format).save(target.location(f"clean_{table}"))
-        parts.append(quarantine_rows(checked, table))
+        quarantine_rows(checked, table).drop("table_name").write.mode("overwrite") \
+            .format(target.format).save(f"{quarantine}/table_name={table}")
         checked.unpersist()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out.write.mode("overwrite").format(target.format).save(target.location("quarantine"))
-    return target.read(spark, "quarantine")
+    written = spark.read.format(target.format).load(quarantine)
+    return written.select(*QUARANTINE_COLUMNS)
 
 
 def validate_and_quarantine(spark: SparkSession, root: str, target: Target | None = None) -> DataFrame:
