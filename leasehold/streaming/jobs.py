@@ -25,7 +25,9 @@ from leasehold.plans.accounts import is_posted
 from leasehold.plans.reconciliation import reconcile_codes
 from leasehold.session import shared_dir
 from leasehold.sources.catalog import source_schema
-from leasehold.streaming.store import DEFAULT_BUCKETS, bucket_of, live_rows, touched, upsert_partitions
+from leasehold.streaming.store import (
+    DEFAULT_BUCKETS, DEFAULT_IDS_PER_PARTITION, bucket_of, id_range_of, live_rows, touched, upsert_partitions,
+)
 
 
 def read_extract_stream(spark: SparkSession, table: str, path: str, max_files_per_trigger: int = 256) -> DataFrame:
@@ -55,13 +57,13 @@ def _schema(*fields: tuple[str, str]) -> StructType:
 # --- current receipts ------------------------------------------------------------------
 
 CURRENT_RECEIPTS = _schema(("id", "long"), ("tenancy_id", "long"), ("status", "string"),
-                           ("receipt_amount", "string"), ("last_extract_date", "date"), ("bucket", "integer"))
+                           ("receipt_amount", "string"), ("last_extract_date", "date"), ("bucket", "long"))
 
 
-def current_receipts(stream: DataFrame, output: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS,
-                     trigger_once: bool = True):
+def current_receipts(stream: DataFrame, output: str, checkpoint: str,
+                     ids_per_partition: int = DEFAULT_IDS_PER_PARTITION, trigger_once: bool = True):
     """Keep ``output`` holding each receipt Id's newest version; exact repeats
-    and older versions change nothing."""
+    and older versions change nothing. The table is partitioned by Id range."""
     newest = stream.groupBy("Id").agg(
         F.max(F.struct("extract_date", "TenancyId", "Status", "ReceiptAmount")).alias("v"))
 
@@ -69,7 +71,7 @@ def current_receipts(stream: DataFrame, output: str, checkpoint: str, buckets: i
         rows = batch.select(
             F.col("Id").alias("id"), F.col("v.TenancyId").alias("tenancy_id"), F.col("v.Status").alias("status"),
             F.col("v.ReceiptAmount").alias("receipt_amount"), F.col("v.extract_date").alias("last_extract_date"),
-            bucket_of("Id", buckets).alias("bucket"))
+            id_range_of("Id", ids_per_partition).alias("bucket"))
         upsert_partitions(batch.sparkSession, output, rows, ["id"], "bucket")
 
     return _run(newest, sink, checkpoint, trigger_once)
@@ -81,45 +83,49 @@ def read_current_receipts(spark: SparkSession, output: str) -> DataFrame:
 
 # --- daily collections ------------------------------------------------------------------
 
-RECEIPTS_BY_DAY = _schema(("Id", "long"), ("posted", "boolean"), ("amount", "decimal(18,2)"), ("day", "date"))
-DAY_TOTALS = _schema(("day_key", "date"), ("receipt_count", "long"), ("collected", "decimal(18,2)"),
-                     ("day", "date"))
+RECEIPTS_BY_MONTH = _schema(("Id", "long"), ("posted", "boolean"), ("amount", "decimal(18,2)"), ("day", "date"),
+                            ("month", "date"))
+DAY_TOTALS = _schema(("day", "date"), ("receipt_count", "long"), ("collected", "decimal(18,2)"), ("month", "date"))
 
 
 def daily_collections(stream: DataFrame, output: str, checkpoint: str, trigger_once: bool = True):
     """Keep ``output`` holding posted collections per transaction day.
 
-    The state holds each receipt's newest version and every day any of its
-    versions fell on. A batch rewrites the receipts of all those days -- so a
-    receipt re-sent as reversed, or moved to another day, leaves its old day
-    -- and recomputes those days' totals; a day left with no posted receipt
-    loses its row.
+    The state holds each receipt's newest version and every month any of its
+    versions fell in. A batch rewrites the receipts of all those months -- so
+    a receipt re-sent as reversed, or moved to another day, leaves its old day
+    -- and recomputes the days of those months; a day left with no posted
+    receipt loses its row. Stores are partitioned by month, so a batch
+    rewrites a few dozen partitions however many days it touches.
     """
     rows = stream.select("Id", "extract_date", "Status", "ReceiptAmount",
                          parse_date("TransactionDate").alias("day"))
     newest = rows.groupBy("Id").agg(
         F.max(F.struct("extract_date", "Status", "ReceiptAmount", "day")).alias("v"),
-        F.collect_set("day").alias("days"))
-    by_day, totals_path = f"{output}/receipts_by_day", f"{output}/totals"
+        F.collect_set(F.trunc("day", "month")).alias("months"))
+    by_month, totals_path = f"{output}/receipts_by_month", f"{output}/totals"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        days = touched(batch.select(F.explode("days").alias("d")), "d")
+        months = touched(batch.select(F.explode("months").alias("m")), "m")
         new = batch.select("Id", is_posted("v.Status").alias("posted"),
-                           parse_money("v.ReceiptAmount").alias("amount"), F.col("v.day").alias("day"))
-        merged = upsert_partitions(spark, by_day, new, ["Id"], "day", also_touch=days)
+                           parse_money("v.ReceiptAmount").alias("amount"), F.col("v.day").alias("day"),
+                           F.trunc("v.day", "month").alias("month"))
+        merged = upsert_partitions(spark, by_month, new, ["Id"], "month", also_touch=months)
         totals = (merged.where("posted").groupBy("day")
                   .agg(F.count(F.lit(1)).alias("receipt_count"), F.sum("amount").cast(MONEY).alias("collected"))
-                  .select(F.col("day").alias("day_key"), "receipt_count", "collected", "day"))
-        upsert_partitions(spark, totals_path, totals, ["day_key"], "day", also_touch=days)
+                  .withColumn("month", F.trunc("day", "month")))
+        # every day of a touched month is recomputed, so its rows replace the month
+        upsert_partitions(spark, totals_path, totals, ["day"], "month", also_touch=months,
+                          replace_whole=True)
         batch.unpersist()
 
     return _run(newest, sink, checkpoint, trigger_once)
 
 
 def read_daily_collections(spark: SparkSession, output: str) -> DataFrame:
-    return live_rows(spark, f"{output}/totals", DAY_TOTALS, ["day_key"]).select("day", "receipt_count", "collected")
+    return live_rows(spark, f"{output}/totals", DAY_TOTALS, ["day"]).select("day", "receipt_count", "collected")
 
 
 # --- statement matching -------------------------------------------------------------------
@@ -183,11 +189,11 @@ def read_statement_matching(spark: SparkSession, output: str) -> DataFrame:
 # --- late receipt alerts -------------------------------------------------------------------
 
 ALERTS = _schema(("receipt_id", "long"), ("tenancy_id", "long"), ("transaction_date", "date"),
-                 ("extract_date", "date"), ("lag_days", "integer"), ("bucket", "integer"))
+                 ("extract_date", "date"), ("lag_days", "integer"), ("bucket", "long"))
 
 
 def late_receipt_alerts(stream: DataFrame, output: str, checkpoint: str, max_lag_days: int = 7,
-                        buckets: int = DEFAULT_BUCKETS, trigger_once: bool = True):
+                        ids_per_partition: int = DEFAULT_IDS_PER_PARTITION, trigger_once: bool = True):
     """Keep ``output`` holding one alert per receipt whose first arrival came
     more than ``max_lag_days`` after its transaction day. The state keeps each
     Id's earliest extract row; later versions and repeats raise nothing, and
@@ -201,7 +207,8 @@ def late_receipt_alerts(stream: DataFrame, output: str, checkpoint: str, max_lag
         rows = batch.select(
             F.col("Id").alias("receipt_id"), F.col("f.TenancyId").alias("tenancy_id"),
             F.col("f.day").alias("transaction_date"), F.col("f.extract_date").alias("extract_date"),
-            lag.alias("lag_days"), bucket_of("Id", buckets).alias("bucket"), late.alias("late")).persist()
+            lag.alias("lag_days"), id_range_of("Id", ids_per_partition).alias("bucket"),
+            late.alias("late")).persist()
         # an Id whose earliest row is not late only leaves the table
         new = rows.select("receipt_id", "tenancy_id", "transaction_date", "extract_date", "lag_days",
                           F.when(F.col("late"), F.col("bucket")).alias("bucket"))

@@ -24,11 +24,21 @@ from pyspark.sql.types import StructType
 DEFAULT_BUCKETS = 64
 
 
+DEFAULT_IDS_PER_PARTITION = 1_000_000
+
+
 def bucket_of(key: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Stable hash bucket of a key."""
+    """Stable hash bucket of a key (for keys with no order, such as codes)."""
     return F.pmod(F.xxhash64(F.col(key) if isinstance(key, str) else key), F.lit(buckets)).cast("int")
 
 
+def id_range_of(key: Column | str, ids_per_partition: int = DEFAULT_IDS_PER_PARTITION) -> Column:
+    """Partition of an increasing numeric id: ``floor(id / ids_per_partition)``.
+    New rows and re-sent recent rows then fall in the newest few partitions,
+    so a micro-batch rewrites those, not the whole table."""
+    return F.floor((F.col(key) if isinstance(key, str) else key) / F.lit(ids_per_partition)).cast("long")
+
+
 def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values) -> DataFrame:
     """Rows of the stored table in the given partitions (empty when the table
     does not exist yet)."""
@@ -62,11 +72,14 @@ def _all_not_null(cols):
 
 
 def upsert_partitions(spark: SparkSession, path: str, new_rows: DataFrame, keys: list[str], column: str,
-                      also_touch: list | None = None) -> DataFrame:
+                      also_touch: list | None = None, replace_whole: bool = False) -> DataFrame:
     """Replace the rows of ``keys`` in the touched partitions with ``new_rows``
     (a new row with a null partition value only removes its key). Returns the
     merged live contents of the touched partitions.
 
+    With ``replace_whole`` the new rows are the complete contents of the
+    touched partitions, and stored rows there are not read at all.
+
     A partition whose last row goes away must still be rewritten, and a
     dynamic overwrite only rewrites partitions that receive rows, so every
     touched partition keeps one tombstone row with null keys; readers drop it
@@ -76,7 +89,10 @@ def upsert_partitions(spark: SparkSession, path: str, new_rows: DataFrame, keys:
     if not parts:
         return new_rows.where(F.lit(False))
     schema = new_rows.schema
-    stored = read_partitions(spark, path, schema, column, parts).where(_all_not_null(keys))
+    if replace_whole:
+        stored = spark.createDataFrame([], schema)
+    else:
+        stored = read_partitions(spark, path, schema, column, parts).where(_all_not_null(keys))
     tomb_schema = StructType([schema[column]])
     tombstones = spark.createDataFrame([(p,) for p in parts], tomb_schema).select(
         *[(F.col(column) if f.name == column else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema])

@@ -69,3 +69,19 @@ def test_late_receipt_alerts_after_restart(spark, root):
     out = _two_runs(spark, path, ["receipts"], lambda s, o, c: streaming.late_receipt_alerts(s[0], o, c))
     assert_same_rows(streaming.read_late_receipt_alerts(spark, out), duck(path),
                      jobs_sql.STREAM_LATE_RECEIPT_ALERTS_SQL)
+
+
+def test_current_receipts_over_many_id_ranges(spark):
+    # small Id ranges: each batch rewrites several partitions and leaves others alone
+    path = data_root(ROOTS[-1])
+    out = _two_runs(spark, path, ["receipts"],
+                    lambda s, o, c: streaming.current_receipts(s[0], o, c, ids_per_partition=500))
+    assert_same_rows(streaming.read_current_receipts(spark, out), duck(path), jobs_sql.STREAM_RECEIPTS_CURRENT_SQL)
+
+
+def test_late_alerts_over_many_id_ranges(spark):
+    path = data_root(ROOTS[-1])
+    out = _two_runs(spark, path, ["receipts"],
+                    lambda s, o, c: streaming.late_receipt_alerts(s[0], o, c, ids_per_partition=500))
+    assert_same_rows(streaming.read_late_receipt_alerts(spark, out), duck(path),
+                     jobs_sql.STREAM_LATE_RECEIPT_ALERTS_SQL)
