@@ -123,4 +123,7 @@ def replace_slice(df: DataFrame, target: Target, table: str, column: str = "load
     slice sizes read them back with a partition filter."""
     if target.is_jdbc:
         raise NotImplementedError("slice replacement needs a partitioned file target")
+    # adaptive execution sizes the files per slice: small days are coalesced,
+    # a very large day is split, instead of one file per task and day
+    df = df.hint("rebalance", column)
     target.save(df, table, "overwrite", partition_by=[column], partitionOverwriteMode="dynamic")

@@ -53,8 +53,9 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType, column:
 
 
 def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions of ``column`` present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions of ``column`` present in ``df``, with file sizes
+    chosen by adaptive execution."""
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
 
