@@ -54,8 +54,9 @@ def billed_per_invoice(items: DataFrame, with_rent: bool = False) -> DataFrame:
     aggs = [F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY).alias("billed"),
             F.count(F.lit(1)).alias("item_count")]
     if with_rent:
-        rent = F.when(norm_label("Item") == "rent", amount)
-        aggs.append(F.coalesce(F.sum(rent), F.lit(0)).cast(MONEY).alias("rent"))
+        is_rent = F.coalesce(norm_label("Item") == "rent", F.lit(False))
+        aggs.append(F.coalesce(F.sum(F.when(is_rent, amount)), F.lit(0)).cast(MONEY).alias("rent"))
+        aggs.append(F.sum(F.when(is_rent, 1).otherwise(0)).cast("long").alias("rent_lines"))
     return lines.groupBy("InvoiceId").agg(*aggs)
 
 

@@ -158,6 +158,25 @@ def receipt_allocation_gaps_df(t: Tables) -> DataFrame:
                       issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
+def rent_billing_mismatches_df(t: Tables) -> DataFrame:
+    """Live invoices whose rent lines do not equal the asking rent of the
+    apartment they bill, or that bill an apartment the register lacks."""
+    lines = billed_per_invoice(t.invoice_items, with_rent=True).where(F.col("rent_lines") > 0)
+    inv = live_invoices(t.invoices, ["TenancyId", "ApartmentId", "InvoiceDate"])
+    apt = t.apartments.select(F.col("Id").alias("apt_id"), parse_money("MonthlyRent").alias("asking_rent"))
+    out = (inv.join(lines, inv.Id == lines.InvoiceId, "inner")
+              .join(apt, F.col("ApartmentId") == F.col("apt_id"), "left"))
+    issue = (F.when(F.col("apt_id").isNull(), "unknown_apartment")
+             .when(F.col("asking_rent").isNull(), "no_asking_rent")
+             .when(F.col("rent") != F.col("asking_rent"), "rent_differs"))
+    return out.select(
+        F.col("Id").alias("invoice_id"), F.col("TenancyId").alias("tenancy_id"),
+        F.col("ApartmentId").alias("apartment_id"), parse_date("InvoiceDate").alias("invoice_date"),
+        F.col("rent").alias("billed_rent"), "asking_rent",
+        (F.col("rent") - F.col("asking_rent")).cast(MONEY).alias("difference"),
+        issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
 def cancelled_invoices_by_user_df(t: Tables) -> DataFrame:
     """Cancelled invoices and what they had billed, per cancelling user and year."""
     inv = current(t.invoices, ["Status", "CancelledBy", "InvoiceDate"])
@@ -202,5 +221,6 @@ top_arrears_tenancies = on_parquet(top_arrears_df)
 arrears_aging = on_parquet(arrears_aging_df)
 arrears_by_building = on_parquet(arrears_by_building_df)
 receipt_allocation_gaps = on_parquet(receipt_allocation_gaps_df)
+rent_billing_mismatches = on_parquet(rent_billing_mismatches_df)
 cancelled_invoices_by_user = on_parquet(cancelled_invoices_by_user_df)
 invoice_settlement_dates = on_parquet(invoice_settlement_dates_df)

@@ -126,3 +126,17 @@ g AS (SELECT r.Id AS receipt_id, r.TenancyId AS tenancy_id, r.InvoiceId AS invoi
       FROM r LEFT JOIN i ON i.Id = r.InvoiceId)
 SELECT * FROM g WHERE issue IS NOT NULL
 """
+
+RENT_BILLING_MISMATCHES_SQL = f"""
+WITH r AS (SELECT InvoiceId, coalesce(sum({sql_money('Amount')}), 0) AS rent
+           FROM (SELECT DISTINCT * FROM invoice_items) WHERE lower(trim(Item)) = 'rent' GROUP BY 1),
+x AS (SELECT i.Id AS invoice_id, i.TenancyId AS tenancy_id, i.ApartmentId AS apartment_id,
+             {sql_date('i.InvoiceDate')} AS invoice_date, r.rent AS billed_rent,
+             {sql_money('a.MonthlyRent')} AS asking_rent, r.rent - {sql_money('a.MonthlyRent')} AS difference,
+             CASE WHEN a.Id IS NULL THEN 'unknown_apartment'
+                  WHEN {sql_money('a.MonthlyRent')} IS NULL THEN 'no_asking_rent'
+                  WHEN r.rent <> {sql_money('a.MonthlyRent')} THEN 'rent_differs' END AS issue
+      FROM {_CUR_INV} i JOIN r ON r.InvoiceId = i.Id LEFT JOIN apartments a ON a.Id = i.ApartmentId
+      WHERE {_LIVE})
+SELECT * FROM x WHERE issue IS NOT NULL
+"""
