@@ -93,6 +93,7 @@ def top_arrears_df(t: Tables, n: int = 100) -> DataFrame:
              .join(t.apartments.select(F.col("Id").alias("aid"), "BuildingId"),
                    F.col("ApartmentId") == F.col("aid"), "left"))
     ranked = top.join(homes, top.tenancy_id == homes.tid, "left")
+    # the window sees only the n rows already kept, so one partition is fine
     w = Window.orderBy(F.col("balance").desc(), F.col("tenancy_id").asc())
     return ranked.select(
         F.row_number().over(w).cast("int").alias("rank"), "tenancy_id", "balance",
