@@ -13,9 +13,9 @@ Features only use what was known at the time being predicted from:
   on that date is described by its history up to the cutoff (tenure, live
   invoices and amounts billed, posted payments, balance, recent payments,
   rent); the label is whether a non-cancelled move-out took effect in the 90
-  days after the cutoff. Rows are spread over cutoffs by exploding each
-  invoice or receipt into the cutoffs it precedes -- a fan-out bounded by the
-  number of cutoffs, not by the data.
+  days after the cutoff. Invoices and receipts are first reduced to one row
+  per tenancy and day, then each such row is spread over the cutoffs it
+  precedes -- a fan-out bounded by the number of cutoffs, not by the data.
 * **Late payment.** Settled invoices are labelled late when they were fully
   paid after their due date. Features are the invoice's amount, its payment
   term, its month, and the tenancy's record of invoices settled before the
@@ -83,16 +83,18 @@ def exit_features(t: Tables, cutoffs) -> DataFrame:
     base = ten.where(F.col("start").isNotNull()).select(
         "tenancy_id", "ApartmentId", "start",
         _explode_cutoffs(F.col("start"), cutoffs, hi=F.coalesce(F.col("end"), far)).alias("cutoff"))
+    # one row per tenancy and day before the fan-out into cutoffs
     inv = _billed(t).select(F.col("TenancyId").alias("tenancy_id"), "billed", parse_date("InvoiceDate").alias("day"))
-    inv = inv.where(F.col("day").isNotNull()).select("tenancy_id", "billed", "day",
-                                                    _explode_cutoffs(F.col("day"), cutoffs).alias("cutoff"))
+    inv = inv.where(F.col("day").isNotNull()).groupBy("tenancy_id", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("billed").cast("double").alias("billed"))
+    inv = inv.select("tenancy_id", "day", "n", "billed", _explode_cutoffs(F.col("day"), cutoffs).alias("cutoff"))
     recent_bill = F.when(F.datediff("cutoff", "day") < HORIZON_DAYS, F.col("billed")).otherwise(0)
-    inv = inv.groupBy("tenancy_id", "cutoff").agg(F.count(F.lit(1)).alias("invoices"),
-                                                   F.sum("billed").cast("double").alias("billed"),
+    inv = inv.groupBy("tenancy_id", "cutoff").agg(F.sum("n").alias("invoices"), F.sum("billed").alias("billed"),
                                                    F.sum(recent_bill).cast("double").alias("billed_recent"))
     rec = posted_receipts(t.receipts, ["TenancyId", "TransactionDate", "ReceiptAmount"]).select(
         F.col("TenancyId").alias("tenancy_id"), parse_date("TransactionDate").alias("day"),
         money0("ReceiptAmount").cast("double").alias("amount")).where(F.col("day").isNotNull())
+    rec = rec.groupBy("tenancy_id", "day").agg(F.sum("amount").alias("amount"))
     rec = rec.select("tenancy_id", "day", "amount", _explode_cutoffs(F.col("day"), cutoffs).alias("cutoff"))
     rec = rec.groupBy("tenancy_id", "cutoff").agg(
         F.sum("amount").alias("paid"), F.max("day").alias("last_payment"),
