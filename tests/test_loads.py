@@ -131,3 +131,25 @@ def test_read_sources_with_schema(spark):
     assert len(out) == 12
     assert out["receipts"]["row_count"] == spark.read.parquet(f"{ROOT}/receipts.parquet").count()
     assert out["tenants"]["column_count"] == 19
+
+
+def test_full_refresh_from_csv_extracts_equals_parquet_run(spark):
+    from leasehold.sources.catalog import FIXED_PREFIX_FILES
+    from leasehold.sources.readers import scan_fixed_prefix
+
+    # exact CSV round trip: nulls as \N, quotes doubled, white space and line breaks kept
+    options = {"nullValue": "\\N", "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    prefix = tempfile.mkdtemp(prefix="leasehold-csv-") + "/extract_"
+    for table, name in FIXED_PREFIX_FILES.items():
+        (spark.read.parquet(f"{ROOT}/{table}.parquet").write.options(**options)
+         .option("header", "true").option("quoteAll", "true").csv(f"{prefix}{name}.csv"))
+    csv_tables = Tables.of(scan_fixed_prefix(spark, prefix, FIXED_PREFIX_FILES, options=options))
+    from_csv, from_parquet = _target(), _target()
+    loads.full_refresh(spark, csv_tables, from_csv)
+    loads.full_refresh(spark, Tables.parquet(spark, ROOT), from_parquet)
+    for n in FULL_REFRESH_TABLES:
+        t = SPECS[n].target
+        a, b = from_csv.read(spark, t), from_parquet.read(spark, t)
+        assert a.schema == b.schema
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
