@@ -178,6 +178,47 @@ def rent_billing_mismatches_df(t: Tables) -> DataFrame:
         issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
+def tenant_payment_behaviour_df(t: Tables) -> DataFrame:
+    """Per tenancy: how its live invoices were settled -- settled and late
+    counts, late share, average and worst days late -- and how many billed
+    invoices remain unsettled."""
+    settled = invoice_settlement_dates_df(t).select("invoice_id", "settled_date", "days_late")
+    inv = live_invoices(t.invoices, ["TenancyId"]).where(F.col("TenancyId").isNotNull())
+    per_invoice = settled.join(inv, settled.invoice_id == inv.Id, "inner")
+    is_settled = F.col("settled_date").isNotNull()
+    late = is_settled & F.coalesce(F.col("days_late") > 0, F.lit(False))
+    agg = per_invoice.groupBy(F.col("TenancyId").alias("tenancy_id")).agg(
+        F.sum(F.when(is_settled, 1).otherwise(0)).cast("long").alias("settled_invoices"),
+        F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late_invoices"),
+        F.avg(F.when(is_settled, F.col("days_late"))).cast("double").alias("avg_days_late"),
+        F.max(F.when(is_settled, F.col("days_late"))).cast("int").alias("max_days_late"),
+        F.sum(F.when(is_settled, 0).otherwise(1)).cast("long").alias("open_invoices"))
+    return agg.select("tenancy_id", "settled_invoices", "late_invoices",
+                      F.when(F.col("settled_invoices") > 0, F.col("late_invoices") / F.col("settled_invoices"))
+                      .alias("late_share"), "avg_days_late", "max_days_late", "open_invoices")
+
+
+def paybill_routing_exceptions_df(t: Tables) -> DataFrame:
+    """Posted mobile-money receipts not paid to the paybill number of the
+    tenancy's building, or whose building has no paybill number or is
+    unknown."""
+    rec = posted_receipts(t.receipts, ["TenancyId", "PaymentMode", "PayBillNo"]).where(
+        F.coalesce(norm_label("PaymentMode") == "mobile money", F.lit(False)))
+    homes = (t.tenants.select(F.col("Id").alias("tid"), "ApartmentId")
+             .join(t.apartments.select(F.col("Id").alias("aid"), "BuildingId"),
+                   F.col("ApartmentId") == F.col("aid"), "left")
+             .join(t.buildings.select(F.col("Id").alias("bid"), F.trim("PayBillNumber").alias("building_paybill")),
+                   F.col("BuildingId") == F.col("bid"), "left"))
+    out = rec.join(homes, rec.TenancyId == homes.tid, "left")
+    paid_to = F.trim("PayBillNo")
+    issue = (F.when(F.col("bid").isNull(), "unknown_building")
+             .when(F.coalesce(F.col("building_paybill"), F.lit("")) == "", "building_without_paybill")
+             .when(~F.coalesce(paid_to == F.col("building_paybill"), F.lit(False)), "wrong_paybill"))
+    return out.select(F.col("Id").alias("receipt_id"), F.col("TenancyId").alias("tenancy_id"),
+                      F.col("BuildingId").alias("building_id"), paid_to.alias("paybill_no"),
+                      "building_paybill", issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
 def cancelled_invoices_by_user_df(t: Tables) -> DataFrame:
     """Cancelled invoices and what they had billed, per cancelling user and year."""
     inv = current(t.invoices, ["Status", "CancelledBy", "InvoiceDate"])
@@ -223,5 +264,7 @@ arrears_aging = on_parquet(arrears_aging_df)
 arrears_by_building = on_parquet(arrears_by_building_df)
 receipt_allocation_gaps = on_parquet(receipt_allocation_gaps_df)
 rent_billing_mismatches = on_parquet(rent_billing_mismatches_df)
+tenant_payment_behaviour = on_parquet(tenant_payment_behaviour_df)
+paybill_routing_exceptions = on_parquet(paybill_routing_exceptions_df)
 cancelled_invoices_by_user = on_parquet(cancelled_invoices_by_user_df)
 invoice_settlement_dates = on_parquet(invoice_settlement_dates_df)

@@ -140,3 +140,32 @@ x AS (SELECT i.Id AS invoice_id, i.TenancyId AS tenancy_id, i.ApartmentId AS apa
       WHERE {_LIVE})
 SELECT * FROM x WHERE issue IS NOT NULL
 """
+
+TENANT_PAYMENT_BEHAVIOUR_SQL = f"""
+WITH s AS ({INVOICE_SETTLEMENT_DATES_SQL}),
+x AS (SELECT i.TenancyId, s.* FROM s JOIN {_CUR_INV} i ON i.Id = s.invoice_id
+      WHERE i.TenancyId IS NOT NULL)
+SELECT TenancyId AS tenancy_id,
+       count(*) FILTER (WHERE settled_date IS NOT NULL) AS settled_invoices,
+       count(*) FILTER (WHERE settled_date IS NOT NULL AND days_late > 0) AS late_invoices,
+       CASE WHEN count(*) FILTER (WHERE settled_date IS NOT NULL) > 0
+            THEN count(*) FILTER (WHERE settled_date IS NOT NULL AND days_late > 0)
+                 / count(*) FILTER (WHERE settled_date IS NOT NULL) END AS late_share,
+       avg(days_late) FILTER (WHERE settled_date IS NOT NULL) AS avg_days_late,
+       CAST(max(days_late) FILTER (WHERE settled_date IS NOT NULL) AS INTEGER) AS max_days_late,
+       count(*) FILTER (WHERE settled_date IS NULL) AS open_invoices
+FROM x GROUP BY TenancyId
+"""
+
+PAYBILL_ROUTING_EXCEPTIONS_SQL = f"""
+WITH r AS (SELECT * FROM {_CUR_REC} WHERE {_POSTED} AND lower(trim(PaymentMode)) = 'mobile money'),
+x AS (SELECT r.Id AS receipt_id, r.TenancyId AS tenancy_id, a.BuildingId AS building_id,
+             trim(r.PayBillNo) AS paybill_no, trim(b.PayBillNumber) AS building_paybill,
+             CASE WHEN b.Id IS NULL THEN 'unknown_building'
+                  WHEN coalesce(trim(b.PayBillNumber), '') = '' THEN 'building_without_paybill'
+                  WHEN trim(r.PayBillNo) = trim(b.PayBillNumber) THEN NULL
+                  ELSE 'wrong_paybill' END AS issue
+      FROM r LEFT JOIN tenants t ON t.Id = r.TenancyId LEFT JOIN apartments a ON a.Id = t.ApartmentId
+      LEFT JOIN buildings b ON b.Id = a.BuildingId)
+SELECT * FROM x WHERE issue IS NOT NULL
+"""

@@ -20,3 +20,14 @@ FROM tenancy_exits
 WHERE {sql_money('DepositPayable')} IS NOT NULL AND {sql_money('NetRefundable')} IS NOT NULL
   AND {sql_money('NetRefundable')} <> {sql_money('DepositPayable')} - {sql_money0('Charges')}
 """
+
+EXIT_DEPOSIT_MISMATCHES_SQL = f"""
+WITH x AS (SELECT e.Id AS exit_id, e.TenancyId AS tenancy_id, t.ApartmentId AS apartment_id,
+                  {sql_money('e.DepositPayable')} AS deposit_payable, {sql_money('a.Deposit')} AS deposit_held,
+                  CASE WHEN a.Id IS NULL THEN 'unknown_apartment'
+                       WHEN {sql_money('e.DepositPayable')} = {sql_money('a.Deposit')} THEN NULL
+                       ELSE 'deposit_differs' END AS issue
+           FROM tenancy_exits e LEFT JOIN tenants t ON t.Id = e.TenancyId LEFT JOIN apartments a ON a.Id = t.ApartmentId
+           WHERE coalesce(lower(trim(e.Status)), '') <> 'cancelled')
+SELECT * FROM x WHERE issue IS NOT NULL
+"""
