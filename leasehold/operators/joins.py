@@ -45,10 +45,9 @@ def join_lookup(left: DataFrame, lookup: DataFrame, fk: str, pk: str,
     wide lookup costs only its key in the scan and the broadcast.
     """
     keep = list(keep)
-    right = lookup.select(F.col(pk).alias(f"__pk_{pk}"), *keep)
-    right = bounded_broadcast(right, max_broadcast_rows)
-    out = left.join(right, left[fk] == right[f"__pk_{pk}"], how)
-    return out
+    key = f"__pk_{pk}"
+    right = bounded_broadcast(lookup.select(F.col(pk).alias(key), *keep), max_broadcast_rows)
+    return left.join(right, left[fk] == right[key], how).drop(key)
 
 
 def join_chained_lookups(left: DataFrame, lookups: Iterable[tuple[DataFrame, str, str, str | None]],
