@@ -18,6 +18,8 @@ clean rows (empty array) and the quarantine rows (the array exploded).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,24 +92,33 @@ def quarantine_df(t: Tables) -> DataFrame:
     return out
 
 
-def validate_and_quarantine_to(spark: SparkSession, t: Tables, target: Target) -> DataFrame:
+def validate_and_quarantine_to(spark: SparkSession, t: Tables, target: Target, parallel_sources: int = 4) -> DataFrame:
     """Write each source's clean rows to ``clean_<source>`` and its broken
     rules to the ``quarantine`` table, one partition per source; returns the
     quarantine table as written.
 
     Each source is checked once: the checked rows are cached while both of
-    its outputs are written, then released before the next source. Writing a
-    source's quarantine partition replaces it even when it is now empty.
+    its outputs are written, then released. Sources are independent, so up to
+    ``parallel_sources`` of them are submitted at once and Spark schedules
+    their jobs side by side. Writing a source's quarantine partition replaces
+    it even when it is now empty.
     """
     shared_dir(spark)
     quarantine = target.location("quarantine")
-    for table in SOURCES:
+
+    def one(table: str) -> None:
         checked = checked_rows(t, table).persist()
-        checked.where(F.size("violations") == 0).drop("violations").write.mode("overwrite") \
-            .format(target.format).save(target.location(f"clean_{table}"))
-        quarantine_rows(checked, table).drop("table_name").write.mode("overwrite") \
-            .format(target.format).save(f"{quarantine}/table_name={table}")
-        checked.unpersist()
+        try:
+            checked.where(F.size("violations") == 0).drop("violations").write.mode("overwrite") \
+                .format(target.format).save(target.location(f"clean_{table}"))
+            quarantine_rows(checked, table).drop("table_name").write.mode("overwrite") \
+                .format(target.format).save(f"{quarantine}/table_name={table}")
+        finally:
+            checked.unpersist()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_sources)) as pool:
+        for done in [pool.submit(one, table) for table in SOURCES]:
+            done.result()
     written = spark.read.format(target.format).load(quarantine)
     return written.select(*QUARANTINE_COLUMNS)
 
