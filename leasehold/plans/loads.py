@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -221,8 +222,10 @@ def _batches(lo: dt.date, hi: dt.date, days: int):
 
 
 def backfill(spark: SparkSession, tables: Tables, target: Target, start_date=None, end_date=None,
-             batch_days: int = 366) -> DataFrame:
-    """Rerun-safe daily loads for every extract date in a range, oldest first."""
+             batch_days: int = 366, parallel_targets: int = 4) -> DataFrame:
+    """Rerun-safe daily loads for every extract date in a range, oldest
+    first, in batches of ``batch_days`` days; a batch's targets are written
+    concurrently and its completion is recorded before the next batch."""
     names = DAILY_TABLES
     lo, hi = extract_date_range(tables, names)
     lo = _today(start_date) if start_date is not None else lo
@@ -238,8 +241,10 @@ def backfill(spark: SparkSession, tables: Tables, target: Target, start_date=Non
         if (b_lo.isoformat(), b_hi.isoformat()) in done:
             continue
         built = build_tables(names, checked_sources(_for_day(tables, names, b_lo, b_hi), names), by_day=True)
-        for n in names:
-            replace_slice(built[n], target, SPECS[n].target)
+        # the ten targets of one batch are independent: submit them together
+        with ThreadPoolExecutor(max_workers=max(1, parallel_targets)) as pool:
+            for written in [pool.submit(replace_slice, built[n], target, SPECS[n].target) for n in names]:
+                written.result()
         spark.createDataFrame([(b_lo.isoformat(), b_hi.isoformat())], "start string, end string") \
             .write.mode("append").json(marks)
     return _slice_counts(spark, target, names, lo, hi)
