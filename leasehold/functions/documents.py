@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # shape is checked with flat character classes and a per-element test: a
 # pattern with a repeated group would make Java's regex engine recurse once
 # per element and overflow its stack on a 20 KB attachment.
-BRACKETED_PATTERN = r"^\[[0-9,\s]*\]$"
+BRACKETED_PATTERN = r"^\[[0-9,\s]*\]\z"
 SPLIT_NUMBER_PATTERN = r"[0-9]\s+[0-9]"
 
 
@@ -25,7 +25,7 @@ def byte_values(c: Column | str) -> Column:
     inner = F.regexp_replace(text, r"[\[\]\s]", "")
     parts = F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, ","))
     values = F.transform(parts, lambda x: F.regexp_replace(x, r"^0+(?=[0-9])", "").try_cast("int"))
-    digits_only = F.forall(parts, lambda x: x.rlike(r"^[0-9]+$"))
+    digits_only = F.forall(parts, lambda x: x.rlike(r"^[0-9]+\z"))
     ok = (text.rlike(BRACKETED_PATTERN) & ~text.rlike(SPLIT_NUMBER_PATTERN) & digits_only
           & F.forall(values, lambda v: v.isNotNull() & (v <= 255)))
     return F.when(F.coalesce(ok, F.lit(False)), values)

@@ -7,8 +7,9 @@ reports:
 * **Date text**: trimmed text that starts ``yyyy-M-d`` (one- or two-digit month
   and day) is that date, whatever time or zone follows a space or ``T``;
   ``yyyy-M`` is the first of that month and ``yyyy`` the first of that year.
-  Any other text, a blank, or an impossible day (``2024-02-30``) is null. This
-  is the rule Spark's ``to_date`` applies to text without a format.
+  Any other text, a blank, or an impossible day (``2024-02-30``, year
+  ``0000``) is null. This is the rule Spark's ``to_date`` applies to text
+  without a format.
 * **Money text**: trimmed, an optional ``-``, digits either plain or in
   ``,``-separated thousands groups, then optionally ``.`` and one or two
   decimals. Read as ``decimal(18,2)``; any other text is null.
@@ -24,12 +25,14 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
+# Patterns end with \z (the very end of the text): Java's $ would also match
+# before a final line break.
 # A full date, optionally followed by a time or zone after a space or 'T'.
-FULL_DATE_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?$"
+FULL_DATE_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?\z"
 # A bare year, or a year and month.
-PARTIAL_DATE_PATTERN = r"^(\d{4}(?:-\d{1,2})?)$"
+PARTIAL_DATE_PATTERN = r"^(\d{4}(?:-\d{1,2})?)\z"
 # Money text: optional minus, plain digits or thousands groups, 1-2 decimals.
-MONEY_PATTERN = r"^-?(\d+|\d{1,3}(,\d{3})+)(\.\d{1,2})?$"
+MONEY_PATTERN = r"^-?(\d+|\d{1,3}(,\d{3})+)(\.\d{1,2})?\z"
 # A time of day right after the date, used to order receipts within a day.
 TIME_AFTER_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}[ T](\d{2}:\d{2}:\d{2})"
 
@@ -55,7 +58,9 @@ def parse_date(c: Column | str) -> Column:
     full = F.regexp_extract(t, FULL_DATE_PATTERN, 1)
     partial = F.regexp_extract(t, PARTIAL_DATE_PATTERN, 1)
     text = F.coalesce(F.nullif(full, F.lit("")), F.nullif(partial, F.lit("")))
-    return text.try_cast("date")
+    day = text.try_cast("date")
+    # year 0000 lies outside the date range (0001-01-01 to 9999-12-31)
+    return F.when(F.year(day) >= 1, day)
 
 
 def parse_receipt_time(c: Column | str) -> Column:

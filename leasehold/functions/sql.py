@@ -10,14 +10,15 @@ from __future__ import annotations
 
 
 def sql_date(x: str) -> str:
-    """Date text to DATE by the shared date rule."""
+    """Date text to DATE by the shared date rule (year 0000 is no date)."""
     t = f"trim({x})"
-    return (
+    parsed = (
         "CAST(COALESCE("
         rf"try_strptime(regexp_extract({t}, '^(\d{{4}}-\d{{1,2}}-\d{{1,2}})([ T].*)?$', 1), '%Y-%m-%d'), "
         rf"try_strptime(regexp_extract({t}, '^(\d{{4}}-\d{{1,2}})$', 1), '%Y-%m'), "
         rf"try_strptime(regexp_extract({t}, '^(\d{{4}})$', 1), '%Y')) AS DATE)"
     )
+    return f"(CASE WHEN NOT starts_with(trim({x}), '0000') THEN {parsed} END)"
 
 
 def sql_is_money(x: str) -> str:

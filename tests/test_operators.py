@@ -64,7 +64,8 @@ def test_projection_and_renames(spark):
     ("2021-03-04 10:11:12.123", dt.date(2021, 3, 4)), ("2021-03-04T23:59:59+03:00", dt.date(2021, 3, 4)),
     ("2021-3-4", dt.date(2021, 3, 4)), ("2021-03", dt.date(2021, 3, 1)), ("2021", dt.date(2021, 1, 1)),
     (" 2021-03-04 ", dt.date(2021, 3, 4)), ("04/03/2021", None), ("2021-02-30", None), ("", None),
-    (None, None), ("unknown", None), ("2021-13-01", None), ("12021-01-01", None)])
+    (None, None), ("unknown", None), ("2021-13-01", None), ("12021-01-01", None), ("0000-01-01", None),
+    ("2021-03-04\n", None), ("2024-02-29", dt.date(2024, 2, 29))])
 def test_date_rule(spark, text, want):
     df = spark.createDataFrame([(text,)], "s string")
     assert df.select(parse_date("s")).first()[0] == want
