@@ -5,7 +5,9 @@ Every join here is an equi-join. Two concerns shape them at scale:
 * **Broadcast only what is proven small.** :func:`bounded_broadcast` counts at
   most ``max_rows + 1`` rows of a side before hinting a broadcast; beyond the
   bound the join is left to the planner (sort-merge, or a runtime broadcast
-  chosen by adaptive execution from measured sizes).
+  chosen by adaptive execution from measured sizes). Broadcast sides here
+  carry only keys (one or two 8-byte columns), so the default bound of a
+  million rows is also a bound of a few tens of megabytes.
 * **Hot keys on the many side.** A left join keeps every parent row, and
   adaptive execution cannot split a skewed partition on the null-supplying
   side. :func:`left_join_many` therefore computes the matches with an inner
