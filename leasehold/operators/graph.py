@@ -27,7 +27,7 @@ def star_edges(members: DataFrame, vertex: str, value: str) -> DataFrame:
             .select(F.col("v").alias("src"), F.col("c").alias("dst")).distinct())
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100,
+def connected_components(vertices: DataFrame, edges: DataFrame,
                          checkpoint: bool = True) -> DataFrame:
     """``(vertex, component)`` where component is the smallest vertex id of the
     component. ``vertices`` has a ``vertex`` column, ``edges`` ``src, dst``."""
@@ -38,7 +38,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     if checkpoint:
         both = both.checkpoint()
     labels = vertices.select(F.col("vertex"), F.col("vertex").alias("label")).distinct()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offered = both.join(labels.withColumnRenamed("vertex", "src"), "src").select(
             F.col("dst").alias("vertex"), "label")
         best = labels.unionByName(offered).groupBy("vertex").agg(F.min("label").alias("label"))
@@ -50,8 +51,4 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "vertex")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")
