@@ -16,6 +16,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from leasehold.llm.rows import packed, unpacked, written
 
@@ -141,6 +142,13 @@ def mixed_copies(docs: DataFrame, size: Column, sources: Column, order: Sequence
     return unpacked(taken, "size", "source_size", "target", "copies")
 
 
+def mixture(docs: DataFrame, size: Column, sources: Column, order: Sequence[Column], **options) -> DataFrame:
+    """The rows the mix takes, each as often as it takes it, with the columns they came with."""
+    mix = mixed_copies(packed(docs, size=size, sources=sources, order=F.xxhash64(*order)),
+                       F.col("size"), F.col("sources"), [F.col("order")], **options)
+    return mix.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
 def _last_spots(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Per group, the last place in seeded order up to which its documents fill ``rest``.
 
@@ -162,7 +170,7 @@ def _last_spots(rows: DataFrame, groups: DataFrame) -> DataFrame:
         "group", F.coalesce("inside", F.when(F.col("bucket") > -(1 << BUCKET_BITS - 1), start)).alias("last"))
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def word_count(text: pd.Series) -> pd.Series:
     """Words separated by ASCII white space; a null text has none."""
     return text.map(lambda t: len(t.encode().split()) if t else 0).astype("int64")

@@ -109,6 +109,14 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
     return bound(bound(bound(point, gray), flipped), interleaved)
 
 
+def curve_places(spark: SparkSession, dimensions: int, bits: int) -> DataFrame:
+    """The whole grid, a row for each ``cell`` with its place ``curve`` on the Hilbert curve."""
+    cells = spark.range(1 << dimensions * bits).withColumnRenamed("id", "cell")
+    low = F.lit((1 << bits) - 1)
+    point = [F.shiftright("cell", i * bits).bitwiseAND(low) for i in range(dimensions)]
+    return written(cells.withColumn("curve", hilbert_index(point, bits)), "curve")
+
+
 def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, ties: Sequence[str] = (),
                    bits: int = 4) -> DataFrame:
     """``docs`` with ``curve`` (long), ``shard`` (0 to ``shards`` - 1) and
@@ -118,10 +126,15 @@ def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, ties
     curve places are ordered by ``ties``; rows that agree in all of these are
     interchangeable. A null is a grid coordinate of its own, before all
     values. An empty table gives an empty result, and a table smaller than
-    ``shards`` leaves some shards empty.
+    ``shards`` leaves some shards empty. The grid has 2**(``bits`` times the
+    number of dimensions) cells, which may be 65,536 at most.
     """
+    if bits * len(dimensions) > 16:
+        raise ValueError("the grid has more than 65,536 cells")
     cells = _cells(docs, dimensions, bits)
-    keyed = packed(docs, curve=hilbert_index(cells, bits), **{f"tie{i}": docs[c] for i, c in enumerate(ties)})
+    cell = sum((F.shiftleft(c, i * bits) for i, c in enumerate(cells)), F.lit(0).cast("long"))
+    places = curve_places(docs.sparkSession, len(cells), bits)
+    keyed = packed(docs, cell=cell, **{f"tie{i}": docs[c] for i, c in enumerate(ties)}).join(F.broadcast(places), "cell")
     order = ["curve", *[f"tie{i}" for i in range(len(ties))]]
     placed = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select(
         "row", "curve", F.monotonically_increasing_id().alias("place"))
