@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from leasehold.llm.rows import bound, packed, unpacked, written
+from leasehold.llm.rows import packed, unpacked, written
 
 PLACE_BITS = 33
 
@@ -65,56 +65,40 @@ def _cells(docs: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column
     return out
 
 
-def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
-    """The place along the Hilbert curve of a point of the 2**bits grid."""
-    n = len(coordinates)
-    powers = [1 << b for b in range(bits - 1, 0, -1)]
-
-    def turn(power: int, i: int):
-        """Exchange or invert the low bits of the first coordinate, by one bit of coordinate ``i``."""
-        def step(x: Column) -> Column:
-            low, hit = F.lit(power - 1).cast("long"), x[i].bitwiseAND(F.lit(power).cast("long")) != 0
-            swap = x[0].bitwiseXOR(x[i]).bitwiseAND(low)
-            first = F.when(hit, x[0].bitwiseXOR(low)).otherwise(x[0].bitwiseXOR(swap))
-            rest = [F.when(hit, x[j]).otherwise(x[j].bitwiseXOR(swap)) if j == i else x[j] for j in range(1, n)]
-            return F.array(first, *rest)
-        return step
-
-    point = F.array(*coordinates)
-    for power in powers:
-        for i in range(n):
-            point = bound(point, turn(power, i))
-
-    def gray(x: Column) -> Column:
-        out = [x[0]]
-        for i in range(1, n):
-            out.append(out[-1].bitwiseXOR(x[i]))
-        return F.array(*out)
-
-    def flipped(x: Column) -> Column:
-        flip = F.lit(0).cast("long")
-        for power in powers:
-            flip = flip.bitwiseXOR(F.when(x[n - 1].bitwiseAND(F.lit(power).cast("long")) != 0,
-                                          F.lit(power - 1).cast("long")).otherwise(F.lit(0).cast("long")))
-        return bound(flip, lambda t: F.transform(x, lambda v: v.bitwiseXOR(t)))
-
-    def interleaved(x: Column) -> Column:
-        out = F.lit(0).cast("long")
-        for b in range(bits):
-            for i in range(n):
-                bit = F.shiftright(x[i], b).bitwiseAND(F.lit(1).cast("long"))
-                out = out.bitwiseOR(F.shiftleft(bit, b * n + n - 1 - i))
-        return out
-
-    return bound(bound(bound(point, gray), flipped), interleaved)
+def hilbert_index(grid: DataFrame, coordinates: Sequence[str], bits: int) -> DataFrame:
+    """``grid`` with ``curve``, the place along the Hilbert curve of every point.
+
+    Coordinates have ``bits`` bits and are replaced on the way: low bits are
+    exchanged or inverted from the top bit down, then read as a Gray code.
+    """
+    names, rest = list(coordinates), [c for c in grid.columns if c not in coordinates]
+    first, last = names[0], names[-1]
+
+    def step(df: DataFrame, **changed: str) -> DataFrame:
+        return df.select(*rest, *[F.expr(changed.get(c, f"`{c}`")).alias(c) for c in names])
+
+    for b in range(bits - 1, 0, -1):
+        power, low = 1 << b, (1 << b) - 1
+        grid = step(grid, **{first: f"if(`{first}` & {power} != 0, `{first}` ^ {low}, `{first}`)"})
+        for c in names[1:]:
+            swap = f"((`{first}` ^ `{c}`) & {low})"
+            grid = step(grid, **{first: f"if(`{c}` & {power} != 0, `{first}` ^ {low}, `{first}` ^ {swap})",
+                                 c: f"if(`{c}` & {power} != 0, `{c}`, `{c}` ^ {swap})"})
+    for a, c in zip(names, names[1:]):
+        grid = step(grid, **{c: f"`{c}` ^ `{a}`"})
+    flip = " ^ ".join(f"if(`{last}` & {1 << b} != 0, {(1 << b) - 1}, 0)" for b in range(bits - 1, 0, -1)) or "0"
+    grid = step(grid, **{c: f"`{c}` ^ ({flip})" for c in names})
+    bit = [F.expr(f"shiftleft((shiftright(`{c}`, {b}) & 1), {b * len(names) + len(names) - 1 - i})")
+           for b in range(bits) for i, c in enumerate(names)]
+    return grid.select(*rest, sum(bit, F.lit(0)).cast("long").alias("curve"))
 
 
 def curve_places(spark: SparkSession, dimensions: int, bits: int) -> DataFrame:
     """The whole grid, a row for each ``cell`` with its place ``curve`` on the Hilbert curve."""
-    cells = spark.range(1 << dimensions * bits).withColumnRenamed("id", "cell")
-    low = F.lit((1 << bits) - 1)
-    point = [F.shiftright("cell", i * bits).bitwiseAND(low) for i in range(dimensions)]
-    return written(cells.withColumn("curve", hilbert_index(point, bits)), "curve")
+    names = [f"x{i}" for i in range(dimensions)]
+    cells = spark.range(1 << dimensions * bits).select(F.col("id").alias("cell"), *[
+        F.expr(f"shiftright(id, {i * bits}) & {(1 << bits) - 1}").alias(c) for i, c in enumerate(names)])
+    return hilbert_index(cells, names, bits)
 
 
 def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, ties: Sequence[str] = (),
