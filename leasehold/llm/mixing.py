@@ -144,7 +144,7 @@ def mixed_copies(docs: DataFrame, size: Column, sources: Column, order: Sequence
 
 def mixture(docs: DataFrame, size: Column, sources: Column, order: Sequence[Column], **options) -> DataFrame:
     """The rows the mix takes, each as often as it takes it, with the columns they came with."""
-    mix = mixed_copies(packed(docs, size=size, sources=sources, order=F.xxhash64(*order)),
+    mix = mixed_copies(packed(docs, size=size, sources=sources, order=F.struct(*order)),
                        F.col("size"), F.col("sources"), [F.col("order")], **options)
     return mix.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
