@@ -38,11 +38,11 @@ def document_inventory_df(t: Tables) -> DataFrame:
     """Per tenant: documents, decodable bytes, undecodable rows, file types."""
     values = byte_values("DocumentData")
     docs = t.tenancy_documents.where(F.col("TenantId").isNotNull()).select(
-        "TenantId", F.size(values).alias("n"), F.lower(F.trim("FileType")).alias("ft"))
+        "TenantId", F.size(values).alias("n"), values.isNotNull().alias("decodes"), F.lower(F.trim("FileType")).alias("ft"))
     agg = docs.groupBy(F.col("TenantId").alias("tenant_id")).agg(
         F.count(F.lit(1)).alias("documents"),
-        F.coalesce(F.sum(F.when(F.col("n") >= 0, F.col("n"))), F.lit(0)).cast("long").alias("decoded_bytes"),
-        F.sum(F.when(F.col("n") < 0, 1).otherwise(0)).cast("long").alias("undecodable"),
+        F.coalesce(F.sum(F.when(F.col("decodes"), F.col("n"))), F.lit(0)).cast("long").alias("decoded_bytes"),
+        F.count_if(~F.col("decodes")).cast("long").alias("undecodable"),
         F.array_sort(F.collect_set("ft")).alias("file_types"))
     return agg
 

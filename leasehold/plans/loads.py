@@ -47,12 +47,13 @@ SLICE_COUNTS = StructType([StructField("table_name", StringType()), StructField(
 ALL_REQUIRED = required_columns(tuple(SPECS))
 
 
-def checked_sources(tables: Tables, names: Iterable[str]) -> Tables:
+def checked_sources(tables: Tables, names: Iterable[str], dated: bool = True) -> Tables:
     """The sources the named tables read, conformed to the catalog: columns
     matched ignoring case and typed; a missing required column raises
-    :class:`~leasehold.sources.MissingColumnError` naming table and column."""
+    :class:`~leasehold.sources.MissingColumnError` naming table and column.
+    Loads of single days are ``dated`` and need ``extract_date`` as well."""
     need = required_columns(names)
-    conformed = {src: conform(tables[src], src, cols | {"extract_date"}) for src, cols in sorted(need.items())}
+    conformed = {src: conform(tables[src], src, cols | ({"extract_date"} if dated else set())) for src, cols in sorted(need.items())}
     return Tables.of(conformed)
 
 
@@ -97,7 +98,7 @@ def full_refresh(spark: SparkSession, tables: Tables, target: Target, run_id: st
     target ends holding exactly its rows once; a new ``run_id`` rewrites all.
     """
     run_id = run_id or uuid.uuid4().hex
-    sources = checked_sources(tables, FULL_REFRESH_TABLES)
+    sources = checked_sources(tables, FULL_REFRESH_TABLES, dated=False)
     built = build_tables(FULL_REFRESH_TABLES, sources)
     done = finished_targets(spark, target, run_id) if not target.is_jdbc else set()
     counts = []
@@ -176,7 +177,7 @@ def daily_rerun_safe(spark: SparkSession, tables: Tables, target: Target, run_da
     names = _daily_names(include_documents)
     built = build_tables(names, checked_sources(_for_day(tables, names, day), names))
     for n in names:
-        replace_slice(built[n].withColumn("load_date", F.lit(day)), target, SPECS[n].target)
+        replace_slice(built[n].withColumn("load_date", F.lit(day)), target, SPECS[n].target, (day, day))
     return _day_counts(spark, target, names, day)
 
 
@@ -222,10 +223,15 @@ def _batches(lo: dt.date, hi: dt.date, days: int):
 
 
 def backfill(spark: SparkSession, tables: Tables, target: Target, start_date=None, end_date=None,
-             batch_days: int = 366, parallel_targets: int = 4) -> DataFrame:
+             batch_days: int = 366, parallel_targets: int = 4, run_id: str | None = None) -> DataFrame:
     """Rerun-safe daily loads for every extract date in a range, oldest
     first, in batches of ``batch_days`` days; a batch's targets are written
-    concurrently and its completion is recorded before the next batch."""
+    concurrently and its completion is recorded before the next batch.
+
+    Restarting a stopped backfill with its ``run_id`` skips the batches it
+    finished. A new run loads every day again and so picks up new source rows.
+    """
+    run_id = run_id or uuid.uuid4().hex
     names = DAILY_TABLES
     lo, hi = extract_date_range(tables, names)
     lo = _today(start_date) if start_date is not None else lo
@@ -234,8 +240,10 @@ def backfill(spark: SparkSession, tables: Tables, target: Target, start_date=Non
         return spark.createDataFrame([], SLICE_COUNTS)
     marks = f"{target.root.rstrip('/')}/_backfill_batches"
     try:
-        done = {(r["start"], r["end"]) for r in spark.read.json(marks).collect()}
-    except AnalysisException:
+        done = {(r["start"], r["end"]) for r in spark.read.json(marks).where(F.col("run_id") == run_id).collect()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         done = set()
     for b_lo, b_hi in _batches(lo, hi, batch_days):
         if (b_lo.isoformat(), b_hi.isoformat()) in done:
@@ -243,9 +251,10 @@ def backfill(spark: SparkSession, tables: Tables, target: Target, start_date=Non
         built = build_tables(names, checked_sources(_for_day(tables, names, b_lo, b_hi), names), by_day=True)
         # the ten targets of one batch are independent: submit them together
         with ThreadPoolExecutor(max_workers=max(1, parallel_targets)) as pool:
-            for written in [pool.submit(replace_slice, built[n], target, SPECS[n].target) for n in names]:
+            for written in [pool.submit(replace_slice, built[n], target, SPECS[n].target, (b_lo, b_hi)) for n in names]:
                 written.result()
-        spark.createDataFrame([(b_lo.isoformat(), b_hi.isoformat())], "start string, end string") \
+        spark.createDataFrame([(run_id, b_lo.isoformat(), b_hi.isoformat())],
+                              "run_id string, start string, end string") \
             .write.mode("append").json(marks)
     return _slice_counts(spark, target, names, lo, hi)
 

@@ -217,7 +217,7 @@ def late_payment_model(t: Tables, holdout_fraction_days: int = 365):
             metrics["holdout_auc"] = _auc(_pipeline(LATE_FEATURES).fit(_weighted(early)),
                                           settled.where(F.col("invoice_date") >= F.lit(split)))
     model = _pipeline(LATE_FEATURES).fit(_weighted(settled))
-    return model, feats.where(F.col("label").isNull()), metrics
+    return model, feats.where(F.col("settled_date").isNull()), metrics
 
 
 def late_payment_risk_df(t: Tables) -> DataFrame:

@@ -32,13 +32,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be shared storage that every executor can reach.
-    Only when the session names none (a test or a laptop) is a fresh local
-    folder created and registered as the checkpoint folder.
+    When the session names none, a local session gets a fresh folder, registered
+    as the checkpoint folder, and a cluster session raises an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="leasehold-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -8,8 +8,8 @@ disciplines are offered:
 * :func:`write_append` -- add rows, no de-duplication (daily append);
 * :func:`write_truncate` -- empty the table and load; over JDBC the table's
   definition is kept (``truncate=true``), for files the folder is rewritten;
-* :func:`replace_slice` -- replace only the rows of the days present in the
-  data, partitioned by a date column. Spark's dynamic partition overwrite
+* :func:`replace_slice` -- replace only the rows of a range of days,
+  partitioned by a date column. Spark's dynamic partition overwrite
   stages the new files and swaps whole partitions at commit, so a write that
   stops midway leaves the previous slice in place and a rerun replaces it.
 
@@ -21,11 +21,13 @@ before it is written, so it is computed once.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -116,13 +118,34 @@ def write_truncate(df: DataFrame, target: Target, table: str) -> int:
     return _file_rows(df, target, table)
 
 
-def replace_slice(df: DataFrame, target: Target, table: str, column: str = "load_date") -> None:
-    """Replace the partitions of ``table`` for the values of ``column`` in
-    ``df``, leaving all other partitions untouched. Callers that need the
-    slice sizes read them back with a partition filter."""
+def replace_slice(df: DataFrame, target: Target, table: str, days: tuple[dt.date, dt.date],
+                  column: str = "load_date") -> None:
+    """Replace the partitions of ``table`` for all ``days`` (first and last)
+    with ``df``, leaving other partitions untouched. A day in that range for
+    which ``df`` has no rows ends up empty. Callers that need the slice sizes
+    read them back with a partition filter."""
     if target.is_jdbc:
         raise NotImplementedError("slice replacement needs a partitioned file target")
     # adaptive execution sizes the files per slice: small days are coalesced,
     # a very large day is split, instead of one file per task and day
+    stale = _days_without_rows(df, target, table, days, column)
     df = df.hint("rebalance", column)
     target.save(df, table, "overwrite", partition_by=[column], partitionOverwriteMode="dynamic")
+    for day in stale:
+        df.drop(column).limit(0).write.format(target.format).mode("overwrite").save(
+            f"{target.location(table)}/{column}={day.isoformat()}")
+
+
+def _days_without_rows(df: DataFrame, target: Target, table: str, days: tuple[dt.date, dt.date],
+                       column: str) -> list[dt.date]:
+    """The stored days in the range that have rows in ``table`` but none in ``df``."""
+    try:
+        stored = target.read(df.sparkSession, table)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return []
+    held = stored.where(F.col(column).between(*map(F.lit, days))).select(column).distinct()
+    if held.isEmpty():
+        return []
+    return [r[0] for r in held.join(df.select(column).distinct(), column, "left_anti").collect()]

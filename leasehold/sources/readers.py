@@ -72,11 +72,15 @@ def scan_dated_folder(spark: SparkSession, root: str, tables: Iterable[str],
     """Sources of the daily layout for one day (today when not given).
 
     Only ``<root>/<run_date>/`` is listed, so other days' folders cost nothing.
+    Files without an ``extract_date`` column get the folder's date.
     """
-    folder = dated_folder(root, run_date or dt.date.today())
+    day = run_date or dt.date.today()
+    folder = dated_folder(root, day)
     overrides = overrides or {}
-    return {t: scan_csv(spark, overrides.get(t, f"{folder}/{DATED_FOLDER_FILES[t]}.csv"), options)
-            for t in tables}
+    found = {t: scan_csv(spark, overrides.get(t, f"{folder}/{DATED_FOLDER_FILES[t]}.csv"), options)
+             for t in tables}
+    return {t: df if "extract_date" in map(str.lower, df.columns)
+            else df.withColumn("extract_date", F.lit(str(day)).cast("date")) for t, df in found.items()}
 
 
 def resolve_columns(df: DataFrame, table: str, required: Iterable[str]) -> dict[str, str]:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from conftest import ROOTS, data_root
 
 from leasehold.plans import loads
+from leasehold.plans.documents import document_inventory_df
 from leasehold.plans.warehouse import DAILY_TABLES, FULL_REFRESH_TABLES, SPECS, build_table
 from leasehold.sinks.writers import Target
+from leasehold.sources.catalog import SOURCES
 from leasehold.sources.readers import MissingColumnError
 from leasehold.sources.tables import Tables
 
@@ -97,8 +99,8 @@ def test_backfill_equals_daily_loads_and_resumes(spark):
     day = _busiest_day(spark)
     lo, hi = day - dt.timedelta(days=5), day
     target = _target()
-    out = loads.backfill(spark, tables, target, lo, hi, batch_days=4)
-    again = loads.backfill(spark, tables, target, lo, hi, batch_days=4)
+    out = loads.backfill(spark, tables, target, lo, hi, batch_days=4, run_id="one")
+    again = loads.backfill(spark, tables, target, lo, hi, batch_days=4, run_id="one")
     got = {(r[0], r[1]): r[2] for r in out.collect()}
     assert got == {(r[0], r[1]): r[2] for r in again.collect()}
     daily = _target()
@@ -153,3 +155,41 @@ def test_full_refresh_from_csv_extracts_equals_parquet_run(spark):
         a, b = from_csv.read(spark, t), from_parquet.read(spark, t)
         assert a.schema == b.schema
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_rerun_with_an_emptied_source_empties_the_day(spark):
+    target, day = _target(), _busiest_day(spark)
+    other = day - dt.timedelta(days=1)
+    tables = Tables.parquet(spark, ROOT)
+    for d in (other, day):
+        loads.daily_rerun_safe(spark, tables, target, d)
+    kept = target.read(spark, "fact_receipts").where(F.col("load_date") == other).count()
+    without = Tables.of({s: tables[s].limit(0) if s == "receipts" else tables[s] for s in SOURCES})
+    again = {r[0]: r[2] for r in loads.daily_rerun_safe(spark, without, target, day).collect()}
+    assert again["fact_receipts"] == 0
+    assert target.read(spark, "fact_receipts").where(F.col("load_date") == other).count() == kept > 0
+
+
+def test_backfill_loads_rows_that_arrived_since(spark):
+    target, day = _target(), _busiest_day(spark)
+    tables = Tables.parquet(spark, ROOT)
+    before = Tables.of({s: tables[s].limit(0) if s == "receipts" else tables[s] for s in SOURCES})
+    loads.backfill(spark, before, target, day, day, run_id="one")
+    loads.backfill(spark, tables, target, day, day, run_id="one")
+    found = {r[0]: r[2] for r in loads.backfill(spark, tables, target, day, day).collect()}
+    assert found["fact_receipts"] == tables["receipts"].where(F.col("extract_date") == day).count() > 0
+
+
+def test_full_refresh_needs_no_extract_date(spark):
+    tables = Tables.parquet(spark, ROOT)
+    plain = Tables.of({s: tables[s].drop("extract_date") for s in SOURCES})
+    counts = {r[0]: r[1] for r in loads.full_refresh(spark, plain, _target()).collect()}
+    assert counts["fact_receipts"] == tables["receipts"].count()
+
+
+def test_undecodable_documents_are_counted(spark):
+    """Made-up byte lists, of which three cannot be decoded."""
+    rows = [(1, 7, "[1, 2]", "a"), (2, 7, "[]", "a"), (3, 7, "[256]", "b"), (4, 7, "oops", None), (5, 7, None, "b")]
+    docs = spark.createDataFrame(rows, "Id long, TenantId long, DocumentData string, FileType string")
+    found = document_inventory_df(Tables.of({"tenancy_documents": docs})).first()
+    assert (found["documents"], found["decoded_bytes"], found["undecodable"]) == (5, 2, 3)
