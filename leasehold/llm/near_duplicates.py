@@ -9,12 +9,14 @@
 3. In each bucket the class that meets the most others is the hub. Every
    member is compared with its hub, and links are confirmed on the full sets.
 4. Where a bucket still holds several components, the pairs between different
-   components are compared too. No other pair can change the result, so the
-   components are those of all links, though most pairs are never made.
+   components are compared too, by one low bit of ``WIDE`` minima. No other pair
+   can change the result, so the components are those of all links, though most
+   pairs are never made.
 
 Two classes of similarity 0.8 share a bucket with a probability of more than
-0.9999998. The signature only rules out pairs more than five standard
-deviations below the threshold.
+0.9999998. Signatures only rule out pairs more than five standard deviations
+below the threshold. The wider ones matter for edits of one template, of which
+very many pairs are a little less similar than the threshold.
 """
 
 from __future__ import annotations
@@ -31,11 +33,11 @@ from leasehold.llm.words import BASE, Texts, mixed, slices
 from leasehold.operators.graph import connected_components
 
 HASHES = 256
+WIDE = 1024
 BAND = 5
 BANDS = 40
 PLANES = 4
-SLACK = 0.15
-SEEDS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+SEEDS = mixed(np.arange(1, WIDE + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _sets(batch: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -63,16 +65,23 @@ def _folded(hashes: np.ndarray) -> int:
     return out
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each of ``HASHES`` hash functions."""
-    out = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(shingles), 512):
-        part = shingles[i:i + 512, None] * SEEDS
+def _minima(shingles: np.ndarray, hashes: int) -> np.ndarray:
+    """The smallest value of the set under each of ``hashes`` hash functions."""
+    out = np.full(hashes, np.iinfo(np.uint64).max, np.uint64)
+    seeds, rows = SEEDS[:hashes], (1 << 17) // hashes
+    for i in range(0, len(shingles), rows):
+        part = shingles[i:i + rows, None] * seeds
         part ^= part >> np.uint64(32)
-        np.minimum(out, (part * SEEDS[::-1]).min(axis=0), out=out)
+        np.minimum(out, (part * seeds[::-1]).min(axis=0), out=out)
     return out
 
 
+def _signature(least: np.ndarray, planes: int) -> np.ndarray:
+    """The low bits of the minima, one bit plane after the other."""
+    low = (least >> np.uint64(40)).astype(np.uint8)
+    return np.concatenate([np.packbits(low >> b & 1) for b in range(planes)]).view(np.int64)
+
+
 def _signed(n: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,13 +94,12 @@ def _signed(n: int):
                     signatures.append(None)
                     continue
                 keys.append(shingles.sum(dtype=np.uint64).tobytes() + mixed(shingles).sum(dtype=np.uint64).tobytes())
-                least = _minima(shingles)
+                least = _minima(shingles, HASHES)
                 band = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
                 for column in least[:BAND * BANDS].reshape(BANDS, BAND).T:
                     band = mixed(band * np.uint64(BASE) + column)
                 bands.append(band.view(np.int64))
-                low = (least >> np.uint64(40)).astype(np.uint8)
-                signatures.append(np.concatenate([np.packbits(low >> b & 1) for b in range(PLANES)]).view(np.int64))
+                signatures.append(_signature(least, PLANES))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("content_key"), pa.array(sizes, pa.int64()),
                  pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
@@ -103,24 +111,33 @@ def _signed(n: int):
 def _full_sets(n: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [s.view(np.int64) for s in _sets(batch.column("content"), n)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(out, pa.list_(pa.int64()))],
-                                             names=["id", "shingles"])
+            out = list(_sets(batch.column("content"), n))
+            wide = [_signature(_minima(s, WIDE), 1) for s in out]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([s.view(np.int64) for s in out], pa.list_(pa.int64())),
+                 pa.array(wide, pa.list_(pa.int64()))], names=["id", "shingles", "signature"])
     return sets
 
 
-def estimate(a: Column, b: Column) -> Column:
-    """The estimated similarity of two signatures."""
-    words = HASHES // 64
+def estimate(a: Column, b: Column, hashes: int = HASHES, planes: int = PLANES) -> Column:
+    """The estimated similarity of two signatures of ``planes`` low bits of ``hashes`` minima."""
+    words = hashes // 64
     differ = None
     for w in range(words):
-        planes = [a[p * words + w].bitwiseXOR(b[p * words + w]) for p in range(PLANES)]
-        any_plane = planes[0]
-        for p in planes[1:]:
+        differing = [a[p * words + w].bitwiseXOR(b[p * words + w]) for p in range(planes)]
+        any_plane = differing[0]
+        for p in differing[1:]:
             any_plane = any_plane.bitwiseOR(p)
         differ = F.bit_count(any_plane) if differ is None else differ + F.bit_count(any_plane)
-    chance = 2.0 ** -PLANES
-    return (1 - differ / HASHES - chance) / (1 - chance)
+    chance = 2.0 ** -planes
+    return (1 - differ / hashes - chance) / (1 - chance)
+
+
+def _least_estimate(similarity: float, hashes: int, planes: int) -> float:
+    """Five standard deviations below what signatures of that similarity give on average."""
+    chance = 2.0 ** -planes
+    equal = chance + (1 - chance) * similarity
+    return similarity - 5 * (equal * (1 - equal) / hashes) ** 0.5 / (1 - chance)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,19 +181,21 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     stars = members.join(hubs, "band").where("id != dst").select(F.col("id").alias("src"), "dst").distinct()
 
     signatures = classes.select("id", "n_shingles", "signature")
-    near = percent / 100 - SLACK
 
-    def plausible(a: str, b: str) -> Column:
+    def plausible(a: str, b: str, hashes: int, planes: int) -> Column:
         low, high = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-        return (100 * low >= percent * high) & (estimate(F.col(f"{a}.signature"), F.col(f"{b}.signature")) >= near)
+        likeness = estimate(F.col(f"{a}.signature"), F.col(f"{b}.signature"), hashes, planes)
+        return (100 * low >= percent * high) & (likeness >= _least_estimate(percent / 100, hashes, planes))
 
     pairs = (stars.join(signatures.alias("a"), F.col("src") == F.col("a.id"))
-             .join(signatures.alias("b"), F.col("dst") == F.col("b.id")).where(plausible("a", "b")).select("src", "dst"))
+             .join(signatures.alias("b"), F.col("dst") == F.col("b.id"))
+             .where(plausible("a", "b", HASHES, PLANES)).select("src", "dst"))
     pairs = written(pairs, "stars")
 
     met = buckets.select("id").distinct().join(classes.select("id", "content_key"), "id")
     texts = source.join(met, ["id", "content_key"], "left_semi")
-    sets = written(texts.mapInArrow(_full_sets(shingle), "id long, shingles array<long>").dropDuplicates(["id"]), "sets")
+    sets = written(texts.mapInArrow(_full_sets(shingle), "id long, shingles array<long>, signature array<long>")
+                   .dropDuplicates(["id"]), "sets")
     links = written(_confirmed(pairs, sets, percent), "links")
 
     def components(edges: DataFrame) -> DataFrame:
@@ -186,10 +205,12 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     parts = buckets.select("id", "band").join(components(links), "id", "left").withColumn(
         "part", F.coalesce("part", "id"))
     torn = parts.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    torn = parts.join(torn.select("band"), "band").join(signatures, "id")
+    wide = sets.select("id", F.size("shingles").alias("n_shingles"), "signature").join(classes.select("id", "bands"), "id")
+    torn = parts.join(torn.select("band"), "band").join(wide, "id")
+    first_met = F.array_intersect("a.bands", "b.bands")[0] == F.col("a.band")
     across = (torn.alias("a").join(torn.alias("b"), (F.col("a.band") == F.col("b.band"))
-                                   & (F.col("a.part") < F.col("b.part")) & plausible("a", "b"))
-              .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct()
+                                   & (F.col("a.part") < F.col("b.part")) & plausible("a", "b", WIDE, 1) & first_met)
+              .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
               .join(pairs, ["src", "dst"], "left_anti")
               .join(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")), ["src", "dst"], "left_anti"))
     found = components(links.union(written(_confirmed(across, sets, percent), "more-links")))
