@@ -33,7 +33,7 @@ from leasehold.llm.words import BASE, Texts, mixed, slices
 from leasehold.operators.graph import connected_components
 
 HASHES = 256
-WIDE = 1024
+WIDE = 2048
 BAND = 5
 BANDS = 40
 PLANES = 4
@@ -119,20 +119,25 @@ def _full_sets(n: int):
     return sets
 
 
-def estimate(a: Column, b: Column, hashes: int = HASHES, planes: int = PLANES) -> Column:
-    """The estimated similarity of two signatures of ``planes`` low bits of ``hashes`` minima."""
-    words = hashes // 64
-    differ = None
+def estimate(a: list[Column], b: list[Column], planes: int) -> Column:
+    """The estimated similarity of two signatures of ``planes`` low bits, given as their 64-bit words."""
+    words = len(a) // planes
+    hashes = 64 * words
+    differ = F.lit(0)
     for w in range(words):
-        differing = [a[p * words + w].bitwiseXOR(b[p * words + w]) for p in range(planes)]
-        any_plane = differing[0]
-        for p in differing[1:]:
-            any_plane = any_plane.bitwiseOR(p)
-        differ = F.bit_count(any_plane) if differ is None else differ + F.bit_count(any_plane)
+        any_plane = a[w].bitwiseXOR(b[w])
+        for p in range(1, planes):
+            any_plane = any_plane.bitwiseOR(a[p * words + w].bitwiseXOR(b[p * words + w]))
+        differ = differ + F.bit_count(any_plane)
     chance = 2.0 ** -planes
     return (1 - differ / hashes - chance) / (1 - chance)
 
 
+def _words(signature: str, hashes: int, planes: int) -> list[Column]:
+    """A signature's words as columns w0, w1 and so on: comparing plain numbers keeps a join's compiled code small."""
+    return [F.coalesce(F.get(signature, F.lit(i)), F.lit(0)).alias(f"w{i}") for i in range(hashes * planes // 64)]
+
+
 def _least_estimate(similarity: float, hashes: int, planes: int) -> float:
     """Five standard deviations below what signatures of that similarity give on average."""
     chance = 2.0 ** -planes
@@ -166,9 +171,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     signed = written(source.mapInArrow(_signed(shingle), "id long, content_key long, n_shingles long, "
                                        "set_key binary, bands array<long>, signature array<long>"), "signed")
 
-    first = F.min_by(F.struct("content_key", "n_shingles", "bands", "signature"), "id")
+    smallest = F.min_by(F.struct("content_key", "n_shingles", "bands", "signature"), "id")
     classes = signed.where("set_key is not null and id is not null").groupBy("set_key").agg(
-        F.min("id").alias("id"), first.alias("first")).select("set_key", "id", "first.*")
+        F.min("id").alias("id"), smallest.alias("first")).select("set_key", "id", "first.*")
     classes = written(classes, "classes")
 
     banded = classes.select("id", F.explode("bands").alias("band"))
@@ -180,11 +185,12 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         "band", (-F.col("top")["place"]).alias("dst"))
     stars = members.join(hubs, "band").where("id != dst").select(F.col("id").alias("src"), "dst").distinct()
 
-    signatures = classes.select("id", "n_shingles", "signature")
+    signatures = classes.select("id", "n_shingles", *_words("signature", HASHES, PLANES))
 
     def plausible(a: str, b: str, hashes: int, planes: int) -> Column:
         low, high = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-        likeness = estimate(F.col(f"{a}.signature"), F.col(f"{b}.signature"), hashes, planes)
+        words = range(hashes * planes // 64)
+        likeness = estimate([F.col(f"{a}.w{i}") for i in words], [F.col(f"{b}.w{i}") for i in words], planes)
         return (100 * low >= percent * high) & (likeness >= _least_estimate(percent / 100, hashes, planes))
 
     pairs = (stars.join(signatures.alias("a"), F.col("src") == F.col("a.id"))
@@ -202,10 +208,12 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         linked = edges.select(F.col("src").alias("vertex")).union(edges.select("dst")).distinct()
         return connected_components(linked, edges).select(F.col("vertex").alias("id"), F.col("component").alias("part"))
 
-    parts = buckets.select("id", "band").join(components(links), "id", "left").withColumn(
+    first = components(links)
+    parts = buckets.select("id", "band").join(first, "id", "left").withColumn(
         "part", F.coalesce("part", "id"))
     torn = parts.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    wide = sets.select("id", F.size("shingles").alias("n_shingles"), "signature").join(classes.select("id", "bands"), "id")
+    wide = sets.select("id", F.size("shingles").alias("n_shingles"), *_words("signature", WIDE, 1)).join(
+        classes.select("id", "bands"), "id")
     torn = parts.join(torn.select("band"), "band").join(wide, "id")
     first_met = F.array_intersect("a.bands", "b.bands")[0] == F.col("a.band")
     across = (torn.alias("a").join(torn.alias("b"), (F.col("a.band") == F.col("b.band"))
@@ -213,10 +221,15 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
               .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
               .join(pairs, ["src", "dst"], "left_anti")
               .join(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")), ["src", "dst"], "left_anti"))
-    found = components(links.union(written(_confirmed(across, sets, percent), "more-links")))
-
-    of_class = classes.select("set_key", "id").join(found, "id", "left").select(
-        "set_key", F.coalesce("part", "id").alias("component_id"))
+    more = written(_confirmed(across, sets, percent), "more-links")
+    between = (more.join(first.select(F.col("id").alias("src"), F.col("part").alias("a")), "src", "left")
+               .join(first.select(F.col("id").alias("dst"), F.col("part").alias("b")), "dst", "left")
+               .select(F.coalesce("a", "src").alias("src"), F.coalesce("b", "dst").alias("dst")))
+    merged = components(between).select(F.col("id").alias("part"), F.col("part").alias("whole"))
+
+    of_class = (classes.select("set_key", "id").join(first, "id", "left")
+                .select("set_key", F.coalesce("part", "id").alias("part")).join(merged, "part", "left")
+                .select("set_key", F.coalesce("whole", "part").alias("component_id")))
     grouped = signed.select("id", "n_shingles", "set_key").join(of_class, "set_key", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return grouped.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"),
