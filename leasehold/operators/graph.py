@@ -5,9 +5,10 @@ vertex ("star" edges), so a value shared by millions of rows yields one edge
 per row, never one per pair. Components are then found by iterated minimum
 label propagation with pointer jumping: every vertex takes the smallest label
 among itself and its neighbours, then the label of its label. Each round is
-two joins and an aggregation; the loop ends when no label changes, and the
-labels are checkpointed every round so the plan never grows with the number
-of rounds and a lost executor recomputes at most one round.
+two joins and an aggregation; the loop ends when no label changes. Both steps of
+a round are checkpointed: the neighbours are joined once though their labels are
+used twice, the plan never grows with the number of rounds, and a lost executor
+recomputes at most one step.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
         offered = both.join(labels.withColumnRenamed("vertex", "src"), "src").select(
             F.col("dst").alias("vertex"), "label")
         best = labels.unionByName(offered).groupBy("vertex").agg(F.min("label").alias("label"))
+        if checkpoint:
+            best = best.checkpoint()
         hop = best.select(F.col("vertex").alias("lv"), F.col("label").alias("ll"))
         jumped = (best.join(hop, best.label == hop.lv, "left")
                   .select("vertex", F.least("label", F.coalesce("ll", "label")).alias("label")))
