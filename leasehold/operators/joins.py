@@ -2,12 +2,9 @@
 
 Every join here is an equi-join. Two concerns shape them at scale:
 
-* **Broadcast only what is proven small.** :func:`bounded_broadcast` counts at
-  most ``max_rows + 1`` rows of a side before hinting a broadcast; beyond the
-  bound the join is left to the planner (sort-merge, or a runtime broadcast
-  chosen by adaptive execution from measured sizes). Broadcast sides here
-  carry only keys (one or two 8-byte columns), so the default bound of a
-  million rows is also a bound of a few tens of megabytes.
+* **No broadcast hints.** A lookup side carries only its keys and the columns
+  asked for. Spark broadcasts it when its measured size is small, before or
+  during the run, and shuffles both sides otherwise.
 * **Hot keys on the many side.** A left join keeps every parent row, and
   adaptive execution cannot split a skewed partition on the null-supplying
   side. :func:`left_join_many` therefore computes the matches with an inner
@@ -24,37 +21,21 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most one more."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows,
-    otherwise unchanged."""
-    return F.broadcast(df) if fits(df, max_rows) else df
-
-
 def join_lookup(left: DataFrame, lookup: DataFrame, fk: str, pk: str,
-                keep: Iterable[str] = (), how: str = "left",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                keep: Iterable[str] = (), how: str = "left") -> DataFrame:
     """Many-to-one lookup: each left row once per lookup row whose ``pk``
     equals its ``fk``; a null or unmatched key keeps the row once with null
     lookup columns. Only ``pk`` and ``keep`` are read from the lookup, so a
-    wide lookup costs only its key in the scan and the broadcast.
+    wide lookup costs only its key in the scan and the join.
     """
     keep = list(keep)
     key = f"__pk_{pk}"
-    right = bounded_broadcast(lookup.select(F.col(pk).alias(key), *keep), max_broadcast_rows)
+    right = lookup.select(F.col(pk).alias(key), *keep)
     return left.join(right, left[fk] == right[key], how).drop(key)
 
 
 def join_chained_lookups(left: DataFrame, lookups: Iterable[tuple[DataFrame, str, str, str | None]],
-                         also_equal: Iterable[str] = (),
-                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                         also_equal: Iterable[str] = ()) -> DataFrame:
     """Several left lookups in turn. Each entry is ``(lookup, fk, pk, alias)``;
     when ``alias`` is given the matched lookup key is kept under that name
     (null when nothing matched). Columns named in ``also_equal`` must match
@@ -66,7 +47,6 @@ def join_chained_lookups(left: DataFrame, lookups: Iterable[tuple[DataFrame, str
         key = f"__pk{i}"
         extra = {c: f"__eq{i}_{c}" for c in also_equal}
         right = lookup.select(F.col(pk).alias(key), *[F.col(c).alias(a) for c, a in extra.items()])
-        right = bounded_broadcast(right, max_broadcast_rows)
         cond = out[fk] == right[key]
         for c, a in extra.items():
             cond = cond & (out[c] == right[a])

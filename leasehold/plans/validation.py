@@ -10,8 +10,7 @@ Rules checked on every source row:
 
 Value rules are column expressions evaluated in one pass per source. For
 foreign keys only the child's *distinct* values meet the parent's ids (an
-anti join), and the resulting orphan values -- checked to be few before they
-are broadcast -- flag the child rows without shuffling them. Each row's
+anti join). The resulting orphan values, normally few, then flag the child rows. Each row's
 violations are collected into one array, so the same scan yields both the
 clean rows (empty array) and the quarantine rows (the array exploded).
 """
@@ -24,9 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasehold.functions.rules import is_blank, is_money, parse_date
-from leasehold.operators.joins import fits
 from leasehold.plans.quality import FOREIGN_KEYS
-from leasehold.session import scratch_path, shared_dir
+from leasehold.session import scratch_path, shared_dir, stored
 from leasehold.sinks.writers import Target
 from leasehold.sources.catalog import KEY_COLUMN, SOURCE_COLUMNS, SOURCES
 from leasehold.sources.tables import Tables
@@ -45,7 +43,7 @@ def _violation(rule: str, column: str, value: Column) -> Column:
                     value.cast("string").alias("value"))
 
 
-def checked_rows(t: Tables, table: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def checked_rows(t: Tables, table: str) -> DataFrame:
     """``table`` with a ``violations`` array of (rule, column_name, value)."""
     df = t[table]
     cols = {c for c, _ in SOURCE_COLUMNS[table]}
@@ -61,10 +59,8 @@ def checked_rows(t: Tables, table: str, max_broadcast_rows: int = 1_000_000) ->
             continue
         values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull()).distinct()
         parents = t[parent].select(F.col("Id").alias("v")).distinct()
-        # computed once into the checkpoint folder; the size check and the
-        # join both read that copy
-        orphans = values.join(parents, "v", "left_anti").withColumn(f"__orphan{i}", F.lit(True)).checkpoint()
-        orphans = F.broadcast(orphans) if fits(orphans, max_broadcast_rows) else orphans
+        # stored first, so that Spark picks the join from their real size
+        orphans = stored(values.join(parents, "v", "left_anti").withColumn(f"__orphan{i}", F.lit(True)), "orphans")
         df = df.join(orphans, df[col] == orphans["v"], "left").drop("v")
         checks.append(F.when(F.col(f"__orphan{i}"), _violation("orphan_key", col, F.col(col))))
     empty = F.array().cast("array<struct<rule:string,column_name:string,value:string>>")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasehold.functions.rules import parse_date
-from leasehold.operators.joins import DEFAULT_BROADCAST_ROWS, join_chained_lookups, left_join_many
+from leasehold.operators.joins import join_chained_lookups, left_join_many
 from leasehold.operators.projection import rename_keys
 from leasehold.sources.tables import Tables
 
@@ -212,8 +212,7 @@ def required_columns(names: Iterable[str]) -> dict[str, set[str]]:
     return need
 
 
-def build_table(spec: TableSpec | str, tables: Tables, by_day: bool = False,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def build_table(spec: TableSpec | str, tables: Tables, by_day: bool = False) -> DataFrame:
     """Build one warehouse table from the sources in ``tables``."""
     spec = SPECS[spec] if isinstance(spec, str) else spec
     base = tables[spec.base]
@@ -223,7 +222,7 @@ def build_table(spec: TableSpec | str, tables: Tables, by_day: bool = False,
         key = spec.key_rename
     df = join_chained_lookups(
         base, [(tables[lk.table], lk.fk, "Id", lk.matched_as) for lk in spec.lookups],
-        also_equal=["extract_date"] if by_day else [], max_broadcast_rows=max_broadcast_rows)
+        also_equal=["extract_date"] if by_day else [])
     if spec.children:
         child = tables[spec.children.table]
         child_cols = [F.col(c).alias(out) for out, c in spec.children.columns]

@@ -74,7 +74,21 @@ def test_skewed_keys_give_exact_results(skewed, job, sql):
     assert_same_rows(job(tables), con, sql)
 
 
-def test_fifo_with_narrow_bins_on_skewed_keys(skewed):
+def test_fifo_in_many_chunks_on_skewed_keys(skewed):
     tables, con = skewed
-    assert_same_rows(ledger.fifo_payment_allocation_df(tables, bin_width=333.0), con,
+    assert_same_rows(ledger.fifo_payment_allocation_df(tables, chunks=37), con,
                      ledger_sql.FIFO_PAYMENT_ALLOCATION_SQL)
+
+
+def test_fifo_with_one_huge_receipt(spark):
+    # made-up rows: a mistyped amount pays all later invoices and leaves the rest as credit
+    invoice = (None, "clerk", "Unpaid", "2024-02-01", "A", "B", "ID", "0", 1, DAY0)
+    rows = {
+        "invoices": [(1, "I1", "2024-01-01", 1, *invoice), (2, "I2", "2024-01-02", 1, *invoice)],
+        "invoice_items": [(1, 1, "Rent", "100", None, DAY0), (2, 2, "Rent", "200", None, DAY0)],
+        "receipts": [(i, f"R{i}", f"2024-01-0{i} 10:00:00", 1, f"REF{i}", "Cash", amount, "clerk", None, "Posted",
+                      "ID", None, 1, DAY0) for i, amount in ((1, "40"), (2, "99999999999999"), (3, "5"))]}
+    tables = Tables.of({n: spark.createDataFrame(r, source_schema(n)) for n, r in rows.items()})
+    got = {(r["receipt_id"], r["invoice_id"]): int(r["allocated"])
+           for r in ledger.fifo_payment_allocation_df(tables).collect()}
+    assert got == {(1, 1): 40, (2, 1): 60, (2, 2): 200, (2, None): 99999999999739, (3, None): 5}
