@@ -5,7 +5,7 @@ yields the raw columns). Each job keeps its per-key state in Spark's state
 store -- the newest or first version of each receipt or statement line, plus
 the days or codes a key has ever touched -- and checkpoints it, so a stopped
 job restarts from its last committed micro-batch. The ``foreachBatch`` sinks
-rewrite only the partitions that the changed keys touch, with absolute values
+write new versions of the partitions that the changed keys touch, with absolute values
 (see :mod:`leasehold.streaming.store`), so a batch replayed after a restart
 changes nothing.
 
@@ -23,7 +23,6 @@ from pyspark.sql.types import StructType
 from leasehold.functions.rules import MONEY, norm_label, parse_date, parse_money
 from leasehold.plans.accounts import is_posted
 from leasehold.plans.reconciliation import reconcile_codes
-from leasehold.session import shared_dir
 from leasehold.sources.catalog import source_schema
 from leasehold.streaming.store import (
     DEFAULT_BUCKETS, DEFAULT_IDS_PER_PARTITION, bucket_of, id_range_of, live_rows, touched, upsert_partitions,
@@ -39,7 +38,6 @@ def read_extract_stream(spark: SparkSession, table: str, path: str, max_files_pe
 def _run(df: DataFrame, sink, checkpoint: str, trigger_once: bool = True):
     """Start a stream in update mode; with ``trigger_once`` process what is
     available now and return when done."""
-    shared_dir(df.sparkSession)  # the sinks cut lineage with checkpoint()
     writer = df.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
@@ -72,13 +70,13 @@ def current_receipts(stream: DataFrame, output: str, checkpoint: str,
             F.col("Id").alias("id"), F.col("v.TenancyId").alias("tenancy_id"), F.col("v.Status").alias("status"),
             F.col("v.ReceiptAmount").alias("receipt_amount"), F.col("v.extract_date").alias("last_extract_date"),
             id_range_of("Id", ids_per_partition).alias("bucket"))
-        upsert_partitions(batch.sparkSession, output, rows, ["id"], "bucket")
+        upsert_partitions(batch.sparkSession, output, batch_id, rows, ["id"], "bucket")
 
     return _run(newest, sink, checkpoint, trigger_once)
 
 
 def read_current_receipts(spark: SparkSession, output: str) -> DataFrame:
-    return live_rows(spark, output, CURRENT_RECEIPTS, ["id"]).drop("bucket")
+    return live_rows(spark, output, CURRENT_RECEIPTS, ["id"], "bucket").drop("bucket")
 
 
 # --- daily collections ------------------------------------------------------------------
@@ -112,12 +110,12 @@ def daily_collections(stream: DataFrame, output: str, checkpoint: str, trigger_o
         new = batch.select("Id", is_posted("v.Status").alias("posted"),
                            parse_money("v.ReceiptAmount").alias("amount"), F.col("v.day").alias("day"),
                            F.trunc("v.day", "month").alias("month"))
-        merged = upsert_partitions(spark, by_month, new, ["Id"], "month", also_touch=months)
+        merged = upsert_partitions(spark, by_month, batch_id, new, ["Id"], "month", also_touch=months)
         totals = (merged.where("posted").groupBy("day")
                   .agg(F.count(F.lit(1)).alias("receipt_count"), F.sum("amount").cast(MONEY).alias("collected"))
                   .withColumn("month", F.trunc("day", "month")))
         # every day of a touched month is recomputed, so its rows replace the month
-        upsert_partitions(spark, totals_path, totals, ["day"], "month", also_touch=months,
+        upsert_partitions(spark, totals_path, batch_id, totals, ["day"], "month", also_touch=months,
                           replace_whole=True)
         batch.unpersist()
 
@@ -125,7 +123,7 @@ def daily_collections(stream: DataFrame, output: str, checkpoint: str, trigger_o
 
 
 def read_daily_collections(spark: SparkSession, output: str) -> DataFrame:
-    return live_rows(spark, f"{output}/totals", DAY_TOTALS, ["day"]).select("day", "receipt_count", "collected")
+    return live_rows(spark, f"{output}/totals", DAY_TOTALS, ["day"], "month").select("day", "receipt_count", "collected")
 
 
 # --- statement matching -------------------------------------------------------------------
@@ -170,20 +168,20 @@ def statement_matching(statements: DataFrame, receipts: DataFrame, output: str,
         new = batch.select("kind", "key", F.col("v.code").alias("code"), F.col("v.amount_text").alias("amount_text"),
                            F.when(F.col("v.code").isNotNull(), bucket_of(F.col("v.code"), buckets))
                            .cast("int").alias("bucket"))
-        merged = upsert_partitions(spark, rows_path, new, ["kind", "key"], "bucket", also_touch=parts)
+        merged = upsert_partitions(spark, rows_path, batch_id, new, ["kind", "key"], "bucket", also_touch=parts)
         lines_now = merged.where(F.col("kind") == "line").select("code", F.col("amount_text").alias("Amount"))
         recs_now = merged.where(F.col("kind") == "receipt").select(
             "code", F.col("amount_text").alias("ReceiptAmount"))
         outcomes = reconcile_codes(lines_now, recs_now).withColumn(
             "bucket", bucket_of(F.col("mpesa_id"), buckets))
-        upsert_partitions(spark, out_path, outcomes, ["mpesa_id"], "bucket", also_touch=parts)
+        upsert_partitions(spark, out_path, batch_id, outcomes, ["mpesa_id"], "bucket", also_touch=parts)
         batch.unpersist()
 
     return _run(keyed, sink, checkpoint, trigger_once)
 
 
 def read_statement_matching(spark: SparkSession, output: str) -> DataFrame:
-    return live_rows(spark, f"{output}/outcomes", OUTCOMES, ["mpesa_id"]).drop("bucket")
+    return live_rows(spark, f"{output}/outcomes", OUTCOMES, ["mpesa_id"], "bucket").drop("bucket")
 
 
 # --- late receipt alerts -------------------------------------------------------------------
@@ -212,7 +210,7 @@ def late_receipt_alerts(stream: DataFrame, output: str, checkpoint: str, max_lag
         # an Id whose earliest row is not late only leaves the table
         new = rows.select("receipt_id", "tenancy_id", "transaction_date", "extract_date", "lag_days",
                           F.when(F.col("late"), F.col("bucket")).alias("bucket"))
-        upsert_partitions(batch.sparkSession, output, new, ["receipt_id"], "bucket",
+        upsert_partitions(batch.sparkSession, output, batch_id, new, ["receipt_id"], "bucket",
                           also_touch=touched(rows, "bucket"))
         rows.unpersist()
 
@@ -220,4 +218,4 @@ def late_receipt_alerts(stream: DataFrame, output: str, checkpoint: str, max_lag
 
 
 def read_late_receipt_alerts(spark: SparkSession, output: str) -> DataFrame:
-    return live_rows(spark, output, ALERTS, ["receipt_id"]).drop("bucket")
+    return live_rows(spark, output, ALERTS, ["receipt_id"], "bucket").drop("bucket")

@@ -1,17 +1,20 @@
-"""Partitioned result tables that streaming sinks update in place.
+"""Partitioned result tables that streaming sinks keep up to date.
 
 A streaming job's ``foreachBatch`` sink receives, per micro-batch, the keys
 whose state changed, with their new absolute values from Spark's state store.
-It rewrites only the partitions (hash buckets or days) those keys touch:
+The partitions (hash buckets, Id ranges or months) those keys touch get a new
+version:
 
-1. read the touched partitions of the stored table (partition pruning);
+1. read the touched partitions as the batches before left them;
 2. drop the changed keys and add their new rows;
-3. cut the lineage with ``checkpoint()`` (to the session's shared checkpoint
-   folder), so the write does not read the files it replaces;
-4. replace just those partitions with a dynamic partition overwrite.
-
-Every step writes absolute values, so replaying a batch after a failure or a
-restart rewrites the same partitions with the same rows.
+3. write the result to the batch's own folder, ``batch=<id>``.
+
+Readers take every partition from the newest batch that wrote it. Nothing is
+replaced, so a run that stops in the middle of a write loses no rows: the
+restarted job repeats that batch from the versions before it and writes its
+folder anew. A table belongs to one stream checkpoint, which numbers its
+batches. Folders whose partitions all have newer versions are no longer read
+and may be deleted.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 DEFAULT_BUCKETS = 64
 
@@ -39,24 +42,20 @@ def id_range_of(key: Column | str, ids_per_partition: int = DEFAULT_IDS_PER_PART
     return F.floor((F.col(key) if isinstance(key, str) else key) / F.lit(ids_per_partition)).cast("long")
 
 
-def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values) -> DataFrame:
-    """Rows of the stored table in the given partitions (empty when the table
-    does not exist yet)."""
-    values = list(values)
+def newest_partitions(spark: SparkSession, path: str, schema: StructType, column: str,
+                      before: int | None = None) -> DataFrame:
+    """Every partition of the stored table as its newest batch wrote it, of the batches
+    ``before`` the given one if any. A table not written yet is empty."""
     try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+        df = spark.read.schema(StructType([*schema, *StructType().add("batch", LongType())])).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    if not values:
-        return df.where(F.lit(False))
-    return df.where(F.col(column).isin(values))
-
-
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions of ``column`` present in ``df``, with file sizes
-    chosen by adaptive execution."""
-    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+    if before is not None:
+        df = df.where(F.col("batch") < before)
+    newest = df.groupBy(F.col(column).alias("part")).agg(F.max("batch").alias("newest"))
+    return df.join(newest, (df[column] == newest["part"]) & (df["batch"] == newest["newest"])).select(*schema.names)
 
 
 def touched(df: DataFrame, column: str) -> list:
@@ -72,17 +71,16 @@ def _all_not_null(cols):
     return cond
 
 
-def upsert_partitions(spark: SparkSession, path: str, new_rows: DataFrame, keys: list[str], column: str,
-                      also_touch: list | None = None, replace_whole: bool = False) -> DataFrame:
-    """Replace the rows of ``keys`` in the touched partitions with ``new_rows``
-    (a new row with a null partition value only removes its key). Returns the
-    merged live contents of the touched partitions.
+def upsert_partitions(spark: SparkSession, path: str, batch_id: int, new_rows: DataFrame, keys: list[str],
+                      column: str, also_touch: list | None = None, replace_whole: bool = False) -> DataFrame:
+    """Write new versions of the touched partitions, in which ``new_rows`` replace
+    the rows of their ``keys`` (a new row with a null partition value only
+    removes its key). Returns the live contents of the touched partitions.
 
     With ``replace_whole`` the new rows are the complete contents of the
     touched partitions, and stored rows there are not read at all.
 
-    A partition whose last row goes away must still be rewritten, and a
-    dynamic overwrite only rewrites partitions that receive rows, so every
+    A partition whose last row goes away needs a new version too, so every
     touched partition keeps one tombstone row with null keys; readers drop it
     with :func:`live_rows`.
     """
@@ -93,22 +91,20 @@ def upsert_partitions(spark: SparkSession, path: str, new_rows: DataFrame, keys:
     if replace_whole:
         stored = spark.createDataFrame([], schema)
     else:
-        stored = read_partitions(spark, path, schema, column, parts).where(_all_not_null(keys))
+        stored = newest_partitions(spark, path, schema, column, batch_id).where(
+            F.col(column).isin(parts) & _all_not_null(keys))
     tomb_schema = StructType([schema[column]])
     tombstones = spark.createDataFrame([(p,) for p in parts], tomb_schema).select(
         *[(F.col(column) if f.name == column else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema])
     merged = (stored.join(new_rows.select(*keys).distinct(), keys, "left_anti")
               .unionByName(new_rows.where(F.col(column).isNotNull()))
               .unionByName(tombstones))
-    merged = merged.checkpoint()
-    replace_partitions(merged, path, column)
-    return merged.where(_all_not_null(keys))
+    folder = f"{path}/batch={batch_id}"
+    (merged.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(column).parquet(folder))
+    return spark.read.schema(schema).parquet(folder).select(*schema.names).where(_all_not_null(keys))
 
 
-def live_rows(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+def live_rows(spark: SparkSession, path: str, schema: StructType, keys: list[str], column: str) -> DataFrame:
     """All live rows of a stored table (tombstones dropped)."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.where(_all_not_null(keys))
+    return newest_partitions(spark, path, schema, column).where(_all_not_null(keys))

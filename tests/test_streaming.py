@@ -6,11 +6,12 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from conftest import ROOTS, assert_same_rows, data_root, duck
 
 from leasehold import streaming
-from leasehold.streaming import jobs_sql
+from leasehold.streaming import jobs, jobs_sql
 
 
 def _halves(spark, root, table):
@@ -85,3 +86,33 @@ def test_late_alerts_over_many_id_ranges(spark):
                     lambda s, o, c: streaming.late_receipt_alerts(s[0], o, c, ids_per_partition=500))
     assert_same_rows(streaming.read_late_receipt_alerts(spark, out), duck(path),
                      jobs_sql.STREAM_LATE_RECEIPT_ALERTS_SQL)
+
+
+@pytest.mark.parametrize("write", [1, 2])
+def test_a_batch_stopped_while_writing_loses_nothing(spark, monkeypatch, write):
+    # the second run stops right after one of its writes, before the batch is committed
+    path = data_root(ROOTS[0])
+    work = tempfile.mkdtemp(prefix="leasehold-stream-")
+    early, late = _halves(spark, path, "receipts")
+    upsert, calls = jobs.upsert_partitions, []
+
+    def stopping(*args, **options):
+        out = upsert(*args, **options)
+        calls.append(1)
+        if len(calls) == write:
+            raise RuntimeError("stopped for the test")
+        return out
+
+    def run():
+        stream = streaming.read_extract_stream(spark, "receipts", f"{work}/in", max_files_per_trigger=2)
+        streaming.daily_collections(stream, f"{work}/out", f"{work}/checkpoint")
+
+    _land(early, f"{work}/in")
+    run()
+    _land(late, f"{work}/in")
+    monkeypatch.setattr(jobs, "upsert_partitions", stopping)
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert_same_rows(streaming.read_daily_collections(spark, f"{work}/out"), duck(path),
+                     jobs_sql.STREAM_DAILY_COLLECTIONS_SQL)
