@@ -35,8 +35,8 @@ MEASURES = 5
 INPUTS = (1 << PATH_BITS) + (1 << WORD_BITS) + MEASURES
 HIDDEN = 16
 
-#: Elements that hold no text of the page.
-SILENT = "script|style|noscript|template|svg|head|iframe|object|select|textarea"
+#: Elements that hold no text of the page. With the title, these are all that a head can hold.
+SILENT = "script|style|noscript|template|svg|iframe|object|select|textarea"
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line; all others begin and end a block.
@@ -45,8 +45,11 @@ INLINE = frozenset("a abbr b bdi bdo br big cite code data del dfn em font i img
 #: Elements that end an open element of the same kind instead of nesting in it.
 SIBLINGS = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 
+#: A comment, a self-closed drawing, a title (without its end tag, up to the next tag), a silent element, or a tag.
 TOKEN = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|(?P<silent>{SILENT})\b[^>]*+>.*?(?:</(?P=silent)\s*+>|\Z)|[!?][^>]*+(?:>|\Z)"
+    r"""<(?:!--.*?(?:-->|\Z)|svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^>"'])*+(?<=/)>"""
+    r"|title(?=[\s/>])[^>]*+>(?:[^<]*+(?:<(?!/?title[\s/>])[^<]*+)*+</title\s*+>|[^<]*+)"
+    rf"|(?P<silent>{SILENT})(?=[\s/>])[^>]*+>.*?(?:</(?P=silent)\s*+>|\Z)|[!?][^>]*+(?:>|\Z)"
     r"""|(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<more>(?:"[^"]*"|'[^']*'|[^>"'])*+)(?:>|\Z))""", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
@@ -81,7 +84,11 @@ def _path_words(tag: str, more: str) -> tuple[str, ...]:
 
 
 def blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, white space tidied and character references decoded."""
+    """The blocks of a page in order, white space tidied and character references decoded.
+
+    A head is not an element of any path: its end tag may be left out, and
+    whatever has text of its own already belongs to the body.
+    """
     out: list[Block] = []
     open_: list[tuple[str, tuple[str, ...]]] = []
     now, at = Block(()), 0
@@ -114,6 +121,8 @@ def blocks(page: str) -> list[Block]:
             now.parts.append(" ")
         if tag not in INLINE:
             close()
+        if tag == "head":
+            continue
         names = [t for t, _ in open_]
         if m["end"]:
             if tag in names:

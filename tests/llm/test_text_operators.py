@@ -232,3 +232,17 @@ def test_page_text(spark):
     found = {r["page_id"]: r["text"] for r in html_text.main_text(df, model).collect()}
     assert found[1] == "Title\nFirst & second.\nThird bold line."
     assert found[2] == found[3] == found[4] == ""
+
+
+@pytest.mark.parametrize("page, texts", [
+    ("<html><head><title>T</title><meta charset=utf-8><style>p {}</style><body><p>Article", ["Article"]),
+    ("<head><title>T</title><link href=x><p>Article</p>", ["Article"]),
+    ("<head><title>The <p> tag</title></head><p>Article", ["Article"]),
+    ("<head><title>T</head><body><p>Article", ["Article"]),
+    ("<p>One <svg viewBox='0 0 1 1' aria-label='a > b'/>two</p><p>Three</p><svg><text>No</text></svg>", ["One two", "Three"]),
+    ("<template-card><p>One</p></template-card><object-view>Two</object-view><template>No</template>", ["One", "Two"]),
+])
+def test_silent_elements_end_where_they_should(page, texts):
+    """Made-up pages with left-out end tags, self-closed drawings and custom elements."""
+    found = html_text.blocks(page)
+    assert [b.text for b in found] == texts and not any("head" in b.path for b in found)
