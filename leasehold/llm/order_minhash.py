@@ -2,9 +2,11 @@
 
 A text is the sequence of its words. Its runs of ``RUN`` words are numbered by
 occurrence, so that the second occurrence of a run differs from the first. The
-hashes of the runs fall into ``BINS`` equal ranges; in each range the
-``TUPLE`` = 2 smallest are selected, put back into text order, and hashed as a
-pair. A pair survives in another text only if both runs do and still stand in
+hashes of the runs fall into ``BINS`` equal ranges; in each range that holds
+any, the smallest and the next larger one are selected, put back into text
+order, and hashed as a pair. Where a range holds a single run, the next one
+comes from a later range, or from the first after the last, so that the codes
+of short texts see the order too. A pair survives in another text only if both runs do and still stand in
 the same order, which makes the share of equal pairs follow the edit distance
 and not just the common vocabulary. Everything is built from Spark functions.
 """
@@ -51,11 +53,9 @@ def _pairs(runs: Column) -> Column:
     width = 64 - BINS.bit_length() + 1
 
     def code(x: Column, i: Column) -> Column:
-        after = F.get(x, i + 1)
-        two = after.isNotNull() & (F.shiftright(after, width) == F.shiftright(x[i], width))
+        after = F.coalesce(F.get(x, i + 1), x[0])
         a, b = F.shiftright(x[i], PLACE_BITS), F.shiftright(after, PLACE_BITS)
-        pair = F.when(~two, F.xxhash64(a)).when(_place(x[i]) < _place(after), F.xxhash64(a, b)).otherwise(
-            F.xxhash64(b, a))
+        pair = F.when(_place(x[i]) < _place(after), F.xxhash64(a, b)).otherwise(F.xxhash64(b, a))
         return F.shiftleft(F.shiftright(x[i], width) + BINS // 2, 16).bitwiseOR(
             pair.bitwiseAND(F.lit(0xFFFF))).cast("int")
 
@@ -70,7 +70,7 @@ def order_minhash(text: Column) -> Column:
     """The fingerprint of a text: an array of codes, at most one per range.
 
     Words are separated by white space; a text of fewer than ``RUN`` words is
-    one run. A null text counts as empty, and an empty text has no codes.
+    one run, which is paired with itself. A null text counts as empty, and an empty text has no codes.
     Place numbers wrap after 16 million runs, which only affects the order
     inside pairs of longer texts.
     """

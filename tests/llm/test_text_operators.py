@@ -150,6 +150,20 @@ def test_fingerprints_follow_edits(spark):
     assert 0.3 < like[0, 1] < 0.8 and like[0, 2] < 0.1
 
 
+def test_fingerprints_of_short_texts_see_the_order(spark):
+    """Made-up texts of 60 to 200 words against themselves with their 20-word blocks reversed."""
+    rows = []
+    for n in (60, 100, 140, 200):
+        for k in range(50):
+            words = [f"w{n}x{k}x{i}" for i in range(n)]
+            turned = [w for i in range(n - 20, -1, -20) for w in words[i:i + 20]]
+            rows.append((n, " ".join(words), " ".join(turned)))
+    like = order_minhash.likeness(*[order_minhash.order_minhash(F.col(c)) for c in ("text", "turned")])
+    found = spark.createDataFrame(rows, "n int, text string, turned string").groupBy("n").agg(F.avg(like).alias("like"))
+    means = {r["n"]: r["like"] for r in found.collect()}
+    assert means[60] < 0.7 and means[100] < 0.6 and means[140] < 0.5 and means[200] < 0.45, means
+
+
 def test_token_counts_use_the_cache(spark, docs, empty, tmp_path):
     import sentencepiece
 
