@@ -345,10 +345,20 @@ def _extractor(model: Labeller, rows: int = 500):
     return extract
 
 
-def page_labeller(pages: DataFrame, html_column: str = "html", most: int = 200) -> Labeller:
-    """A labeller whose practice pages are filled with texts of at most ``most`` pages."""
-    some = pages.select(pages[html_column].alias("html")).where(F.length("html") > 0).limit(most).collect()
-    texts = [b.text for r in some for b in blocks(r["html"][:100_000])]
+def page_labeller(pages: DataFrame, html_column: str = "html", most: int = 200,
+                  most_bytes: int = 100_000) -> Labeller:
+    """A labeller whose practice pages are filled with texts of at most ``most`` pages.
+
+    These are the different pages with the smallest hashes, so the same pages
+    give the same labeller however they are stored. Pages of more than
+    ``most_bytes`` bytes are left out here only; :func:`main_text` reads every
+    page whole. The hashes are chosen first, as every task offers ``most`` of them.
+    """
+    short = pages.select(pages[html_column].cast("string").alias("html")).where(
+        F.octet_length("html").between(1, most_bytes)).select("html", F.xxhash64("html").alias("place"))
+    chosen = short.select("place").distinct().orderBy("place").limit(most)
+    some = short.join(F.broadcast(chosen), "place").dropDuplicates(["place"]).collect()
+    texts = [b.text for r in sorted(some, key=lambda r: r["place"]) for b in blocks(r["html"])]
     return fitted(texts or ["A page without text."])
 
 

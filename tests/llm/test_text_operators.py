@@ -248,6 +248,16 @@ def test_page_text(spark):
     assert found[2] == found[3] == found[4] == ""
 
 
+def test_practice_texts_do_not_depend_on_the_layout(spark, monkeypatch):
+    """Made-up pages in two orders, one of them too long to practise on."""
+    monkeypatch.setattr(html_text, "fitted", lambda texts: texts)
+    rows = [(i, f"<p>Text {i}</p>") for i in range(50)] + [(50, "<p>" + "long " * 100)]
+    texts = [html_text.page_labeller(spark.createDataFrame(r, "page_id int, html string").coalesce(1), most=n, most_bytes=99)
+             for r in (rows, rows[::-1]) for n in (10, 60)]
+    assert texts[0] == texts[2] and len(texts[0]) == 10
+    assert sorted(texts[1]) == sorted(texts[3]) == sorted(f"Text {i}" for i in range(50))
+
+
 @pytest.mark.parametrize("page, texts", [
     ("<html><head><title>T</title><meta charset=utf-8><style>p {}</style><body><p>Article", ["Article"]),
     ("<head><title>T</title><link href=x><p>Article</p>", ["Article"]),
