@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasehold.llm.rows import written
+from leasehold.llm.rows import ROW, packed, unpacked, written
 from leasehold.llm.words import BASE, Texts, mixed, slices
 from leasehold.operators.graph import connected_components
 
@@ -237,12 +237,21 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
 
 
 def without_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents for which another of their group stays.
+    """``docs`` without the rows for which another of their group stays.
 
-    Rows repeated in full share a key, so they stay or go together.
+    Every row counts by itself, so keys may be repeated, reused for other texts
+    or null. Of each group the row with the smallest key stays; null keys come
+    last, and the hash of the text decides between equal keys.
     """
-    gone = near_duplicate_groups(docs, text, key, **options).where("not kept").select(F.col(key).alias("gone"))
-    return docs.join(gone, docs[key] == F.col("gone"), "left_anti")
+    rows = written(packed(docs, place=F.monotonically_increasing_id(), content_key=F.xxhash64(docs[text])), "rows")
+    groups = written(near_duplicate_groups(rows.select("place", F.col(ROW)[text].alias("content")), "content", "place",
+                                           **options).select("place", "component_id"), "groups")
+    bears = F.col(ROW)[key]
+    ranked = groups.join(rows.select("place", F.struct(
+        bears.isNull().alias("unkeyed"), bears.alias("key"), "content_key", "place").alias("rank")), "place")
+    stay = ranked.groupBy("component_id").agg(F.min("rank").alias("first")).select("first.place")
+    gone = groups.join(stay, "place", "left_anti").select("place")
+    return unpacked(rows.join(gone, "place", "left_anti"))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

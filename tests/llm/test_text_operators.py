@@ -202,6 +202,15 @@ def test_near_duplicates(spark, docs, empty):
     assert near_duplicates.without_near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_key(spark):
+    """Made-up rows with repeated, null and reused keys."""
+    a, b, c, d = (" ".join(f"{k}{i}" for i in range(60)) for k in "abcd")
+    rows = [(5, a), (5, a), (3, a + " tail"), (None, b), (None, b), (7, b), (3, c), (None, d), (None, d), (8, None), (8, None)]
+    left = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, left.collect())) == Counter(
+        [(3, a + " tail"), (7, b), (3, c), (None, d), (8, None), (8, None)])
+
+
 def test_quality_on_held_out_documents(spark, empty):
     """Made-up documents: good ones are plain words, bad ones shout one word."""
     draw = np.random.default_rng(1)
