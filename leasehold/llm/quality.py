@@ -25,6 +25,7 @@ from leasehold.llm.rows import packed, unpacked
 from leasehold.llm.words import Texts, slices
 
 PASSAGE = 128
+STEP = 256
 HIDDEN = 24
 CLASSES = 40
 EXTRA = 4
@@ -39,28 +40,37 @@ CLASS[ord("0"):ord("9") + 1] = 28
 CLASS[32], CLASS[9:14], CLASS[128:] = 29, 30, 31
 
 
-def passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """One feature row per passage of ``PASSAGE`` words, and the text each belongs to.
+def passages(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """One feature row per passage of ``PASSAGE`` words, and the text each belongs to, at most ``STEP`` rows at a time.
     A text without words is one passage of zeros."""
     t = Texts(texts, lower=False)
     inside = np.arange(len(t.starts)) - t.first[t.text]
     counts = np.maximum(1, -(-np.diff(t.first) // PASSAGE))
     first = np.concatenate([[0], np.cumsum(counts)])
-    of_word, n = first[t.text] + inside // PASSAGE, int(first[-1])
+    of_word, of_passage = first[t.text] + inside // PASSAGE, np.repeat(np.arange(len(texts)), counts)
+    for low in range(0, int(first[-1]), STEP):
+        a, b = np.searchsorted(of_word, [low, low + STEP])
+        yield _described(t, of_word, a, b, low, min(STEP, int(first[-1]) - low)), of_passage[low:low + STEP]
+
+
+def _described(t: Texts, of_word: np.ndarray, a: int, b: int, low: int, n: int) -> np.ndarray:
+    """Features of ``n`` passages from number ``low``, which hold the words from ``a`` to ``b``."""
     out = np.zeros((n, CLASSES * CLASSES + EXTRA), np.float32)
-    if len(t.starts):
-        at = np.repeat(of_word, np.diff(t.starts, append=len(t.data)))
-        kind = CLASS[t.data[t.starts[0]:]]
-        pairs = np.bincount(at[1:] * CLASSES ** 2 + kind[:-1] * CLASSES + kind[1:], minlength=n * CLASSES ** 2)
+    if a < b:
+        own, starts = of_word[a:b] - low, t.starts[a:b]
+        stop = t.starts[b] if b < len(t.starts) else len(t.data)
+        at = np.repeat(own, np.diff(starts, append=stop))
+        kind = CLASS[t.data[starts[0] - (a > 0):stop]]
+        pairs = np.bincount((at if a else at[1:]) * CLASSES ** 2 + kind[:-1] * CLASSES + kind[1:], minlength=n * CLASSES ** 2)
         out[:, :CLASSES ** 2] = np.sqrt(pairs.reshape(n, -1) / np.maximum(1, np.bincount(at, minlength=n))[:, None])
-        words = np.maximum(1, np.bincount(of_word, minlength=n))
-        order = np.lexsort((t.hashes, of_word))
-        same = (np.diff(t.hashes[order].view(np.int64)) == 0) & (np.diff(of_word[order]) == 0)
-        out[:, -4] = np.bincount(of_word[order][1:][same], minlength=n) / words
-        out[:, -3] = np.bincount(of_word, t.stops - t.starts, minlength=n) / words / 10
+        words = np.maximum(1, np.bincount(own, minlength=n))
+        order = np.lexsort((t.hashes[a:b], own))
+        same = (np.diff(t.hashes[a:b][order].view(np.int64)) == 0) & (np.diff(own[order]) == 0)
+        out[:, -4] = np.bincount(own[order][1:][same], minlength=n) / words
+        out[:, -3] = np.bincount(own, t.stops[a:b] - starts, minlength=n) / words / 10
         out[:, -2] = np.minimum(words / PASSAGE, 1)
         out[:, -1] = 1
-    return out, np.repeat(np.arange(len(texts)), counts)
+    return out
 
 
 @dataclass
@@ -69,16 +79,32 @@ class AttentionModel:
 
     weights: dict[str, np.ndarray]
 
-    def forward(self, x: np.ndarray, bag: np.ndarray, bags: int) -> dict[str, np.ndarray]:
+    def weighed(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Encoded passages, the two gates, and each passage's attention before it is shared within its document."""
         w = self.weights
         h = np.tanh(x @ w["encode"])
         v, u = np.tanh(h @ w["look"]), 1 / (1 + np.exp(-(h @ w["gate"])))
-        e = np.exp(np.clip((v * u) @ w["attend"], -30, 30))
+        return h, v, u, np.exp(np.clip((v * u) @ w["attend"], -30, 30))
+
+    def judged(self, z: np.ndarray) -> np.ndarray:
+        """Scores of documents from their weighted passages."""
+        return 1 / (1 + np.exp(-np.clip(z @ self.weights["score"] + self.weights["bias"], -30, 30)))
+
+    def forward(self, x: np.ndarray, bag: np.ndarray, bags: int) -> dict[str, np.ndarray]:
+        h, v, u, e = self.weighed(x)
         a = e / np.bincount(bag, e, minlength=bags)[bag]
         z = np.zeros((bags, HIDDEN))
         np.add.at(z, bag, a[:, None] * h)
-        score = 1 / (1 + np.exp(-np.clip(z @ w["score"] + w["bias"], -30, 30)))
-        return {"h": h, "v": v, "u": u, "a": a, "z": z, "score": score}
+        return {"h": h, "v": v, "u": u, "a": a, "z": z, "score": self.judged(z)}
+
+    def scores(self, texts: list[bytes]) -> np.ndarray:
+        """Scores of whole texts, however long: passages are added up step by step."""
+        top, bottom = np.zeros((len(texts), HIDDEN)), np.zeros(len(texts))
+        for x, bag in passages(texts):
+            h, _, _, e = self.weighed(x)
+            np.add.at(top, bag, e[:, None] * h)
+            bottom += np.bincount(bag, e, minlength=len(texts))
+        return self.judged(top / bottom[:, None])
 
     def gradients(self, x: np.ndarray, bag: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean log loss over the bags."""
@@ -121,7 +147,7 @@ def fitted(x: np.ndarray, bag: np.ndarray, labels: np.ndarray, epochs: int = 30,
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, group in slices(batch.column("content")):
-            x, of = passages(group)
+            x, of = (np.concatenate(part) for part in zip(*passages(group)))
             cuts = np.searchsorted(of, np.arange(len(group) + 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label").slice(first, len(group)),
@@ -159,8 +185,7 @@ def _scorer(model: AttentionModel | None):
                 if model is None:
                     out += [0.5] * len(group)
                     continue
-                x, of = passages(group)
-                out += model.forward(x, of, len(group))["score"].tolist()
+                out += model.scores(group).tolist()
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(out, pa.float64())],
                                              names=["row", "score"])
     return score

@@ -44,19 +44,25 @@ def _sender(window: int, ranges: int):
         values, counts = np.unique(np.concatenate(runs), return_counts=True)
         values = np.repeat(values, np.minimum(counts, 2))
         at = ((values >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-        cuts = np.searchsorted(at, np.arange(ranges + 1))
-        full = [r for r in range(ranges) if cuts[r] < cuts[r + 1]]
-        return pa.table({"part": pa.array([part] * len(full), pa.int64()), "range": pa.array(full, pa.int64()),
-                         "hashes": pa.array([_as_bytes(values[cuts[r]:cuts[r + 1]]) for r in full], pa.binary())})
+        cuts = np.flatnonzero(np.diff(at, prepend=-1))
+        return pa.table({"part": pa.array([part] * len(cuts), pa.int64()), "range": pa.array(at[cuts], pa.int64()),
+                         "hashes": pa.array([_as_bytes(v) for v in np.split(values, cuts[1:])][:len(cuts)], pa.binary())})
     return send
 
 
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes occur in ``known``, a sorted array."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+
+
 def _shared(table: pa.Table) -> pa.Table:
     """Of each group's hashes in one range, those that occur at least twice in all."""
     sent = [_as_hashes(h.as_py()) for h in table.column("hashes")]
     every = np.sort(np.concatenate(sent))
     twice = np.unique(every[1:][every[1:] == every[:-1]])
-    found = [np.unique(h[np.isin(h, twice)]) for h in sent]
+    found = [np.unique(h[_among(h, twice)]) for h in sent]
     return pa.table({"part": table.column("part"), "hashes": pa.array([_as_bytes(h) for h in found], pa.binary())})
 
 
@@ -68,7 +74,7 @@ def _remover(window: int):
         for _, group in slices(table.column("content").combine_chunks()):
             texts = Texts(group, SPACED, lower=False)
             hashes, starts = texts.runs(window)
-            gone = covered(starts[np.isin(hashes, known)], window, len(texts.starts))
+            gone = covered(starts[_among(hashes, known)], window, len(texts.starts))
             for k, text in enumerate(group):
                 words, out = text.split(), gone[texts.first[k]:texts.first[k + 1]]
                 counts.append(len(words))

@@ -71,11 +71,11 @@ def test_queries_in_blocks_and_empty_tables(spark):
 def test_blocks_without_a_chance_are_skipped():
     """All of these made-up documents hold the first term; half of them add a weak second one, half a strong third one."""
     impacts = np.zeros((400, 3))
-    impacts[:, 0], impacts[::2, 1], impacts[1::2, 2] = 1, 5, 50
+    impacts[:, 0], impacts[:200, 1], impacts[200:, 2] = 1, 5, 50
     segment = ranked_search.Segment(impacts, [np.array([0, 1, 2])] * 3, np.eye(3, ranked_search.SKETCH))
     query, scored = ranked_search.Query(np.array([0, 1, 2]), np.array([500, 10, 10]), 1), []
     query.add(np.array([1000]), np.array([700.0]))
     add = query.add
     query.add = lambda keys, scores: (scored.extend(keys), add(keys, scores))
     query.search(segment, np.arange(400))
-    assert sorted(scored) == list(range(1, 400, 2)) and list(query.keys) == [1]
+    assert sorted(scored) == list(range(200, 400)) and list(query.keys) == [200]
