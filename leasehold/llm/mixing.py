@@ -3,8 +3,8 @@
 Documents are grouped by the set of sources they belong to. Every group can be
 routed to any of its sources, once for free and again at a growing cost, so a
 flow of least cost fills the sources' quotas with as few repeats as possible.
-Only one row per group and per source reaches the planner. The flow tells how
-many words each group gives; a seeded order of the documents then decides
+Only the groups of sources that share documents reach the planner, a row each;
+other sources simply fill their quotas. The plan tells how many words each group gives; a seeded order of the documents then decides
 which of them are taken once more than the others.
 """
 
@@ -13,33 +13,28 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from leasehold.llm.rows import packed, unpacked, written
+from leasehold.llm.rows import numbered, packed, unpacked, written
 
 BUCKET_BITS = 10
 
 
-def quotas(sizes: Sequence[float], weights: Sequence[float], total: float, limit: float) -> list[float]:
-    """``total`` shared by weight, no share above ``limit`` times its source's
-    size; what is cut off is shared again by weight among the others."""
-    out, left = [0.0] * len(sizes), total
-    free = {i for i, s in enumerate(sizes) if s > 0}
-    while free and left > 0:
-        weight = sum(weights[i] for i in free)
-        full = [i for i in free if left * weights[i] / weight >= limit * sizes[i]]
-        if not full:
-            for i in free:
-                out[i] = left * weights[i] / weight
-            break
-        for i in full:
-            out[i] = float(limit * sizes[i])
-        left -= sum(out[i] for i in full)
-        free -= set(full)
-    return out
+def with_targets(sources: DataFrame, total: float, limit: float) -> DataFrame:
+    """``sources`` (size, weight) with ``target``: ``total`` shared by weight, but no share above ``limit`` times its size.
+
+    What is cut off is shared again by weight among the others. Each round adds
+    up the sources that are full so far, so no more than two sums reach the driver.
+    """
+    level, most = 0.0, F.col("size") * F.lit(float(limit))
+    while True:
+        full = most <= F.lit(level) * F.col("weight")
+        sums = sources.agg(F.sum(F.when(full, most).otherwise(0)).alias("full"),
+                           F.sum(F.when(full, 0).otherwise(F.col("weight"))).alias("weight")).first()
+        if not sums["weight"] or (total - sums["full"]) / sums["weight"] <= level:
+            return sources.withColumn("target", F.least(most, F.lit(level) * F.col("weight")))
+        level = (total - sums["full"]) / sums["weight"]
 
 
 def routed(groups: Sequence[tuple[float, Sequence[int]]], wanted: Sequence[float], repeats: int) -> list[float]:
@@ -95,49 +90,68 @@ def routed(groups: Sequence[tuple[float, Sequence[int]]], wanted: Sequence[float
     return [sum(room[e ^ 1] for e in out[start] if heads[e] == 1 + g) for g in range(len(groups))]
 
 
+def _planned(groups: DataFrame, sources: DataFrame, repeats: int) -> DataFrame:
+    """How many words each group gives, as (group, given).
+
+    A group whose source is in no group of several sources gives what its
+    source is to have. The others are routed together.
+    """
+    single = groups.where(F.size("sources") == 1).select("group", "size", F.col("sources")[0].alias("source"))
+    several = groups.where(F.size("sources") > 1).select("group", "size", F.explode("sources").alias("source"))
+    shared = several.select("source").distinct()
+    alike = F.col("source").eqNullSafe(F.col("of"))
+    alone = single.join(shared.withColumnRenamed("source", "of"), alike, "left_anti").join(
+        sources.select(F.col("source").alias("of"), "target"), alike).select("group", F.col("target").alias("given"))
+    routes = several.unionByName(single.join(shared.withColumnRenamed("source", "of"), alike, "left_semi")).join(
+        sources.select(F.col("source").alias("of"), "target", "place"), alike).select("group", "size", "place", "target").collect()
+    if not routes:
+        return alone
+    wanted = {r["place"]: r["target"] for r in routes}
+    number = {place: i for i, place in enumerate(sorted(wanted))}
+    members: dict[str, tuple[int, list[int]]] = {}
+    for r in routes:
+        members.setdefault(r["group"], (r["size"], []))[1].append(number[r["place"]])
+    names = sorted(members)
+    given = routed([(members[g][0], sorted(members[g][1])) for g in names], [wanted[p] for p in sorted(wanted)], repeats)
+    return alone.unionByName(groups.sparkSession.createDataFrame(
+        [(g, float(x)) for g, x in zip(names, given)], "group string, given double"))
+
+
 def mixed_copies(docs: DataFrame, size: Column, sources: Column, order: Sequence[Column],
-                 weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2, seed: int = 0,
-                 max_groups: int = 50_000) -> DataFrame:
+                 weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2, seed: int = 0) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, how often the mix takes each row.
 
-    ``sources`` is an array of source names, of which null is one. Sources in
-    order of their code points, null last, take the weights in turn and share
-    ``share`` times all sizes (see :func:`quotas`). ``source_size`` and
-    ``target`` are those of the row's first source. The rows of a group are
-    ordered by a hash of ``order`` and ``seed``, so runs agree; rows equal in
-    ``order`` are taken together. A null size counts as 0. More than
-    ``max_groups`` sets of sources raise an error, since each is a row of the
-    flow problem on one machine.
+    ``sources`` is an array of source names, of which null is one; a row
+    without any is not taken. Sources in order of their code points, null last,
+    take the weights in turn and share ``share`` times all sizes (see
+    :func:`with_targets`). ``source_size`` and ``target`` are those of the
+    row's first source. The rows of a group are ordered by a hash of ``order``
+    and ``seed``, so runs agree; rows equal in ``order`` are taken together. A
+    null size counts as 0. There may be any number of sources. Only those that
+    share documents with others reach the flow planner, with a row for each of
+    their sets.
     """
-    spark = docs.sparkSession
     rows = packed(docs, size=F.coalesce(size.cast("long"), F.lit(0).cast("long")),
                   sources=F.array_sort(F.array_distinct(sources)), spot=F.xxhash64(F.lit(seed), *order))
     rows = rows.withColumn("group", F.to_json("sources")).withColumn("bucket", F.shiftright("spot", 64 - BUCKET_BITS))
     rows = written(rows, "mix")
-    found = rows.groupBy("group").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).limit(
-        max_groups + 1).collect()
-    if len(found) > max_groups:
-        raise ValueError(f"more than {max_groups} different sets of sources")
-    found.sort(key=lambda r: r["group"])
-    names = sorted({s for r in found for s in r["sources"]}, key=lambda s: (s is None, s or ""))
-    number = {s: i for i, s in enumerate(names)}
-    sizes = [0] * len(names)
-    for r in found:
-        for s in r["sources"]:
-            sizes[number[s]] += r["size"]
-    turn = [weights[i % len(weights)] for i in range(len(names))]
-    wanted = quotas(sizes, turn, share * sum(r["size"] for r in found), repeats)
-    given = routed([(r["size"], [number[s] for s in r["sources"]]) for r in found], wanted, repeats)
-    plan = []
-    for r, words in zip(found, given):
-        whole = min(repeats, int(words // r["size"])) if r["size"] else 0
-        first = number[r["sources"][0]] if r["sources"] else None
-        plan.append((r["group"], whole, float(words - whole * r["size"]) if whole < repeats else 0.0,
-                     sizes[first] if first is not None else 0, wanted[first] if first is not None else 0.0))
-    groups = spark.createDataFrame(plan, "group string, whole int, rest double, source_size long, target double")
-    chosen = groups.join(_last_spots(rows, groups), "group", "left").select(
-        "group", "whole", "source_size", "target", "last")
-    taken = rows.join(F.broadcast(chosen), "group").withColumn(
+    groups = written(rows.groupBy("group").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")), "groups")
+    sized = groups.select(F.explode("sources").alias("source"), "size").groupBy("source").agg(F.sum("size").alias("size"))
+    turn = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int"))
+    named = numbered(sized, [F.asc_nulls_last("source")], "place").withColumn("weight", turn)
+    total = share * (groups.agg(F.sum("size")).first()[0] or 0)
+    named = written(with_targets(named, total, repeats), "targets")
+    first = named.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target")
+    whole = F.when(F.col("size") > 0, F.least(F.lit(repeats), F.floor(F.col("given") / F.col("size")))).otherwise(0).cast("int")
+    plan = groups.join(_planned(groups, named, repeats), "group", "left").join(
+        first, F.get("sources", F.lit(0)).eqNullSafe(F.col("of")) & (F.size("sources") > 0), "left").select(
+        "group", F.coalesce(whole, F.lit(0)).alias("whole"), "given", F.coalesce("source_size", F.lit(0)).alias("source_size"),
+        F.coalesce("target", F.lit(0.0)).alias("target"), F.col("size").alias("own"))
+    plan = written(plan.select("group", "whole", "source_size", "target", F.when(
+        F.col("whole") < repeats, F.col("given") - F.col("whole") * F.col("own")).otherwise(0.0).alias("rest")), "plan")
+    chosen = written(plan.join(_last_spots(rows, plan), "group", "left").select(
+        "group", "whole", "source_size", "target", "last"), "chosen")
+    taken = rows.join(chosen, "group").withColumn(
         "copies", F.col("whole") + F.when(F.col("spot") <= F.col("last"), 1).otherwise(0))
     return unpacked(taken, "size", "source_size", "target", "copies")
 
@@ -158,10 +172,10 @@ def _last_spots(rows: DataFrame, groups: DataFrame) -> DataFrame:
     sums = rows.groupBy("group", "bucket").agg(F.sum("size").alias("n"))
     before = Window.partitionBy("group").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    edge = sums.join(F.broadcast(groups.select("group", "rest")), "group").where(
+    edge = sums.join(groups.select("group", "rest"), "group").where(
         (F.col("rest") > 0) & (F.col("before") < F.col("rest")) & (F.col("before") + F.col("n") >= F.col("rest")))
     inside = Window.partitionBy("group").orderBy("spot")
-    near = rows.select("group", "bucket", "spot", "size").join(F.broadcast(edge), ["group", "bucket"])
+    near = rows.select("group", "bucket", "spot", "size").join(edge, ["group", "bucket"])
     near = near.withColumn("upto", F.col("before") + F.sum("size").over(inside))
     fits = near.where(F.col("upto") - F.col("size") / 2 <= F.col("rest")).groupBy("group").agg(
         F.max("spot").alias("inside"))
@@ -170,10 +184,9 @@ def _last_spots(rows: DataFrame, groups: DataFrame) -> DataFrame:
         "group", F.coalesce("inside", F.when(F.col("bucket") > -(1 << BUCKET_BITS - 1), start)).alias("last"))
 
 
-@F.pandas_udf(LongType())
-def word_count(text: pd.Series) -> pd.Series:
+def word_count(text: Column) -> Column:
     """Words separated by ASCII white space; a null text has none."""
-    return text.map(lambda t: len(t.encode().split()) if t else 0).astype("int64")
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

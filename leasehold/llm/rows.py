@@ -37,3 +37,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with its rows numbered from 0 in ``order`` as ``name``, without bringing them into one task.
+
+    The rows are stored once in that order; a row's number is its place in its
+    partition plus the counts of the partitions before.
+    """
+    placed = written(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        name, F.monotonically_increasing_id()), "numbered")
+    part, total, before = F.shiftright(name, 33), 0, []
+    for r in placed.groupBy(part.alias("part")).count().orderBy("part").collect():
+        before.append((r["part"], total))
+        total += r["count"]
+    starts = df.sparkSession.createDataFrame(before, "part long, before long")
+    return placed.withColumn("part", part).join(F.broadcast(starts), "part").withColumn(
+        name, F.col("before") + F.col(name).bitwiseAND(F.lit((1 << 33) - 1))).drop("part", "before")

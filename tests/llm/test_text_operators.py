@@ -124,7 +124,39 @@ def test_mix_meets_its_targets(spark, docs, empty):
 def test_flow_serves_every_source_with_few_repeats():
     assert mixing.routed([(10, [0]), (10, [0, 1]), (10, [1])], [15, 15], 2) == pytest.approx([10, 10, 10])
     assert sum(mixing.routed([(10, [0, 1]), (5, [1])], [20, 10], 2)) == pytest.approx(30)
-    assert mixing.quotas([10, 100], [5, 1], 60, 2) == pytest.approx([20, 40])
+
+
+def fair(sizes: list[int], weights: list[float], total: float, limit: float) -> list[float]:
+    """Shares by weight with the excess of full sources shared again."""
+    out, free = [0.0] * len(sizes), set(range(len(sizes)))
+    while free:
+        left, weight = total - sum(out), sum(weights[i] for i in free)
+        full = {i for i in free if left * weights[i] / weight >= limit * sizes[i]}
+        for i in full or free:
+            out[i] = float(limit * sizes[i]) if full else left * weights[i] / weight
+        free -= full or free
+    return out
+
+
+def test_mix_of_very_many_sources(spark):
+    """Made-up documents of 60,000 sources, a few of which share documents."""
+    n = 60_000
+    rows = spark.range(n * 2).select("id", F.format_string("s%05d", F.col("id") % n).alias("source"), (F.col("id") % 7).alias("size"))
+    both = spark.range(40).select("id", F.lit("s00003").alias("source"), F.lit(5).alias("size"))
+    sources = F.when(F.col("id") < 0, F.array(F.lit("s00004"), F.col("source"))).otherwise(F.array("source"))
+    docs = rows.union(both.withColumn("id", -F.col("id") - 1))
+    mix = mixing.mixed_copies(docs, F.col("size"), sources, [F.col("id")]).collect()
+    assert len(mix) == 2 * n + 40
+    sizes, wanted, taken = Counter(), {}, Counter()
+    for r in mix:
+        sizes[r["source"]] += r["size"]
+        taken[r["source"]] += r["size"] * r["copies"]
+        wanted[r["source"]] = r["target"] if r["id"] >= 0 else wanted.get(r["source"])
+    sizes["s00004"] += 200
+    names = sorted(wanted)
+    want = fair([sizes[s] for s in names], [(5, 2, 1)[i % 3] for i in range(n)], 1.5 * sum(r["size"] for r in mix), 2)
+    assert [wanted[s] for s in names] == pytest.approx(want)
+    assert all(abs(taken[s] - wanted[s]) <= 6 for s in names[5:])
 
 
 def test_repeated_passages(spark, docs, empty):
