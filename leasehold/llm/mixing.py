@@ -134,11 +134,11 @@ def mixed_copies(docs: DataFrame, size: Column, sources: Column, order: Sequence
     rows = packed(docs, size=F.coalesce(size.cast("long"), F.lit(0).cast("long")),
                   sources=F.array_sort(F.array_distinct(sources)), spot=F.xxhash64(F.lit(seed), *order))
     rows = rows.withColumn("group", F.to_json("sources")).withColumn("bucket", F.shiftright("spot", 64 - BUCKET_BITS))
-    rows = written(rows, "mix")
-    groups = written(rows.groupBy("group").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")), "groups")
-    sized = groups.select(F.explode("sources").alias("source"), "size").groupBy("source").agg(F.sum("size").alias("size"))
+    sized = written(rows.select("group", "sources", "bucket", "spot", "size"), "mix")
+    groups = written(sized.groupBy("group").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")), "groups")
+    totals = groups.select(F.explode("sources").alias("source"), "size").groupBy("source").agg(F.sum("size").alias("size"))
     turn = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int"))
-    named = numbered(sized, [F.asc_nulls_last("source")], "place").withColumn("weight", turn)
+    named = numbered(totals, [F.asc_nulls_last("source")], "place").withColumn("weight", turn)
     total = share * (groups.agg(F.sum("size")).first()[0] or 0)
     named = written(with_targets(named, total, repeats), "targets")
     first = named.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target")
@@ -149,7 +149,7 @@ def mixed_copies(docs: DataFrame, size: Column, sources: Column, order: Sequence
         F.coalesce("target", F.lit(0.0)).alias("target"), F.col("size").alias("own"))
     plan = written(plan.select("group", "whole", "source_size", "target", F.when(
         F.col("whole") < repeats, F.col("given") - F.col("whole") * F.col("own")).otherwise(0.0).alias("rest")), "plan")
-    chosen = written(plan.join(_last_spots(rows, plan), "group", "left").select(
+    chosen = written(plan.join(_last_spots(sized, plan), "group", "left").select(
         "group", "whole", "source_size", "target", "last"), "chosen")
     taken = rows.join(chosen, "group").withColumn(
         "copies", F.col("whole") + F.when(F.col("spot") <= F.col("last"), 1).otherwise(0))
