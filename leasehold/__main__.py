@@ -2,6 +2,8 @@
 
     python -m leasehold full-refresh --root /data/extracts --target /warehouse
     python -m leasehold daily --root /data/extracts --target /warehouse --date 2024-06-30 [--mode append|slice|truncate]
+    python -m leasehold full-refresh-csv --prefix /exports/2024-06-28_23-47_ --target /warehouse
+    python -m leasehold daily-csv --root /exports --target /warehouse --date 2024-06-30
     python -m leasehold backfill --root /data/extracts --target /warehouse [--start D] [--end D]
     python -m leasehold validate --root /data/extracts --target /quality
     python -m leasehold report tenant_account_balance --root /data/extracts --out /reports/balances
@@ -51,6 +53,14 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--start")
             p.add_argument("--end")
             p.add_argument("--batch-days", type=int, default=366)
+    for cmd, source, text in (("full-refresh-csv", "--prefix", "what the paths of the CSV exports begin with"),
+                              ("daily-csv", "--root", "folder of one folder of CSV exports per day")):
+        p = sub.add_parser(cmd)
+        p.add_argument(source, required=True, help=text)
+        p.add_argument("--target", required=True, help="folder for the warehouse tables")
+        p.add_argument("--format", default="parquet")
+        if cmd == "daily-csv":
+            p.add_argument("--date", help="run date (default today)")
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("--root", required=True)
@@ -62,6 +72,12 @@ def main(argv: list[str] | None = None) -> None:
         _report(args.name)(spark, args.root).write.mode("overwrite").parquet(args.out)
         return
     target = Target(root=args.target, format=args.format)
+    if args.command == "full-refresh-csv":
+        loads.refresh_from_exports(spark, args.prefix, target).show(200, truncate=False)
+        return
+    if args.command == "daily-csv":
+        loads.daily_append_from_exports(spark, args.root, target, args.date).show(200, truncate=False)
+        return
     tables = Tables.parquet(spark, args.root)
     if args.command == "full-refresh":
         result = loads.full_refresh(spark, tables, target)

@@ -35,8 +35,8 @@ from leasehold.plans.warehouse import (
 )
 from leasehold.sinks.writers import Target, replace_slice, write_append, write_overwrite, write_truncate
 from leasehold.session import scratch_path
-from leasehold.sources.catalog import SOURCES
-from leasehold.sources.readers import conform
+from leasehold.sources.catalog import DATED_FOLDER_FILES, FIXED_PREFIX_FILES, SOURCES
+from leasehold.sources.readers import conform, dated_folder, scan_exports
 from leasehold.sources.tables import Tables
 
 COUNTS = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
@@ -47,13 +47,14 @@ SLICE_COUNTS = StructType([StructField("table_name", StringType()), StructField(
 ALL_REQUIRED = required_columns(tuple(SPECS))
 
 
-def checked_sources(tables: Tables, names: Iterable[str], dated: bool = True) -> Tables:
+def checked_sources(tables: Tables, names: Iterable[str], dated: bool = True, typed: bool = True) -> Tables:
     """The sources the named tables read, conformed to the catalog: columns
     matched ignoring case and typed; a missing required column raises
     :class:`~leasehold.sources.MissingColumnError` naming table and column.
-    Loads of single days are ``dated`` and need ``extract_date`` as well."""
+    Loads of single days are ``dated`` and need ``extract_date`` as well. Loads
+    that are not ``typed`` keep the columns of text files as text."""
     need = required_columns(names)
-    conformed = {src: conform(tables[src], src, cols | ({"extract_date"} if dated else set())) for src, cols in sorted(need.items())}
+    conformed = {src: conform(tables[src], src, cols | ({"extract_date"} if dated else set()), typed) for src, cols in sorted(need.items())}
     return Tables.of(conformed)
 
 
@@ -84,12 +85,15 @@ def finished_targets(spark: SparkSession, target: Target, run_id: str) -> set[st
     """Targets that full-refresh run ``run_id`` has already finished."""
     try:
         rows = spark.read.json(_manifest(target)).where(F.col("run_id") == run_id).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
     return {r["table_name"] for r in rows}
 
 
-def full_refresh(spark: SparkSession, tables: Tables, target: Target, run_id: str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, tables: Tables, target: Target, run_id: str | None = None,
+                 typed: bool = True) -> DataFrame:
     """Build the eleven v1 tables and overwrite each target in order.
 
     Each finished target is recorded under ``run_id`` in an append-only
@@ -98,7 +102,7 @@ def full_refresh(spark: SparkSession, tables: Tables, target: Target, run_id: st
     target ends holding exactly its rows once; a new ``run_id`` rewrites all.
     """
     run_id = run_id or uuid.uuid4().hex
-    sources = checked_sources(tables, FULL_REFRESH_TABLES, dated=False)
+    sources = checked_sources(tables, FULL_REFRESH_TABLES, dated=False, typed=typed)
     built = build_tables(FULL_REFRESH_TABLES, sources)
     done = finished_targets(spark, target, run_id) if not target.is_jdbc else set()
     counts = []
@@ -120,6 +124,17 @@ def full_refresh_warehouse(spark: SparkSession, root: str, target: Target | None
     return full_refresh(spark, Tables.parquet(spark, root), target)
 
 
+def refresh_from_exports(spark: SparkSession, prefix: str, target: Target) -> DataFrame:
+    """Full refresh of the v1 warehouse from CSV exports, ``<prefix><Name>.csv`` per source in any case.
+
+    Exports carry no extract date and all of their columns are text; they stay
+    text in the targets, except the tenancy dates. A missing file or column
+    fails the load, by name, before any target changes.
+    """
+    files = {src: FIXED_PREFIX_FILES[src] for src in required_columns(FULL_REFRESH_TABLES)}
+    return full_refresh(spark, Tables.of(scan_exports(spark, prefix, files)), target, typed=False)
+
+
 # --- daily loads ---------------------------------------------------------------------
 
 def _daily_names(include_documents: bool) -> tuple[str, ...]:
@@ -142,6 +157,21 @@ def daily_append_load(spark: SparkSession, root: str, run_date=None, target: Tar
     return daily_append(spark, Tables.parquet(spark, root), target, run_date)
 
 
+def daily_append_from_exports(spark: SparkSession, root: str, target: Target, run_date=None) -> DataFrame:
+    """Append one day's CSV exports, ``<root>/<yyyy-MM-dd>/<name>.csv``, to the ten v2 targets (default today).
+
+    The folder's name alone tells the day, and no other day's folder is read.
+    Columns stay text, except the tenancy dates. A missing folder, file or
+    column fails the load, by name, before anything is written. Loading a day
+    again appends its rows again.
+    """
+    files = {src: DATED_FOLDER_FILES[src] for src in required_columns(DAILY_TABLES)}
+    tables = Tables.of(scan_exports(spark, f"{dated_folder(root, _today(run_date))}/", files))
+    built = build_tables(DAILY_TABLES, checked_sources(tables, DAILY_TABLES, dated=False, typed=False))
+    counts = [(SPECS[n].target, write_append(built[n], target, SPECS[n].target)) for n in DAILY_TABLES]
+    return spark.createDataFrame(counts, COUNTS)
+
+
 def _slice_counts(spark: SparkSession, target: Target, names, lo: dt.date, hi: dt.date) -> DataFrame:
     """Rows per target and load date in ``[lo, hi]``, read back from the
     targets (partition pruning keeps this to the slices in range)."""
@@ -150,7 +180,9 @@ def _slice_counts(spark: SparkSession, target: Target, names, lo: dt.date, hi: d
         t = SPECS[n].target
         try:
             df = target.read(spark, t)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             continue
         parts.append(df.where(F.col("load_date").between(F.lit(lo), F.lit(hi)))
                      .groupBy("load_date").agg(F.count(F.lit(1)).alias("row_count"))

@@ -13,10 +13,8 @@ disciplines are offered:
   stages the new files and swaps whole partitions at commit, so a write that
   stops midway leaves the previous slice in place and a rerun replaces it.
 
-The table writes report the rows written. For file targets the count is read
-back from the written table, which for Parquet is answered from file footers
-without scanning rows; for JDBC targets the frame is persisted and counted
-before it is written, so it is computed once.
+The table writes report the rows written. They are counted while they are
+written, so loads that run side by side do not count each other's rows.
 """
 
 from __future__ import annotations
@@ -26,7 +24,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -75,47 +73,26 @@ class Target:
         return spark.read.format(self.format).options(**dict(self.options)).load(self.location(table))
 
 
-def _file_rows(df: DataFrame, target: Target, table: str, where=None) -> int:
-    try:
-        written = target.read(df.sparkSession, table)
-    except AnalysisException:
-        return 0
-    return (written.where(where) if where is not None else written).count()
-
-
-def _jdbc_write(df: DataFrame, target: Target, table: str, mode: str, **extra) -> int:
-    df = df.persist()
-    try:
-        n = df.count()
-        target.save(df, table, mode, **extra)
-    finally:
-        df.unpersist()
-    return n
+def _written(df: DataFrame, target: Target, table: str, mode: str, **extra) -> int:
+    """Save ``df`` and return how many rows that wrote, counted on the way."""
+    rows = Observation()
+    target.save(df.observe(rows, F.count(F.lit(1)).alias("rows")), table, mode, **extra)
+    return rows.get["rows"]
 
 
 def write_overwrite(df: DataFrame, target: Target, table: str) -> int:
     """Replace ``table`` with ``df``; returns the rows written."""
-    if target.is_jdbc:
-        return _jdbc_write(df, target, table, "overwrite")
-    target.save(df, table, "overwrite")
-    return _file_rows(df, target, table)
+    return _written(df, target, table, "overwrite")
 
 
 def write_append(df: DataFrame, target: Target, table: str) -> int:
     """Append ``df`` to ``table`` without de-duplication; returns the rows written."""
-    if target.is_jdbc:
-        return _jdbc_write(df, target, table, "append")
-    before = _file_rows(df, target, table)
-    target.save(df, table, "append")
-    return _file_rows(df, target, table) - before
+    return _written(df, target, table, "append")
 
 
 def write_truncate(df: DataFrame, target: Target, table: str) -> int:
     """Empty ``table`` and load ``df``, keeping a JDBC table's definition."""
-    if target.is_jdbc:
-        return _jdbc_write(df, target, table, "overwrite", truncate="true")
-    target.save(df, table, "overwrite")
-    return _file_rows(df, target, table)
+    return _written(df, target, table, "overwrite", **({"truncate": "true"} if target.is_jdbc else {}))
 
 
 def replace_slice(df: DataFrame, target: Target, table: str, days: tuple[dt.date, dt.date],

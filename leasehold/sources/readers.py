@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,15 @@ class MissingColumnError(ValueError):
         self.column = column
 
 
+class MissingFileError(FileNotFoundError):
+    """An export lacks a file, or the whole folder is missing."""
+
+
+# Exports quote values that hold commas, quotes or line breaks, and double the quotes inside.
+EXPORT_OPTIONS = {"escape": '"', "multiLine": "true",
+                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def scan_csv(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """One CSV file (or folder of files) with a header; every column is text."""
     reader = spark.read.option("header", "true")
@@ -83,6 +93,50 @@ def scan_dated_folder(spark: SparkSession, root: str, tables: Iterable[str],
             else df.withColumn("extract_date", F.lit(str(day)).cast("date")) for t, df in found.items()}
 
 
+def find_exports(spark: SparkSession, prefix: str, names: Iterable[str]) -> dict[str, str]:
+    """The path of ``<prefix><name>.csv`` for every name, whatever the case of the file names.
+
+    Files are listed, not read. Raises :class:`MissingFileError` naming the
+    first file that is not there, and an error where names differ only in case.
+    """
+    folder, _, start = prefix.rpartition("/")
+    try:
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+            f"{prefix}*").select("path").distinct().collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingFileError(f"no export files at {prefix}*") from error
+    wanted = {f"{start}{n}.csv".lower(): n for n in names}
+    found: dict[str, set[str]] = {n: set() for n in names}
+    for row in listed:
+        # an export may be one file or, if Spark wrote it, a folder of parts
+        for part in row["path"].split("/"):
+            if part.lower() in wanted:
+                found[wanted[part.lower()]].add(part)
+    for name, files in found.items():
+        if not files:
+            raise MissingFileError(f"no export file {prefix}{name}.csv")
+        if len(files) > 1:
+            raise ValueError(f"export files differ only in case: {', '.join(sorted(files))}")
+    return {n: f"{folder}/{files.pop()}" if folder else files.pop() for n, files in found.items()}
+
+
+def scan_exports(spark: SparkSession, prefix: str, files: Mapping[str, str],
+                 options: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+    """CSV exports by table; ``files`` maps each table to its file name after ``prefix``, without ``.csv``.
+
+    Every value is text as it was exported, with its outer spaces and line
+    breaks; empty text is null.
+    """
+    paths = find_exports(spark, prefix, files.values())
+    out = {}
+    for table, name in files.items():
+        df = scan_csv(spark, paths[name], {**EXPORT_OPTIONS, **(options or {})})
+        out[table] = df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
+    return out
+
+
 def resolve_columns(df: DataFrame, table: str, required: Iterable[str]) -> dict[str, str]:
     """Map each required column to the frame's spelling, ignoring case.
 
@@ -97,13 +151,13 @@ def resolve_columns(df: DataFrame, table: str, required: Iterable[str]) -> dict[
     return out
 
 
-def conform(df: DataFrame, table: str, required: Iterable[str] | None = None) -> DataFrame:
+def conform(df: DataFrame, table: str, required: Iterable[str] | None = None, typed: bool = True) -> DataFrame:
     """Select a source's catalog columns by name (ignoring case) and type them.
 
     Columns in ``required`` must exist; other catalog columns absent from the
     frame come out as nulls, and extra columns are dropped. Text read from CSV
     is cast with ``try_cast``, so a malformed id becomes null instead of
-    failing the load.
+    failing the load. Without ``typed`` every column keeps its type.
     """
     required = set(required if required is not None else [])
     present = {c.lower(): c for c in df.columns}
@@ -115,12 +169,10 @@ def conform(df: DataFrame, table: str, required: Iterable[str] | None = None) ->
                 raise MissingColumnError(table, name)
             if name == "extract_date":
                 continue
-            cols.append(F.lit(None).cast(dtype).alias(name))
+            cols.append(F.lit(None).cast(dtype if typed else "string").alias(name))
             continue
-        c = F.col(f"`{src}`")
-        if dtype is not None and dict(df.dtypes)[src] != dtype.simpleString():
-            c = c.try_cast(dtype)
-        elif name == "extract_date" and dict(df.dtypes)[src] != "date":
-            c = c.try_cast("date")
+        c, wanted = F.col(f"`{src}`"), "date" if dtype is None else dtype.simpleString()
+        if typed and dict(df.dtypes)[src] != wanted:
+            c = c.try_cast(wanted)
         cols.append(c.alias(name))
     return df.select(*cols)
