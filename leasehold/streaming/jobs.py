@@ -1,13 +1,11 @@
 """Structured Streaming jobs over extracts that arrive day by day.
 
 Sources are read with ``spark.readStream`` (any file or message source that
-yields the raw columns). Each job keeps its per-key state in Spark's state
-store -- the newest or first version of each receipt or statement line, plus
-the days or codes a key has ever touched -- and checkpoints it, so a stopped
-job restarts from its last committed micro-batch. The ``foreachBatch`` sinks
-write new versions of the partitions that the changed keys touch, with absolute values
-(see :mod:`leasehold.streaming.store`), so a batch replayed after a restart
-changes nothing.
+yields the raw columns). Each job keeps the newest or first version of each
+receipt or statement line in Spark's state store and checkpoints it, so a
+stopped job restarts from its last committed micro-batch. Each micro-batch
+stores only the keys that changed (see :mod:`leasehold.streaming.store`), and
+the ``read_`` functions give the result as of the last batch.
 
 State transitions compare ``extract_date`` values instead of relying on
 arrival order, so rows that arrive late or out of order still give the exact
@@ -18,15 +16,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from leasehold.functions.rules import MONEY, norm_label, parse_date, parse_money
 from leasehold.plans.accounts import is_posted
 from leasehold.plans.reconciliation import reconcile_codes
 from leasehold.sources.catalog import source_schema
-from leasehold.streaming.store import (
-    DEFAULT_BUCKETS, DEFAULT_IDS_PER_PARTITION, bucket_of, id_range_of, live_rows, touched, upsert_partitions,
-)
+from leasehold.streaming.store import newest_rows, write_changes
 
 
 def read_extract_stream(spark: SparkSession, table: str, path: str, max_files_per_trigger: int = 256) -> DataFrame:
@@ -35,10 +30,11 @@ def read_extract_stream(spark: SparkSession, table: str, path: str, max_files_pe
             .parquet(path))
 
 
-def _run(df: DataFrame, sink, checkpoint: str, trigger_once: bool = True):
-    """Start a stream in update mode; with ``trigger_once`` process what is
+def _keep(changes: DataFrame, output: str, checkpoint: str, trigger_once: bool):
+    """Store what changes in ``output``; with ``trigger_once`` process what is
     available now and return when done."""
-    writer = df.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: write_changes(batch, output, batch_id))
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -47,175 +43,100 @@ def _run(df: DataFrame, sink, checkpoint: str, trigger_once: bool = True):
     return query
 
 
-def _schema(*fields: tuple[str, str]) -> StructType:
-    return StructType.fromJson({"type": "struct", "fields": [
-        {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in fields]})
-
-
 # --- current receipts ------------------------------------------------------------------
 
-CURRENT_RECEIPTS = _schema(("id", "long"), ("tenancy_id", "long"), ("status", "string"),
-                           ("receipt_amount", "string"), ("last_extract_date", "date"), ("bucket", "long"))
+CURRENT_RECEIPTS = "id long, tenancy_id long, status string, receipt_amount string, last_extract_date date"
 
 
-def current_receipts(stream: DataFrame, output: str, checkpoint: str,
-                     ids_per_partition: int = DEFAULT_IDS_PER_PARTITION, trigger_once: bool = True):
-    """Keep ``output`` holding each receipt Id's newest version; exact repeats
-    and older versions change nothing. The table is partitioned by Id range."""
+def current_receipts(stream: DataFrame, output: str, checkpoint: str, trigger_once: bool = True):
+    """Keep each receipt Id's newest version; exact repeats and older versions change nothing."""
     newest = stream.groupBy("Id").agg(
         F.max(F.struct("extract_date", "TenancyId", "Status", "ReceiptAmount")).alias("v"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            F.col("Id").alias("id"), F.col("v.TenancyId").alias("tenancy_id"), F.col("v.Status").alias("status"),
-            F.col("v.ReceiptAmount").alias("receipt_amount"), F.col("v.extract_date").alias("last_extract_date"),
-            id_range_of("Id", ids_per_partition).alias("bucket"))
-        upsert_partitions(batch.sparkSession, output, batch_id, rows, ["id"], "bucket")
-
-    return _run(newest, sink, checkpoint, trigger_once)
+    return _keep(newest.select(
+        F.col("Id").alias("id"), F.col("v.TenancyId").alias("tenancy_id"), F.col("v.Status").alias("status"),
+        F.col("v.ReceiptAmount").alias("receipt_amount"), F.col("v.extract_date").alias("last_extract_date")),
+        output, checkpoint, trigger_once)
 
 
 def read_current_receipts(spark: SparkSession, output: str) -> DataFrame:
-    return live_rows(spark, output, CURRENT_RECEIPTS, ["id"], "bucket").drop("bucket")
+    return newest_rows(spark, output, CURRENT_RECEIPTS, ["id"])
 
 
 # --- daily collections ------------------------------------------------------------------
 
-RECEIPTS_BY_MONTH = _schema(("Id", "long"), ("posted", "boolean"), ("amount", "decimal(18,2)"), ("day", "date"),
-                            ("month", "date"))
-DAY_TOTALS = _schema(("day", "date"), ("receipt_count", "long"), ("collected", "decimal(18,2)"), ("month", "date"))
+COLLECTED = "id long, day date, amount decimal(18,2), posted boolean"
 
 
 def daily_collections(stream: DataFrame, output: str, checkpoint: str, trigger_once: bool = True):
-    """Keep ``output`` holding posted collections per transaction day.
-
-    The state holds each receipt's newest version and every month any of its
-    versions fell in. A batch rewrites the receipts of all those months -- so
-    a receipt re-sent as reversed, or moved to another day, leaves its old day
-    -- and recomputes the days of those months; a day left with no posted
-    receipt loses its row. Stores are partitioned by month, so a batch
-    rewrites a few dozen partitions however many days it touches.
+    """Keep what each receipt adds to the collections of its transaction day.
+
+    A receipt re-sent as reversed adds nothing any more, and one that moved to
+    another day counts there alone.
     """
-    rows = stream.select("Id", "extract_date", "Status", "ReceiptAmount",
-                         parse_date("TransactionDate").alias("day"))
-    newest = rows.groupBy("Id").agg(
-        F.max(F.struct("extract_date", "Status", "ReceiptAmount", "day")).alias("v"),
-        F.collect_set(F.trunc("day", "month")).alias("months"))
-    by_month, totals_path = f"{output}/receipts_by_month", f"{output}/totals"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        months = touched(batch.select(F.explode("months").alias("m")), "m")
-        new = batch.select("Id", is_posted("v.Status").alias("posted"),
-                           parse_money("v.ReceiptAmount").alias("amount"), F.col("v.day").alias("day"),
-                           F.trunc("v.day", "month").alias("month"))
-        merged = upsert_partitions(spark, by_month, batch_id, new, ["Id"], "month", also_touch=months)
-        totals = (merged.where("posted").groupBy("day")
-                  .agg(F.count(F.lit(1)).alias("receipt_count"), F.sum("amount").cast(MONEY).alias("collected"))
-                  .withColumn("month", F.trunc("day", "month")))
-        # every day of a touched month is recomputed, so its rows replace the month
-        upsert_partitions(spark, totals_path, batch_id, totals, ["day"], "month", also_touch=months,
-                          replace_whole=True)
-        batch.unpersist()
-
-    return _run(newest, sink, checkpoint, trigger_once)
+    newest = stream.groupBy("Id").agg(
+        F.max(F.struct("extract_date", "Status", "ReceiptAmount", "TransactionDate")).alias("v"))
+    return _keep(newest.select(
+        F.col("Id").alias("id"), parse_date("v.TransactionDate").alias("day"),
+        parse_money("v.ReceiptAmount").alias("amount"), is_posted("v.Status").alias("posted")),
+        output, checkpoint, trigger_once)
 
 
 def read_daily_collections(spark: SparkSession, output: str) -> DataFrame:
-    return live_rows(spark, f"{output}/totals", DAY_TOTALS, ["day"], "month").select("day", "receipt_count", "collected")
+    """Posted receipts and their total per transaction day."""
+    rows = newest_rows(spark, output, COLLECTED, ["id"]).where(F.col("posted") & F.col("day").isNotNull())
+    return rows.groupBy("day").agg(F.count(F.lit(1)).alias("receipt_count"), F.sum("amount").cast(MONEY).alias("collected"))
 
 
 # --- statement matching -------------------------------------------------------------------
 
-MATCH_ROWS = _schema(("kind", "string"), ("key", "string"), ("code", "string"), ("amount_text", "string"),
-                     ("bucket", "integer"))
-OUTCOMES = _schema(("mpesa_id", "string"), ("statement_amount", "decimal(18,2)"),
-                   ("receipt_amount", "decimal(18,2)"), ("receipt_count", "long"), ("outcome", "string"),
-                   ("bucket", "integer"))
+MATCH_ROWS = "kind string, key string, code string, amount string"
 
 
-def statement_matching(statements: DataFrame, receipts: DataFrame, output: str, checkpoint: str,
-                       buckets: int = DEFAULT_BUCKETS, trigger_once: bool = True):
-    """Keep ``output/outcomes`` holding the reconciliation outcome of every
-    transaction code, as statement lines and receipts stream in.
+def statement_matching(statements: DataFrame, receipts: DataFrame, output: str, checkpoint: str, trigger_once: bool = True):
+    """Keep the transaction codes of statement lines and receipts as both stream in.
 
-    Both streams are unioned into one keyed by (kind, key): statement lines by
-    transaction code (repeated lines are copies), receipts by Id (newest
-    version wins). A receipt that stops qualifying (reversed, or no longer a
-    posted mobile-money receipt) keeps a row without a code, which removes it
-    from its old code. Each batch rewrites the code buckets the changed keys
-    ever touched and recomputes their outcomes.
+    Statement lines are keyed by transaction code (repeated lines are copies),
+    receipts by Id (newest version wins). A receipt that stops qualifying
+    (reversed, or no longer a posted mobile-money receipt) is kept without a code.
     """
     lines = statements.where(F.coalesce(norm_label("TransactionType") == "paybill", F.lit(False))).select(
         F.lit("line").alias("kind"), F.col("MpesaId").alias("key"), "extract_date",
-        F.upper(F.trim("MpesaId")).alias("code"), F.col("Amount").alias("amount_text"))
+        F.upper(F.trim("MpesaId")).alias("code"), F.col("Amount").alias("amount"))
     code = F.upper(F.trim("ReferenceNo"))
     eligible = (is_posted("Status") & F.coalesce(norm_label("PaymentMode") == "mobile money", F.lit(False))
                 & F.coalesce(code != "", F.lit(False)))
     recs = receipts.select(
         F.lit("receipt").alias("kind"), F.col("Id").cast("string").alias("key"), "extract_date",
-        F.when(eligible, code).alias("code"), F.col("ReceiptAmount").alias("amount_text"))
-    keyed = lines.unionByName(recs).groupBy("kind", "key").agg(
-        F.max(F.struct("extract_date", "code", "amount_text")).alias("v"),
-        F.collect_set(bucket_of(F.col("code"), buckets)).alias("buckets"))
-    rows_path, out_path = f"{output}/rows", f"{output}/outcomes"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        parts = touched(batch.select(F.explode("buckets").alias("b")), "b")
-        new = batch.select("kind", "key", F.col("v.code").alias("code"), F.col("v.amount_text").alias("amount_text"),
-                           F.when(F.col("v.code").isNotNull(), bucket_of(F.col("v.code"), buckets))
-                           .cast("int").alias("bucket"))
-        merged = upsert_partitions(spark, rows_path, batch_id, new, ["kind", "key"], "bucket", also_touch=parts)
-        lines_now = merged.where(F.col("kind") == "line").select("code", F.col("amount_text").alias("Amount"))
-        recs_now = merged.where(F.col("kind") == "receipt").select(
-            "code", F.col("amount_text").alias("ReceiptAmount"))
-        outcomes = reconcile_codes(lines_now, recs_now).withColumn(
-            "bucket", bucket_of(F.col("mpesa_id"), buckets))
-        upsert_partitions(spark, out_path, batch_id, outcomes, ["mpesa_id"], "bucket", also_touch=parts)
-        batch.unpersist()
-
-    return _run(keyed, sink, checkpoint, trigger_once)
+        F.when(eligible, code).alias("code"), F.col("ReceiptAmount").alias("amount"))
+    newest = lines.unionByName(recs).groupBy("kind", "key").agg(F.max(F.struct("extract_date", "code", "amount")).alias("v"))
+    return _keep(newest.select("kind", "key", "v.code", "v.amount"), output, checkpoint, trigger_once)
 
 
 def read_statement_matching(spark: SparkSession, output: str) -> DataFrame:
-    return live_rows(spark, f"{output}/outcomes", OUTCOMES, ["mpesa_id"], "bucket").drop("bucket")
+    """The reconciliation outcome of every transaction code seen so far."""
+    rows = newest_rows(spark, output, MATCH_ROWS, ["kind", "key"]).where(F.col("code").isNotNull())
+    return reconcile_codes(rows.where("kind = 'line'").select("code", F.col("amount").alias("Amount")),
+                           rows.where("kind = 'receipt'").select("code", F.col("amount").alias("ReceiptAmount")))
 
 
 # --- late receipt alerts -------------------------------------------------------------------
 
-ALERTS = _schema(("receipt_id", "long"), ("tenancy_id", "long"), ("transaction_date", "date"),
-                 ("extract_date", "date"), ("lag_days", "integer"), ("bucket", "long"))
+ALERTS = "receipt_id long, tenancy_id long, transaction_date date, extract_date date, lag_days int"
 
 
-def late_receipt_alerts(stream: DataFrame, output: str, checkpoint: str, max_lag_days: int = 7,
-                        ids_per_partition: int = DEFAULT_IDS_PER_PARTITION, trigger_once: bool = True):
-    """Keep ``output`` holding one alert per receipt whose first arrival came
-    more than ``max_lag_days`` after its transaction day. The state keeps each
-    Id's earliest extract row; later versions and repeats raise nothing, and
-    the alert table is keyed by receipt Id, so no Id is alerted twice."""
+def late_receipt_alerts(stream: DataFrame, output: str, checkpoint: str, max_lag_days: int = 7, trigger_once: bool = True):
+    """Keep one alert per receipt whose first arrival came more than
+    ``max_lag_days`` after its transaction day. The state keeps each Id's
+    earliest extract row; later versions and repeats raise nothing. A receipt
+    that turns out to have arrived in time keeps a row without a lag."""
     first = stream.select("Id", "extract_date", "TenancyId", parse_date("TransactionDate").alias("day")).groupBy(
         "Id").agg(F.min(F.struct("extract_date", "day", "TenancyId")).alias("f"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        lag = F.datediff("f.extract_date", "f.day").cast("int")
-        late = F.coalesce(lag > max_lag_days, F.lit(False))
-        rows = batch.select(
-            F.col("Id").alias("receipt_id"), F.col("f.TenancyId").alias("tenancy_id"),
-            F.col("f.day").alias("transaction_date"), F.col("f.extract_date").alias("extract_date"),
-            lag.alias("lag_days"), id_range_of("Id", ids_per_partition).alias("bucket"),
-            late.alias("late")).persist()
-        # an Id whose earliest row is not late only leaves the table
-        new = rows.select("receipt_id", "tenancy_id", "transaction_date", "extract_date", "lag_days",
-                          F.when(F.col("late"), F.col("bucket")).alias("bucket"))
-        upsert_partitions(batch.sparkSession, output, batch_id, new, ["receipt_id"], "bucket",
-                          also_touch=touched(rows, "bucket"))
-        rows.unpersist()
-
-    return _run(first, sink, checkpoint, trigger_once)
+    lag = F.datediff("f.extract_date", "f.day").cast("int")
+    return _keep(first.select(
+        F.col("Id").alias("receipt_id"), F.col("f.TenancyId").alias("tenancy_id"),
+        F.col("f.day").alias("transaction_date"), F.col("f.extract_date").alias("extract_date"),
+        F.when(lag > max_lag_days, lag).alias("lag_days")), output, checkpoint, trigger_once)
 
 
 def read_late_receipt_alerts(spark: SparkSession, output: str) -> DataFrame:
-    return live_rows(spark, output, ALERTS, ["receipt_id"], "bucket").drop("bucket")
+    return newest_rows(spark, output, ALERTS, ["receipt_id"]).where(F.col("lag_days").isNotNull())

@@ -1,110 +1,35 @@
-"""Partitioned result tables that streaming sinks keep up to date.
-
-A streaming job's ``foreachBatch`` sink receives, per micro-batch, the keys
-whose state changed, with their new absolute values from Spark's state store.
-The partitions (hash buckets, Id ranges or months) those keys touch get a new
-version:
-
-1. read the touched partitions as the batches before left them;
-2. drop the changed keys and add their new rows;
-3. write the result to the batch's own folder, ``batch=<id>``.
-
-Readers take every partition from the newest batch that wrote it. Nothing is
-replaced, so a run that stops in the middle of a write loses no rows: the
-restarted job repeats that batch from the versions before it and writes its
-folder anew. A table belongs to one stream checkpoint, which numbers its
-batches. Folders whose partitions all have newer versions are no longer read
-and may be deleted.
+"""Results of streaming jobs as Parquet folders, one per micro-batch.
+
+Spark's state store hands each micro-batch the keys that changed, with their
+new values in full. A batch writes just those to its own folder, ``batch=<id>``,
+and readers take every key from the newest batch that holds it. A run stopped in the
+middle of a write loses nothing: the restarted job repeats the batch and
+replaces its folder. A table belongs to one stream checkpoint, which numbers
+the batches, and never holds more rows than the stream had.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
-
-DEFAULT_BUCKETS = 64
-
+from pyspark.sql.types import StructType
 
-DEFAULT_IDS_PER_PARTITION = 1_000_000
 
+def write_changes(changes: DataFrame, path: str, batch_id: int) -> None:
+    """Store a micro-batch's changed keys."""
+    changes.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/batch={batch_id}")
 
-def bucket_of(key: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Stable hash bucket of a key (for keys with no order, such as codes)."""
-    return F.pmod(F.xxhash64(F.col(key) if isinstance(key, str) else key), F.lit(buckets)).cast("int")
 
-
-def id_range_of(key: Column | str, ids_per_partition: int = DEFAULT_IDS_PER_PARTITION) -> Column:
-    """Partition of an increasing numeric id: ``floor(id / ids_per_partition)``.
-    New rows and re-sent recent rows then fall in the newest few partitions,
-    so a micro-batch rewrites those, not the whole table."""
-    return F.floor((F.col(key) if isinstance(key, str) else key) / F.lit(ids_per_partition)).cast("long")
-
-
-def newest_partitions(spark: SparkSession, path: str, schema: StructType, column: str,
-                      before: int | None = None) -> DataFrame:
-    """Every partition of the stored table as its newest batch wrote it, of the batches
-    ``before`` the given one if any. A table not written yet is empty."""
+def newest_rows(spark: SparkSession, path: str, columns: str, keys: list[str]) -> DataFrame:
+    """Every key's newest row, with ``columns`` (names and types). A table not written yet is empty."""
+    schema = StructType.fromDDL(columns)
     try:
-        df = spark.read.schema(StructType([*schema, *StructType().add("batch", LongType())])).parquet(path)
+        stored = spark.read.schema(f"{columns}, batch long").parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    if before is not None:
-        df = df.where(F.col("batch") < before)
-    newest = df.groupBy(F.col(column).alias("part")).agg(F.max("batch").alias("newest"))
-    return df.join(newest, (df[column] == newest["part"]) & (df["batch"] == newest["newest"])).select(*schema.names)
-
-
-def touched(df: DataFrame, column: str) -> list:
-    """Distinct partition values of a micro-batch (bounded by the number of
-    buckets or days, never by rows)."""
-    return [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect()]
-
-
-def _all_not_null(cols):
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
-def upsert_partitions(spark: SparkSession, path: str, batch_id: int, new_rows: DataFrame, keys: list[str],
-                      column: str, also_touch: list | None = None, replace_whole: bool = False) -> DataFrame:
-    """Write new versions of the touched partitions, in which ``new_rows`` replace
-    the rows of their ``keys`` (a new row with a null partition value only
-    removes its key). Returns the live contents of the touched partitions.
-
-    With ``replace_whole`` the new rows are the complete contents of the
-    touched partitions, and stored rows there are not read at all.
-
-    A partition whose last row goes away needs a new version too, so every
-    touched partition keeps one tombstone row with null keys; readers drop it
-    with :func:`live_rows`.
-    """
-    parts = sorted(set(touched(new_rows, column)) | set(also_touch or []))
-    if not parts:
-        return new_rows.where(F.lit(False))
-    schema = new_rows.schema
-    if replace_whole:
-        stored = spark.createDataFrame([], schema)
-    else:
-        stored = newest_partitions(spark, path, schema, column, batch_id).where(
-            F.col(column).isin(parts) & _all_not_null(keys))
-    tomb_schema = StructType([schema[column]])
-    tombstones = spark.createDataFrame([(p,) for p in parts], tomb_schema).select(
-        *[(F.col(column) if f.name == column else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema])
-    merged = (stored.join(new_rows.select(*keys).distinct(), keys, "left_anti")
-              .unionByName(new_rows.where(F.col(column).isNotNull()))
-              .unionByName(tombstones))
-    folder = f"{path}/batch={batch_id}"
-    (merged.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(column).parquet(folder))
-    return spark.read.schema(schema).parquet(folder).select(*schema.names).where(_all_not_null(keys))
-
-
-def live_rows(spark: SparkSession, path: str, schema: StructType, keys: list[str], column: str) -> DataFrame:
-    """All live rows of a stored table (tombstones dropped)."""
-    return newest_partitions(spark, path, schema, column).where(_all_not_null(keys))
+    values = [c for c in schema.names if c not in keys]
+    newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+    return newest.select(*[F.col(c) if c in keys else F.col(f"newest.{c}").alias(c) for c in schema.names])

@@ -72,36 +72,17 @@ def test_late_receipt_alerts_after_restart(spark, root):
                      jobs_sql.STREAM_LATE_RECEIPT_ALERTS_SQL)
 
 
-def test_current_receipts_over_many_id_ranges(spark):
-    # small Id ranges: each batch rewrites several partitions and leaves others alone
-    path = data_root(ROOTS[-1])
-    out = _two_runs(spark, path, ["receipts"],
-                    lambda s, o, c: streaming.current_receipts(s[0], o, c, ids_per_partition=500))
-    assert_same_rows(streaming.read_current_receipts(spark, out), duck(path), jobs_sql.STREAM_RECEIPTS_CURRENT_SQL)
-
-
-def test_late_alerts_over_many_id_ranges(spark):
-    path = data_root(ROOTS[-1])
-    out = _two_runs(spark, path, ["receipts"],
-                    lambda s, o, c: streaming.late_receipt_alerts(s[0], o, c, ids_per_partition=500))
-    assert_same_rows(streaming.read_late_receipt_alerts(spark, out), duck(path),
-                     jobs_sql.STREAM_LATE_RECEIPT_ALERTS_SQL)
-
-
-@pytest.mark.parametrize("write", [1, 2])
-def test_a_batch_stopped_while_writing_loses_nothing(spark, monkeypatch, write):
-    # the second run stops right after one of its writes, before the batch is committed
+@pytest.mark.parametrize("written", [True, False])
+def test_a_batch_stopped_while_writing_loses_nothing(spark, monkeypatch, written):
+    # the second run stops before its write has ended or right after it, before the batch is committed
     path = data_root(ROOTS[0])
     work = tempfile.mkdtemp(prefix="leasehold-stream-")
     early, late = _halves(spark, path, "receipts")
-    upsert, calls = jobs.upsert_partitions, []
+    write = jobs.write_changes
 
-    def stopping(*args, **options):
-        out = upsert(*args, **options)
-        calls.append(1)
-        if len(calls) == write:
-            raise RuntimeError("stopped for the test")
-        return out
+    def stopping(changes, path, batch_id):
+        write(changes if written else changes.limit(1), path, batch_id)
+        raise RuntimeError("stopped for the test")
 
     def run():
         stream = streaming.read_extract_stream(spark, "receipts", f"{work}/in", max_files_per_trigger=2)
@@ -110,9 +91,10 @@ def test_a_batch_stopped_while_writing_loses_nothing(spark, monkeypatch, write):
     _land(early, f"{work}/in")
     run()
     _land(late, f"{work}/in")
-    monkeypatch.setattr(jobs, "upsert_partitions", stopping)
+    monkeypatch.setattr(jobs, "write_changes", stopping)
     with pytest.raises(StreamingQueryException):
         run()
+    monkeypatch.undo()
     run()
     assert_same_rows(streaming.read_daily_collections(spark, f"{work}/out"), duck(path),
                      jobs_sql.STREAM_DAILY_COLLECTIONS_SQL)
