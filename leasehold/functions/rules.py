@@ -4,9 +4,9 @@ Extracts hold dates and money as exported text. Two rules turn them into
 typed values, and every job applies the same ones so that totals agree across
 reports:
 
-* **Date text**: trimmed text that starts ``yyyy-M-d`` (one- or two-digit month
-  and day) is that date, whatever time or zone follows a space or ``T``;
-  ``yyyy-M`` is the first of that month and ``yyyy`` the first of that year.
+* **Date text**: trimmed text ``yyyy-M-d`` (one- or two-digit month and day) is
+  that date, ``yyyy-M`` the first of that month and ``yyyy`` the first of that
+  year, whatever time or zone follows a space or ``T``.
   Any other text, a blank, or an impossible day (``2024-02-30``, year
   ``0000``) is null. This is the rule Spark's ``to_date`` applies to text
   without a format.
@@ -27,10 +27,8 @@ MONEY = "decimal(18,2)"
 
 # Patterns end with \z (the very end of the text): Java's $ would also match
 # before a final line break.
-# A full date, optionally followed by a time or zone after a space or 'T'.
-FULL_DATE_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?\z"
-# A bare year, or a year and month.
-PARTIAL_DATE_PATTERN = r"^(\d{4}(?:-\d{1,2})?)\z"
+# A full date, a month or a year, optionally followed by a time or zone after a space or 'T'.
+DATE_PATTERN = r"^(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[ T].*)?\z"
 # Money text: optional minus, plain digits or thousands groups, 1-2 decimals.
 MONEY_PATTERN = r"^-?(\d+|\d{1,3}(,\d{3})+)(\.\d{1,2})?\z"
 # A time of day right after the date, used to order receipts within a day.
@@ -54,10 +52,7 @@ def is_blank(c: Column | str) -> Column:
 
 def parse_date(c: Column | str) -> Column:
     """Date text to ``DateType`` by the shared date rule (null when it fails)."""
-    t = F.trim(_col(c))
-    full = F.regexp_extract(t, FULL_DATE_PATTERN, 1)
-    partial = F.regexp_extract(t, PARTIAL_DATE_PATTERN, 1)
-    text = F.coalesce(F.nullif(full, F.lit("")), F.nullif(partial, F.lit("")))
+    text = F.nullif(F.regexp_extract(F.trim(_col(c)), DATE_PATTERN, 1), F.lit(""))
     day = text.try_cast("date")
     # year 0000 lies outside the date range (0001-01-01 to 9999-12-31)
     return F.when(F.year(day) >= 1, day)
@@ -65,12 +60,12 @@ def parse_date(c: Column | str) -> Column:
 
 def parse_receipt_time(c: Column | str) -> Column:
     """Date text to a timestamp: the parsed date plus any ``HH:mm:ss`` right
-    after it, else midnight. Orders receipts captured on the same day."""
+    after it, else midnight, also for an impossible time. Orders receipts captured on the same day."""
     t = F.trim(_col(c))
     day = parse_date(c)
     clock = F.nullif(F.regexp_extract(t, TIME_AFTER_DATE_PATTERN, 1), F.lit(""))
     stamp = F.concat_ws(" ", F.date_format(day, "yyyy-MM-dd"), F.coalesce(clock, F.lit("00:00:00")))
-    return F.when(day.isNotNull(), F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss")))
+    return F.when(day.isNotNull(), F.coalesce(F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss")), day.cast("timestamp")))
 
 
 def is_money(c: Column | str) -> Column:

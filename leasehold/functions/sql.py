@@ -15,8 +15,8 @@ def sql_date(x: str) -> str:
     parsed = (
         "CAST(COALESCE("
         rf"try_strptime(regexp_extract({t}, '^(\d{{4}}-\d{{1,2}}-\d{{1,2}})([ T].*)?$', 1), '%Y-%m-%d'), "
-        rf"try_strptime(regexp_extract({t}, '^(\d{{4}}-\d{{1,2}})$', 1), '%Y-%m'), "
-        rf"try_strptime(regexp_extract({t}, '^(\d{{4}})$', 1), '%Y')) AS DATE)"
+        rf"try_strptime(regexp_extract({t}, '^(\d{{4}}-\d{{1,2}})([ T].*)?$', 1), '%Y-%m'), "
+        rf"try_strptime(regexp_extract({t}, '^(\d{{4}})([ T].*)?$', 1), '%Y')) AS DATE)"
     )
     return f"(CASE WHEN NOT starts_with(trim({x}), '0000') THEN {parsed} END)"
 

@@ -16,22 +16,16 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, key: str = "Id", cols: Iterable[str] | None = None,
-                   order: str = "extract_date", count_versions: bool = False) -> DataFrame:
+                   order: str = "extract_date") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
     Rows equal in key and order are expected to be copies; among them the
     choice is deterministic (the greatest by value). ``cols`` limits the
-    columns carried (default all). With ``count_versions`` a ``version_count``
-    column holds the number of distinct ``order`` values of the key.
+    columns carried (default all).
     """
     cols = [c for c in (cols if cols is not None else df.columns) if c not in (key, order)]
-    aggs = [F.max(F.struct(F.col(order).alias(order), *[F.col(c) for c in cols])).alias("__v")]
-    if count_versions:
-        aggs.append(F.size(F.collect_set(order)).cast("long").alias("version_count"))
-    out = df.groupBy(key).agg(*aggs)
-    picked = [F.col(f"__v.{c}").alias(c) for c in [order, *cols]]
-    extra = ["version_count"] if count_versions else []
-    return out.select(key, *picked, *extra)
+    out = df.groupBy(key).agg(F.max(F.struct(F.col(order).alias(order), *[F.col(c) for c in cols])).alias("__v"))
+    return out.select(key, *[F.col(f"__v.{c}").alias(c) for c in [order, *cols]])
 
 
 def distinct_by_key(df: DataFrame, key: str | Iterable[str]) -> DataFrame:

@@ -16,10 +16,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leasehold.functions.rules import MONEY, money0, norm_label, parse_date, parse_money, parse_receipt_time
+from leasehold.functions.rules import MONEY, money0, month_start, norm_label, parse_date, parse_money, parse_receipt_time
 from leasehold.operators.running import running_total
 from leasehold.plans.accounts import (
-    billed_per_invoice, current, live_invoices, posted_receipts, zero_money,
+    billed_per_invoice, current, is_live, live_invoices, posted_receipts, zero_money,
 )
 from leasehold.plans.jobs import on_parquet
 from leasehold.sources.tables import Tables
@@ -268,3 +268,30 @@ tenant_payment_behaviour = on_parquet(tenant_payment_behaviour_df)
 paybill_routing_exceptions = on_parquet(paybill_routing_exceptions_df)
 cancelled_invoices_by_user = on_parquet(cancelled_invoices_by_user_df)
 invoice_settlement_dates = on_parquet(invoice_settlement_dates_df)
+
+
+def unbilled_tenancy_months_df(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Months of each tenancy's run, up to ``as_of``, in which none of its live invoices is dated.
+
+    Invoices are reduced to a row per tenancy and month before they meet the months.
+    """
+    last = F.lit(as_of).cast("date")
+    ends = parse_date("TenancyTo")
+    runs = t.tenants.select(
+        F.col("Id").alias("tenancy_id"), "ApartmentId", month_start(parse_date("TenancyFrom")).alias("first"),
+        month_start(F.when(ends <= last, ends).otherwise(last)).alias("last")).where(F.col("first") <= F.col("last"))
+    months = runs.select("tenancy_id", "ApartmentId", F.explode(F.sequence(
+        "first", "last", F.expr("interval 1 month"))).alias("month"))
+    invoices = current(t.invoices, ["TenancyId", "Status", "InvoiceDate"]).groupBy(
+        F.col("TenancyId").alias("tenancy_id"), month_start(parse_date("InvoiceDate")).alias("month")).agg(
+        F.count(F.when(is_live(), 1)).alias("live"), F.count(F.when(~is_live(), 1)).alias("cancelled"))
+    undated = invoices.where(F.col("month").isNull()).select("tenancy_id", F.col("live").alias("undated"))
+    rents = t.apartments.select(F.col("Id").alias("ApartmentId"), parse_money("MonthlyRent").alias("rent"))
+    none = F.lit(0).cast("long")
+    return (months.join(invoices, ["tenancy_id", "month"], "left").where(F.coalesce("live", none) == 0)
+            .join(undated, "tenancy_id", "left").join(rents, "ApartmentId", "left")
+            .select("tenancy_id", "month", "rent", F.coalesce("cancelled", none).alias("cancelled_invoices"),
+                    F.coalesce("undated", none).alias("undated_invoices")))
+
+
+unbilled_tenancy_months = on_parquet(unbilled_tenancy_months_df)

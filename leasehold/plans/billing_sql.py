@@ -169,3 +169,17 @@ x AS (SELECT r.Id AS receipt_id, r.TenancyId AS tenancy_id, a.BuildingId AS buil
       LEFT JOIN buildings b ON b.Id = a.BuildingId)
 SELECT * FROM x WHERE issue IS NOT NULL
 """
+
+UNBILLED_TENANCY_MONTHS_SQL = f"""
+WITH t AS (SELECT Id, ApartmentId, date_trunc('month', {sql_date('TenancyFrom')}) AS a,
+                  date_trunc('month', least(coalesce({sql_date('TenancyTo')}, DATE '2024-06-30'), DATE '2024-06-30')) AS b
+           FROM tenants),
+     m AS (SELECT Id, ApartmentId, CAST(unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS DATE) AS month FROM t WHERE a <= b),
+     i AS (SELECT TenancyId, CAST(date_trunc('month', {sql_date('InvoiceDate')}) AS DATE) AS month,
+                  coalesce(lower(trim(Status)) = 'cancelled', false) AS gone
+           FROM {sql_current('invoices')})
+SELECT m.Id AS tenancy_id, m.month, (SELECT {sql_money('MonthlyRent')} FROM apartments p WHERE p.Id = m.ApartmentId) AS rent,
+       (SELECT count(*) FROM i WHERE TenancyId = m.Id AND i.month = m.month AND gone) AS cancelled_invoices,
+       (SELECT count(*) FROM i WHERE TenancyId = m.Id AND i.month IS NULL AND NOT gone) AS undated_invoices
+FROM m WHERE NOT EXISTS (SELECT 1 FROM i WHERE TenancyId = m.Id AND i.month = m.month AND NOT gone)
+"""

@@ -1,20 +1,22 @@
 """Versions across extracts: status history, point-in-time snapshots and
 Id-keyed current tables.
 
-Each job has a set-based form that processes any number of extracts in one
-pass (used for loads and backfills) and an incremental form that applies one
-more extract to a stored table. Both give the same result, so a backfill and a
-daily run never disagree.
+History and current tables are stored, and every extract is merged into them
+(see :mod:`leasehold.operators.stored`). Extracts may come in any order, late,
+overlapping or again: the tables end up the same.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leasehold.operators.stored import merge_into
 from leasehold.operators.versions import distinct_by_key, latest_per_key
+from leasehold.session import scratch_path
 from leasehold.sources.tables import Tables
 
 INVOICE_COLUMNS = (("id", "Id"), ("invoice_no", "InvoiceNo"), ("invoice_date", "InvoiceDate"),
@@ -29,46 +31,49 @@ RECEIPT_COLUMNS = (("id", "Id"), ("receipt_no", "ReceiptNo"), ("transaction_date
 
 # --- status history ---------------------------------------------------------
 
+HISTORY = ("id", "valid_from", "valid_to", "status", "arrear_amount", "is_current")
+
+
+def with_validity(versions: DataFrame) -> DataFrame:
+    """One row per (id, valid_from), valid until the day before the next version of its id; the newest is open.
+
+    The window is per invoice, whose versions are bounded by the number of extract days.
+    """
+    later = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    return distinct_by_key(versions.select("id", "valid_from", "status", "arrear_amount"), ["id", "valid_from"]).select(
+        "id", "valid_from", F.date_sub(later, 1).alias("valid_to"), "status", "arrear_amount", later.isNull().alias("is_current"))
+
+
 def status_history(invoices: DataFrame) -> DataFrame:
-    """Validity intervals of every invoice version, set-based.
+    """Validity intervals of every invoice version among the given extracts."""
+    return with_validity(invoices.select(F.col("Id").alias("id"), F.col("extract_date").alias("valid_from"),
+                                         F.col("Status").alias("status"), F.col("ArrearAmount").alias("arrear_amount")))
 
-    Versions are one row per (Id, extract_date). A version is valid from its
-    extract date to the day before the next version's; the newest is open.
-    The window is per invoice Id, whose versions are bounded by the number
-    of extract days.
+
+def merge_history(path: str, extract: DataFrame) -> None:
+    """Add an extract's invoice versions to the stored history.
+
+    A newer version closes the one that was current. One that arrives late
+    takes its place between its neighbours.
     """
-    versions = distinct_by_key(invoices.select("Id", "extract_date", "Status", "ArrearAmount"),
-                               ["Id", "extract_date"])
-    nxt = F.lead("extract_date").over(Window.partitionBy("Id").orderBy("extract_date"))
-    return versions.select(
-        F.col("Id").alias("id"), F.col("extract_date").alias("valid_from"),
-        F.date_sub(nxt, 1).alias("valid_to"), F.col("Status").alias("status"),
-        F.col("ArrearAmount").alias("arrear_amount"), nxt.isNull().alias("is_current"))
-
-
-def apply_extract_to_history(history: DataFrame, extract: DataFrame) -> DataFrame:
-    """Load one more extract into a stored history: for each invoice in the
-    extract whose newest version is older, close that version the day before
-    and open the new one. Re-applying an extract already loaded changes
-    nothing. Returns the new history (write it to a new location)."""
-    new = status_history(extract).select("id", "valid_from", "status", "arrear_amount")
-    new = new.alias("n").join(history.select("id", "valid_from").alias("h"),
-                              ["id", "valid_from"], "left_anti")
-    closing = new.groupBy("id").agg(F.min("valid_from").alias("first_new"))
-    hist = history.join(closing, "id", "left")
-    closes = F.col("is_current") & F.col("first_new").isNotNull() & (F.col("first_new") > F.col("valid_from"))
-    hist = hist.select(
-        "id", "valid_from",
-        F.when(closes, F.date_sub("first_new", 1)).otherwise(F.col("valid_to")).alias("valid_to"),
-        "status", "arrear_amount", (F.col("is_current") & ~F.coalesce(closes, F.lit(False))).alias("is_current"))
-    added = status_history(new.select(F.col("id").alias("Id"), F.col("valid_from").alias("extract_date"),
-                                      F.col("status").alias("Status"), F.col("arrear_amount").alias("ArrearAmount")))
-    return hist.unionByName(added)
-
-
-def invoice_status_history(spark: SparkSession, root: str) -> DataFrame:
-    """Validity intervals of every invoice version across all extracts."""
-    return status_history(Tables.parquet(spark, root).invoices)
+    merge_into(path, status_history(extract), "id", with_validity)
+
+
+def _in_order(extracts: DataFrame, days: int) -> Iterator[DataFrame]:
+    """The rows in runs of ``days`` extract days, oldest first."""
+    first, last = extracts.agg(F.min("extract_date"), F.max("extract_date")).first()
+    while first is not None and first <= last:
+        end = first + dt.timedelta(days=days)
+        yield extracts.where((F.col("extract_date") >= F.lit(first)) & (F.col("extract_date") < F.lit(end)))
+        first = end
+
+
+def invoice_status_history(spark: SparkSession, root: str, target: str | None = None, days: int = 366) -> DataFrame:
+    """The stored history of all invoices after merging every extract, ``days`` extract days at a time."""
+    target = target or scratch_path(spark, "invoice-history")
+    for extract in _in_order(Tables.parquet(spark, root).invoices, days):
+        merge_history(target, extract)
+    return spark.read.parquet(target).select(*HISTORY)
 
 
 # --- snapshots ------------------------------------------------------------------
@@ -95,39 +100,39 @@ def snapshot_as_of(spark: SparkSession, root: str, as_of: dt.date | str | None =
 
 # --- current tables (upserts) -------------------------------------------------------
 
-def current_table(extracts: DataFrame, columns) -> DataFrame:
-    """Merge any number of extracts at once: per Id the newest row, its
-    extract date and the number of distinct extract dates seen."""
-    src = [c for _, c in columns if c != "Id"]
-    cur = latest_per_key(extracts.select("Id", "extract_date", *src), "Id", count_versions=True)
-    return cur.select(*[F.col(c).alias(n) for n, c in columns],
-                      F.col("extract_date").alias("last_extract_date"), "version_count")
-
-
-def merge_extract(current: DataFrame, extract: DataFrame, columns) -> DataFrame:
-    """Merge one more extract into a stored current table. Extracts are merged
-    in date order, so an Id whose stored version is as new or newer than the
-    extract is left alone; merging the same extract again changes nothing."""
-    incoming = current_table(extract, columns)
-    names = [n for n, _ in columns]
-    stored = current.alias("c")
-    new = incoming.alias("n")
-    joined = stored.join(new, F.col("c.id") == F.col("n.id"), "full_outer")
-    take_new = F.col("c.id").isNull() | (F.col("n.last_extract_date") > F.col("c.last_extract_date"))
-    out = [F.when(take_new, F.col(f"n.{n}")).otherwise(F.col(f"c.{n}")).alias(n) for n in names]
-    out.append(F.when(take_new, F.col("n.last_extract_date")).otherwise(F.col("c.last_extract_date"))
-               .alias("last_extract_date"))
-    count = (F.coalesce(F.col("c.version_count"), F.lit(0))
-             + F.when(take_new, F.col("n.version_count")).otherwise(F.lit(0)))
-    out.append(count.cast("long").alias("version_count"))
-    return joined.select(*out)
-
-
-def upsert_invoices(spark: SparkSession, root: str) -> DataFrame:
-    """Current invoice table: each invoice's newest version."""
-    return current_table(Tables.parquet(spark, root).invoices, INVOICE_COLUMNS)
-
-
-def upsert_receipts(spark: SparkSession, root: str) -> DataFrame:
-    """Current receipt table: each receipt's newest version, reversals included."""
-    return current_table(Tables.parquet(spark, root).receipts, RECEIPT_COLUMNS)
+def _newest(rows: DataFrame) -> DataFrame:
+    """Per id the newest row, and every extract date that held the id."""
+    values = [c for c in rows.columns if c not in ("id", "last_extract_date", "extract_dates", "version_count")]
+    dates = F.array_sort(F.array_distinct(F.flatten(F.collect_set("extract_dates"))))
+    found = rows.groupBy("id").agg(F.max(F.struct("last_extract_date", *values)).alias("v"), dates.alias("extract_dates"))
+    return found.select("id", *[F.col(f"v.{c}").alias(c) for c in (*values, "last_extract_date")],
+                        F.size("extract_dates").cast("long").alias("version_count"), "extract_dates")
+
+
+def merge_current(path: str, extract: DataFrame, columns: Sequence[tuple[str, str]]) -> None:
+    """Merge an extract into the stored current table, in which the newest version of each Id wins.
+
+    The table remembers the extract dates of each Id, so an extract merged
+    again, whole or in part, is not counted again.
+    """
+    named = extract.select(*[F.col(c).alias(n) for n, c in columns], F.col("extract_date").alias("last_extract_date"),
+                           F.lit(1).cast("long").alias("version_count"), F.array("extract_date").alias("extract_dates"))
+    merge_into(path, _newest(named), "id", _newest)
+
+
+def _merged(spark: SparkSession, extracts: DataFrame, columns: Sequence[tuple[str, str]], target: str, days: int) -> DataFrame:
+    for extract in _in_order(extracts, days):
+        merge_current(target, extract, columns)
+    return spark.read.parquet(target).select(*[n for n, _ in columns], "last_extract_date", "version_count")
+
+
+def upsert_invoices(spark: SparkSession, root: str, target: str | None = None, days: int = 366) -> DataFrame:
+    """The stored current invoice table after merging every extract, ``days`` extract days at a time."""
+    target = target or scratch_path(spark, "current-invoices")
+    return _merged(spark, Tables.parquet(spark, root).invoices, INVOICE_COLUMNS, target, days)
+
+
+def upsert_receipts(spark: SparkSession, root: str, target: str | None = None, days: int = 366) -> DataFrame:
+    """The stored current receipt table after merging every extract: reversals replace what was posted."""
+    target = target or scratch_path(spark, "current-receipts")
+    return _merged(spark, Tables.parquet(spark, root).receipts, RECEIPT_COLUMNS, target, days)
