@@ -89,24 +89,25 @@ LIKELY = [
 def _spans(text: Column, kind: Kind) -> Column:
     """The confirmed matches of one kind, in order, with places and scores."""
     def placed(gaps: Column, values: Column) -> Column:
-        empty = F.array().cast("array<struct<start:int,stop:int>>")
-        return F.aggregate(
-            F.sequence(F.lit(0), F.size(values) - 1),
-            F.struct(F.lit(0).alias("at"), empty.alias("found")),
-            lambda acc, i: F.struct(
-                (acc["at"] + F.length(gaps[i]) + F.length(values[i])).alias("at"),
-                F.concat(acc["found"], F.array(F.struct(
-                    (acc["at"] + F.length(gaps[i])).alias("start"),
-                    (acc["at"] + F.length(gaps[i]) + F.length(values[i])).alias("stop")))).alias("found")),
-            lambda acc: acc["found"])
+        """The places of the matches that pass the check, with their numbers."""
+        empty = F.array().cast("array<struct<start:int,stop:int,i:int>>")
+
+        def step(acc: Column, i: Column) -> Column:
+            start = acc["at"] + F.length(gaps[i])
+            stop = start + F.length(values[i])
+            span = F.struct(start.alias("start"), stop.alias("stop"), i.alias("i"))
+            return F.struct(stop.alias("at"), F.when(kind.check(values[i]), F.concat(acc["found"], F.array(span))).otherwise(
+                acc["found"]).alias("found"))
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), F.struct(F.lit(0).alias("at"), empty.alias("found")),
+                           step, lambda acc: acc["found"])
 
     def scored(gaps: Column, values: Column) -> Column:
-        def one(span: Column, i: Column) -> Column:
-            near = F.concat_ws(" ", F.substring(gaps[i], -NEAR, NEAR), F.substring(gaps[i + 1], 1, NEAR))
+        def one(span: Column) -> Column:
+            near = F.concat_ws(" ", F.substring(gaps[span["i"]], -NEAR, NEAR), F.substring(gaps[span["i"] + 1], 1, NEAR))
             lift = F.when(F.lower(near).rlike(kind.words), 0.3).otherwise(0.0)
             return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["stop"].alias("stop"),
-                            F.least(F.lit(1.0), F.lit(kind.score) + lift).alias("score"),
-                            kind.check(values[i]).alias("valid"))
+                            F.least(F.lit(1.0), F.lit(kind.score) + lift).alias("score"), F.lit(True).alias("valid"))
         return F.transform(placed(gaps, values), one)
 
     none = F.array().cast("array<struct<kind:string,start:int,stop:int,score:double,valid:boolean>>")
@@ -115,7 +116,7 @@ def _spans(text: Column, kind: Kind) -> Column:
                  F.regexp_extract_all(text, F.lit(kind.pattern), 0).alias("values")),
         lambda m: F.when(F.size(m["values"]) == 0, none).otherwise(scored(m["gaps"], m["values"])))
     return F.when(text.rlike(kind.needs), F.filter(
-        found, lambda s: s["valid"] & (s["score"] >= REPORT_FROM))).otherwise(none)
+        found, lambda s: s["score"] >= REPORT_FROM)).otherwise(none)
 
 
 def personal_spans(docs: DataFrame, text: str = "text") -> DataFrame:

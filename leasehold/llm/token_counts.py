@@ -27,6 +27,7 @@ from leasehold.session import scratch_path
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 SPACE = "▁"
 KNOWN_WORDS = 500_000
+MOST_COMMON = 1_000
 
 
 class Counter:
@@ -102,7 +103,15 @@ def token_counts(docs: DataFrame, model_path: str, cache: str, text: str = "text
     fresh.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
     counts = _stored(spark, cache).where(F.col("tokenizer") == version).groupBy("digest").agg(
         F.max("n_tokens").alias("n_tokens"))
-    return unpacked(packed(docs, digest=digest(content(docs, text))).join(counts, "digest"), "n_tokens")
+    often = 1 + docs.count() // MOST_COMMON
+    common = texts.groupBy("digest").count().where(F.col("count") >= often).select("digest").join(counts, "digest").select(
+        "digest", F.col("n_tokens").alias("known"))
+    # at most MOST_COMMON texts can be that common; their copies are counted where they are, and are then
+    # dealt out by a key of their own that no stored digest has
+    rows = packed(docs, digest=digest(content(docs, text))).join(F.broadcast(common), "digest", "left")
+    apart = F.when(F.col("known").isNull(), F.col("digest")).otherwise(F.xxhash64("row").cast("string").cast("binary"))
+    found = rows.withColumn("digest", apart).join(counts, "digest", "left")
+    return unpacked(found.withColumn("n_tokens", F.coalesce("known", "n_tokens")), "n_tokens")
 
 
 def document_token_counts(spark: SparkSession, root: str, model: str = "piece_bpe_32k.model", limit: int = 4096,
