@@ -21,38 +21,30 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-def join_lookup(left: DataFrame, lookup: DataFrame, fk: str, pk: str,
-                keep: Iterable[str] = (), how: str = "left") -> DataFrame:
+
+def join_lookup(left: DataFrame, lookup: DataFrame, fk: str, pk: str, keep: Iterable[str] = (),
+                matched_as: str | None = None, also_equal: Iterable[str] = ()) -> DataFrame:
     """Many-to-one lookup: each left row once per lookup row whose ``pk``
     equals its ``fk``; a null or unmatched key keeps the row once with null
     lookup columns. Only ``pk`` and ``keep`` are read from the lookup, so a
-    wide lookup costs only its key in the scan and the join.
+    wide lookup costs only its key in the scan and the join. ``matched_as``
+    keeps the matched lookup key under that name. Columns named in
+    ``also_equal`` must match too (for example the extract day when building
+    many days at once).
     """
-    keep = list(keep)
-    key = f"__pk_{pk}"
-    right = lookup.select(F.col(pk).alias(key), *keep)
-    return left.join(right, left[fk] == right[key], how).drop(key)
+    key, others = f"__pk_{pk}", {c: f"__eq_{c}" for c in also_equal}
+    right = lookup.select(F.col(pk).alias(key), *[F.col(c).alias(a) for c, a in others.items()], *keep)
+    out = left.join(right, _all_equal(left, right, [fk, *others], [key, *others.values()]), "left").drop(*others.values())
+    return out.withColumnRenamed(key, matched_as) if matched_as else out.drop(key)
 
 
 def join_chained_lookups(left: DataFrame, lookups: Iterable[tuple[DataFrame, str, str, str | None]],
                          also_equal: Iterable[str] = ()) -> DataFrame:
-    """Several left lookups in turn. Each entry is ``(lookup, fk, pk, alias)``;
-    when ``alias`` is given the matched lookup key is kept under that name
-    (null when nothing matched). Columns named in ``also_equal`` must match
-    too (for example the extract day when building many days at once). Only
-    the keys are read from each lookup."""
+    """Several left lookups in turn, each ``(lookup, fk, pk, matched_as)`` as for :func:`join_lookup`."""
     also_equal = list(also_equal)
-    out = left
-    for i, (lookup, fk, pk, alias) in enumerate(lookups):
-        key = f"__pk{i}"
-        extra = {c: f"__eq{i}_{c}" for c in also_equal}
-        right = lookup.select(F.col(pk).alias(key), *[F.col(c).alias(a) for c, a in extra.items()])
-        cond = out[fk] == right[key]
-        for c, a in extra.items():
-            cond = cond & (out[c] == right[a])
-        out = out.join(right, cond, "left").drop(*extra.values())
-        out = out.withColumnRenamed(key, alias) if alias else out.drop(key)
-    return out
+    for lookup, fk, pk, matched_as in lookups:
+        left = join_lookup(left, lookup, fk, pk, matched_as=matched_as, also_equal=also_equal)
+    return left
 
 
 def left_join_many(parent: DataFrame, child: DataFrame, parent_key: str | list[str],

@@ -15,7 +15,7 @@ def _quoted(name: str) -> str:
 def project_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Keep and order columns. Matching ignores case; output takes the
     requested spelling."""
-    return df.select(*[F.col(_quoted(n)).alias(n) for n in names])
+    return project_conform(df, [(n, n) for n in names])
 
 
 def project_conform(df: DataFrame, mapping: Mapping[str, str] | Iterable[tuple[str, str]]) -> DataFrame:

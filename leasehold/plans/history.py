@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leasehold.operators.projection import project_columns
 from leasehold.operators.stored import merge_into
 from leasehold.operators.versions import distinct_by_key, latest_per_key
 from leasehold.session import scratch_path
@@ -73,7 +74,7 @@ def invoice_status_history(spark: SparkSession, root: str, target: str | None =
     target = target or scratch_path(spark, "invoice-history")
     for extract in _in_order(Tables.parquet(spark, root).invoices, days):
         merge_history(target, extract)
-    return spark.read.parquet(target).select(*HISTORY)
+    return project_columns(spark.read.parquet(target), HISTORY)
 
 
 # --- snapshots ------------------------------------------------------------------
@@ -123,7 +124,7 @@ def merge_current(path: str, extract: DataFrame, columns: Sequence[tuple[str, st
 def _merged(spark: SparkSession, extracts: DataFrame, columns: Sequence[tuple[str, str]], target: str, days: int) -> DataFrame:
     for extract in _in_order(extracts, days):
         merge_current(target, extract, columns)
-    return spark.read.parquet(target).select(*[n for n, _ in columns], "last_extract_date", "version_count")
+    return project_columns(spark.read.parquet(target), [*[n for n, _ in columns], "last_extract_date", "version_count"])
 
 
 def upsert_invoices(spark: SparkSession, root: str, target: str | None = None, days: int = 366) -> DataFrame:

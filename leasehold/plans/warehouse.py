@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from leasehold.functions.rules import parse_date
 from leasehold.operators.joins import join_chained_lookups, left_join_many
-from leasehold.operators.projection import rename_keys
+from leasehold.operators.projection import project_conform, rename_keys
 from leasehold.sources.tables import Tables
 
 
@@ -232,17 +232,10 @@ def build_table(spec: TableSpec | str, tables: Tables, by_day: bool = False) ->
             parent_keys.append("extract_date")
             child_keys.append("extract_date")
         df = left_join_many(df, child, parent_keys, child_keys, child_cols)
-    out = []
-    for dst, src in spec.columns:
-        c = F.col(src)
-        if src in spec.dates:
-            c = parse_date(c)
-        out.append(c.alias(dst))
-    if spec.children:
-        out.extend(F.col(name) for name, _ in spec.children.columns)
-    if by_day:
-        out.append(F.col("extract_date").alias("load_date"))
-    return df.select(*out)
+    df = df.withColumns({c: parse_date(c) for c in spec.dates})
+    columns = [(src, out) for out, src in spec.columns]
+    columns += [(out, out) for out, _ in (spec.children.columns if spec.children else ())]
+    return project_conform(df, [*columns, ("extract_date", "load_date")] if by_day else columns)
 
 
 def build_tables(names: Iterable[str], tables: Tables, by_day: bool = False) -> dict[str, DataFrame]:

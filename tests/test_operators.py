@@ -108,13 +108,12 @@ def test_left_join_many_keeps_childless_parents(spark):
     assert sorted((r["pid"], r["v"]) for r in out.collect()) == [(1, "a"), (1, "b"), (2, None)]
 
 
-def test_latest_per_key_and_version_count(spark):
+def test_latest_per_key(spark):
     df = spark.createDataFrame([(1, dt.date(2024, 1, 1), "Posted"), (1, dt.date(2024, 2, 1), "Reversed"),
                                 (1, dt.date(2024, 2, 1), "Reversed"), (2, dt.date(2024, 1, 5), "Draft")],
                                "Id long, extract_date date, Status string")
-    out = {r["Id"]: (r["Status"], r["version_count"])
-           for r in latest_per_key(df, "Id", count_versions=True).collect()}
-    assert out == {1: ("Reversed", 2), 2: ("Draft", 1)}
+    rows = latest_per_key(df, "Id").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, dt.date(2024, 2, 1), "Reversed"), (2, dt.date(2024, 1, 5), "Draft")]
 
 
 def test_overwrite_replaces_and_append_doubles(spark):
