@@ -229,7 +229,12 @@ def late_payment_risk_df(t: Tables) -> DataFrame:
 
 
 def tenant_exit_risk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Exit risk of every active tenancy."""
+    """Exit risk of every active tenancy.
+
+    Judge the held-out AUC of :func:`exit_risk_model` before using the scores:
+    where billing and payment history says nothing about move-outs, it stays
+    near 0.5 and the scores are no better than chance.
+    """
     return tenant_exit_risk_df(Tables.parquet(spark, root), as_of)
 
 
