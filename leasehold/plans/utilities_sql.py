@@ -1,6 +1,6 @@
 """Reference SQL for the utility charge reports (DuckDB)."""
 
-from leasehold.functions.sql import sql_current, sql_date, sql_label, sql_money0, sql_month
+from leasehold.functions.sql import sql_current, sql_date, sql_label, sql_money, sql_money0, sql_month
 
 UTILITY_BILLING_GAPS_SQL = f"""
 WITH b AS (SELECT DISTINCT * FROM utility_bills WHERE coalesce({sql_label('Status')}, '') <> 'cancelled'),
@@ -16,3 +16,14 @@ WITH b AS (SELECT DISTINCT * FROM utility_bills WHERE coalesce({sql_label('Statu
            WHERE tenancy_id IS NOT NULL AND month IS NOT NULL GROUP BY 1, 2, 3)
 SELECT *, metered - invoiced AS difference FROM s WHERE metered <> invoiced
 """
+
+UNUSUAL_UTILITY_BILLS_SQL = f"""
+WITH b AS (SELECT DISTINCT * FROM utility_bills WHERE TenantId IS NOT NULL AND coalesce({sql_label('Status')}, '') <> 'cancelled'),
+     a AS (SELECT Id, charge, TenantId, extract_date, {sql_money('amount')} AS amount
+           FROM (SELECT *, 'water' AS charge, Water AS amount FROM b UNION ALL SELECT *, 'electricity', Electricity FROM b)),
+     h AS (SELECT *, list_sort(list(amount) OVER (PARTITION BY TenantId, charge ORDER BY extract_date, Id
+                                                  ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)) AS last_six
+           FROM a WHERE amount > 0)
+SELECT Id AS bill_id, charge, TenantId AS tenancy_id, extract_date, amount, CAST(last_six[3] + last_six[4] AS DOUBLE) / 2 AS usual
+FROM h WHERE len(last_six) = 6 AND 2 * amount > 3 * (last_six[3] + last_six[4])
+"""
