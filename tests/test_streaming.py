@@ -72,6 +72,23 @@ def test_late_receipt_alerts_after_restart(spark, root):
                      jobs_sql.STREAM_LATE_RECEIPT_ALERTS_SQL)
 
 
+@pytest.mark.parametrize("root", ROOTS)
+def test_unpaid_invoices_are_alerted_once(spark, root):
+    # two runs over the extracts of two periods, then one with nothing new
+    path, work = data_root(root), tempfile.mkdtemp(prefix="leasehold-stream-")
+    tables = ("invoices", "invoice_items", "receipts")
+    middle = F.lit("2022-01-01").cast("date")
+    raised = []
+    for part in (F.col("extract_date") < middle, F.col("extract_date") >= middle, None):
+        for t in tables if part is not None else ():
+            _land(spark.read.parquet(f"{path}/{t}.parquet").where(part), f"{work}/in/{t}")
+        streams = [streaming.read_extract_stream(spark, t, f"{work}/in/{t}", max_files_per_trigger=2) for t in tables]
+        streaming.unpaid_invoice_alerts(*streams, f"{work}/out", f"{work}/checkpoint")
+        raised.append({tuple(r) for r in streaming.read_unpaid_invoice_alerts(spark, f"{work}/out").collect()})
+    assert raised[0] and raised[0] < raised[1] == raised[2]
+    assert_same_rows(streaming.read_unpaid_invoice_alerts(spark, f"{work}/out"), duck(path), jobs_sql.STREAM_UNPAID_INVOICE_ALERTS_SQL)
+
+
 @pytest.mark.parametrize("written", [True, False])
 def test_a_batch_stopped_while_writing_loses_nothing(spark, monkeypatch, written):
     # the second run stops before its write has ended or right after it, before the batch is committed
