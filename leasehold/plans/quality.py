@@ -107,13 +107,15 @@ def key_audit_df(t: Tables) -> DataFrame:
 
     Rows are reduced in two steps, both combined map-side: identical rows are
     counted together first, then those distinct rows are counted per key. No
-    step holds all rows of one key.
+    step holds all rows of one key. A row is shuffled as its key and a 128-bit
+    digest of all its columns, so long texts never leave the scan.
     """
     parts = []
     for table in SOURCES:
         df = t[table]
         key = KEY_COLUMN[table]
-        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        digest = F.unhex(F.md5(F.to_json(F.struct(*df.columns)).cast("binary"))).alias("digest")
+        distinct_rows = df.select(key, digest).groupBy(key, "digest").agg(F.count(F.lit(1)).alias("copies"))
         per_key = distinct_rows.groupBy(key).agg(
             F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("variants"))
         summary = per_key.agg(

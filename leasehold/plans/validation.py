@@ -93,8 +93,9 @@ def validate_and_quarantine_to(spark: SparkSession, t: Tables, target: Target, p
     rules to the ``quarantine`` table, one partition per source; returns the
     quarantine table as written.
 
-    Each source is checked once: the checked rows are cached while both of
-    its outputs are written, then released. Sources are independent, so up to
+    Each source is checked once: the checked rows are written to the shared
+    folder, and both outputs are read from there, so no executor has to hold
+    them and a lost one costs nothing. Sources are independent, so up to
     ``parallel_sources`` of them are submitted at once and Spark schedules
     their jobs side by side. Writing a source's quarantine partition replaces
     it even when it is now empty.
@@ -103,14 +104,11 @@ def validate_and_quarantine_to(spark: SparkSession, t: Tables, target: Target, p
     quarantine = target.location("quarantine")
 
     def one(table: str) -> None:
-        checked = checked_rows(t, table).persist()
-        try:
-            checked.where(F.size("violations") == 0).drop("violations").write.mode("overwrite") \
-                .format(target.format).save(target.location(f"clean_{table}"))
-            quarantine_rows(checked, table).drop("table_name").write.mode("overwrite") \
-                .format(target.format).save(f"{quarantine}/table_name={table}")
-        finally:
-            checked.unpersist()
+        checked = stored(checked_rows(t, table), f"checked-{table}")
+        checked.where(F.size("violations") == 0).drop("violations").write.mode("overwrite") \
+            .format(target.format).save(target.location(f"clean_{table}"))
+        quarantine_rows(checked, table).drop("table_name").write.mode("overwrite") \
+            .format(target.format).save(f"{quarantine}/table_name={table}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_sources)) as pool:
         for done in [pool.submit(one, table) for table in SOURCES]:
