@@ -8,10 +8,14 @@
    their similarity, corrected for low bits that agree by chance.
 3. In each bucket the class that meets the most others is the hub. Every
    member is compared with its hub, and links are confirmed on the full sets.
-4. Where a bucket still holds several components, the pairs between different
+4. Where a bucket still holds several components, pairs between different
    components are compared too, by one low bit of ``WIDE`` minima. No other pair
    can change the result, so the components are those of all links, though most
    pairs are never made.
+5. A bucket with many members outside its largest component is crowded: pages
+   of one template share it, though few are alike. Its members meet under their
+   rarest shingles instead. Sets as similar as asked share one of these
+   whatever the data, so no link is lost, and a common template costs nothing.
 
 Two classes of similarity 0.8 share a bucket with a probability of more than
 0.9999998. Signatures only rule out pairs more than five standard deviations
@@ -37,6 +41,7 @@ WIDE = 2048
 BAND = 5
 BANDS = 40
 PLANES = 4
+CROWD = 100
 SEEDS = mixed(np.arange(1, WIDE + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -153,8 +158,46 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("src", "dst")
 
 
+def _torn(members: DataFrame, key: str) -> DataFrame:
+    """The members whose ``key`` several components share, with the largest one as ``top`` and the rows ``outside`` it."""
+    sizes = members.groupBy(key, "part").agg(F.count("*").alias("n"))
+    keys = sizes.groupBy(key).agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("all")).where("all > most.n")
+    return members.join(keys.select(key, F.col("most.part").alias("top"), F.expr("all - most.n").alias("outside")), key)
+
+
+def _across(torn: DataFrame, key: str, indexed: Column, condition: Column) -> DataFrame:
+    """Pairs (src, dst) of different components that share ``key``, the smaller set first, where ``condition`` holds.
+
+    ``indexed`` says which members may come first. Members of the largest
+    component meet those outside it, never each other.
+    """
+    inside = F.col("part") == F.col("top")
+    first = torn.where(indexed).withColumn("side", inside.cast("int"))
+    second = torn.withColumn("side", F.explode(F.when(inside, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))))
+    smaller = F.struct("a.n_shingles", "a.id") < F.struct("b.n_shingles", "b.id")
+    return first.alias("a").join(second.alias("b"), (F.col(f"a.{key}") == F.col(f"b.{key}"))
+                                 & (F.col("a.side") == F.col("b.side")) & (F.col("a.part") != F.col("b.part"))
+                                 & smaller & condition).select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
+
+
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of every set, a row each: enough that similar sets share one.
+
+    Of two sets that are similar enough, the smaller one holds a common shingle
+    among its ``leading`` ones, and the larger one holds it among all returned.
+    """
+    each = sets.select("id", "part", "n_shingles", F.explode("shingles").alias("shingle"))
+    held = each.join(each.groupBy("shingle").agg(F.count("*").alias("held")), "shingle")
+    ordered = held.groupBy("id", "part", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("s"))
+    rare = ordered.select("id", "part", "n_shingles", F.posexplode(F.expr(
+        f"slice(s, 1, int(n_shingles - ({percent} * n_shingles + 99) div 100 + 1))")).alias("at", "s"))
+    leading = F.expr(f"at <= n_shingles - ({2 * percent} * n_shingles + {99 + percent}) div {100 + percent}")
+    return rare.where("s.held > 1").select("id", "part", "n_shingles", F.col("s.shingle").alias("shingle"),
+                                           leading.alias("leading"))
+
+
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 5,
-                          percent: int = 80) -> DataFrame:
+                          percent: int = 80, crowd: int = CROWD) -> DataFrame:
     """One row per document: ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are separated by white space and compared with A-Z in lower case. A
@@ -164,6 +207,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     marks the document that bears it. A null or empty text is linked with
     nothing. Keys are integers; documents without a key are in no group and
     have a null ``component_id`` and ``kept``. Repeated rows stay as they are.
+    Buckets with more than ``crowd`` members outside their largest component
+    are searched by rare shingles; the result does not depend on it.
     """
     content = F.coalesce(docs[text].cast("string"), F.lit(""))
     source = docs.select(docs[key].cast("long").alias("id"), F.xxhash64(content).alias("content_key"),
@@ -193,9 +238,12 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         likeness = estimate([F.col(f"{a}.w{i}") for i in words], [F.col(f"{b}.w{i}") for i in words], planes)
         return (100 * low >= percent * high) & (likeness >= _least_estimate(percent / 100, hashes, planes))
 
-    pairs = (stars.join(signatures.alias("a"), F.col("src") == F.col("a.id"))
-             .join(signatures.alias("b"), F.col("dst") == F.col("b.id"))
-             .where(plausible("a", "b", HASHES, PLANES)).select("src", "dst"))
+    def likely(pairs: DataFrame, signatures: DataFrame, hashes: int, planes: int) -> DataFrame:
+        return (pairs.join(signatures.alias("a"), F.col("src") == F.col("a.id"))
+                .join(signatures.alias("b"), F.col("dst") == F.col("b.id"))
+                .where(plausible("a", "b", hashes, planes)).select("src", "dst"))
+
+    pairs = likely(stars, signatures, HASHES, PLANES)
     pairs = written(pairs, "stars")
 
     met = buckets.select("id").distinct().join(classes.select("id", "content_key"), "id")
@@ -211,15 +259,18 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     first = components(links)
     parts = buckets.select("id", "band").join(first, "id", "left").withColumn(
         "part", F.coalesce("part", "id"))
-    torn = parts.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    wide = sets.select("id", F.size("shingles").alias("n_shingles"), *_words("signature", WIDE, 1)).join(
-        classes.select("id", "bands"), "id")
-    torn = parts.join(torn.select("band"), "band").join(wide, "id")
+    torn = written(_torn(parts, "band"), "torn")
+    signatures = sets.select("id", F.size("shingles").alias("n_shingles"), *_words("signature", WIDE, 1))
     first_met = F.array_intersect("a.bands", "b.bands")[0] == F.col("a.band")
-    across = (torn.alias("a").join(torn.alias("b"), (F.col("a.band") == F.col("b.band"))
-                                   & (F.col("a.part") < F.col("b.part")) & plausible("a", "b", WIDE, 1) & first_met)
-              .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
-              .join(pairs, ["src", "dst"], "left_anti")
+    few = torn.where(F.col("outside") <= crowd).join(signatures, "id").join(classes.select("id", "bands"), "id")
+    across = _across(few, "band", F.lit(True), plausible("a", "b", WIDE, 1) & first_met)
+    crowded = torn.where(F.col("outside") > crowd).select("id", "part").distinct()
+    if not crowded.isEmpty():
+        rare = _rarest(crowded.join(sets.select("id", "shingles", F.size("shingles").alias("n_shingles")), "id"), percent)
+        met = _across(_torn(written(rare, "rare"), "shingle"), "shingle", F.col("leading"),
+                      100 * F.col("a.n_shingles") >= percent * F.col("b.n_shingles"))
+        across = across.union(likely(met.distinct(), signatures, WIDE, 1)).distinct()
+    across = (across.join(pairs, ["src", "dst"], "left_anti")
               .join(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")), ["src", "dst"], "left_anti"))
     more = written(_confirmed(across, sets, percent), "more-links")
     between = (more.join(first.select(F.col("id").alias("src"), F.col("part").alias("a")), "src", "left")

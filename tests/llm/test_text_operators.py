@@ -213,27 +213,49 @@ def test_token_counts_use_the_cache(spark, docs, empty, tmp_path):
         assert counter.count(text) == len(pieces.encode(text))
 
 
-def test_near_duplicates(spark, docs, empty):
-    rows = near_duplicates.near_duplicate_groups(docs, shingle=4).collect()
+def linked_groups(rows: list[tuple]) -> dict[int, tuple[int, int]]:
+    """Each key's number of four-word shingles and the smallest key that links lead to, by comparing all pairs."""
     sets = {}
-    for r in corpus():
+    for r in rows:
         words = WORDS.findall((r[1] or "").lower())
         sets[r[0]] = {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
-    group = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    links = [(a, b) for a in sets for b in sets
+             if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
+    group, before = {k: k for k in sets}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {k: (len(s), group[k]) for k, s in sets.items()}
+
+
+def test_near_duplicates(spark, docs, empty):
+    rows = near_duplicates.near_duplicate_groups(docs, shingle=4).collect()
+    groups = linked_groups(corpus())
     assert len(rows) == len(corpus())
     for r in rows:
-        assert (r["n_shingles"], r["component_id"]) == (len(sets[r["doc_id"]]), group[r["doc_id"]])
+        assert (r["n_shingles"], r["component_id"]) == groups[r["doc_id"]]
         assert r["kept"] == (r["doc_id"] == r["component_id"])
     left = near_duplicates.without_near_duplicates(docs)
     assert left.columns == docs.columns and left.where("doc_id in (40, 41)").count() == 0
     assert near_duplicates.without_near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [0, 5, 1000])
+def test_pages_of_one_template(spark, crowd):
+    """Made-up pages that share most words: few are alike, chains of small edits link some."""
+    draw = np.random.default_rng(8)
+    template = [f"t{i}" for i in range(100)]
+    rows = [template + [f"p{k}x{i}" for i in range(draw.integers(8, 40))] for k in range(150)]
+    for k in range(60):
+        rows.append(rows[int(draw.integers(len(rows)))][draw.integers(0, 9):] + [f"e{k}x{i}" for i in range(draw.integers(0, 9))])
+    rows = [(i, " ".join(r)) for i, r in enumerate(rows)]
+    groups = linked_groups(rows)
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle=4, crowd=crowd)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == groups
+    assert 20 < len({g for _, g in groups.values()}) < 190
+
+
 def test_one_row_of_each_group_stays_whatever_its_key(spark):
     """Made-up rows with repeated, null and reused keys."""
     a, b, c, d = (" ".join(f"{k}{i}" for i in range(60)) for k in "abcd")
