@@ -42,6 +42,7 @@ BAND = 5
 BANDS = 40
 PLANES = 4
 CROWD = 100
+HEAD = 64
 SEEDS = mixed(np.arange(1, WIDE + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -185,15 +186,19 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
 
     Of two sets that are similar enough, the smaller one holds a common shingle
     among its ``leading`` ones, and the larger one holds it among all returned.
+    ``head`` and ``leaders`` list the first of them, to tell where a pair meets first.
     """
     each = sets.select("id", "part", "n_shingles", F.explode("shingles").alias("shingle"))
     held = each.join(each.groupBy("shingle").agg(F.count("*").alias("held")), "shingle")
     ordered = held.groupBy("id", "part", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("s"))
-    rare = ordered.select("id", "part", "n_shingles", F.posexplode(F.expr(
-        f"slice(s, 1, int(n_shingles - ({percent} * n_shingles + 99) div 100 + 1))")).alias("at", "s"))
-    leading = F.expr(f"at <= n_shingles - ({2 * percent} * n_shingles + {99 + percent}) div {100 + percent}")
-    return rare.where("s.held > 1").select("id", "part", "n_shingles", F.col("s.shingle").alias("shingle"),
-                                           leading.alias("leading"))
+    rare = ordered.select("id", "part", "n_shingles", F.expr(f"""filter(
+        transform(slice(s, 1, int(n_shingles - ({percent} * n_shingles + 99) div 100 + 1)), (x, at) -> struct(
+            x.shingle, x.held, at <= n_shingles - ({2 * percent} * n_shingles + {99 + percent}) div {100 + percent} as leading)),
+        x -> x.held > 1)""").alias("s"))
+    return rare.select("id", "part", "n_shingles", F.expr(f"slice(s, 1, {HEAD}).shingle").alias("head"),
+                       F.expr(f"filter(slice(s, 1, {HEAD}), x -> x.leading).shingle").alias("leaders"),
+                       F.explode("s").alias("s")).select(
+        "id", "part", "n_shingles", "head", "leaders", "s.shingle", "s.leading")
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 5,
@@ -238,12 +243,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         likeness = estimate([F.col(f"{a}.w{i}") for i in words], [F.col(f"{b}.w{i}") for i in words], planes)
         return (100 * low >= percent * high) & (likeness >= _least_estimate(percent / 100, hashes, planes))
 
-    def likely(pairs: DataFrame, signatures: DataFrame, hashes: int, planes: int) -> DataFrame:
-        return (pairs.join(signatures.alias("a"), F.col("src") == F.col("a.id"))
-                .join(signatures.alias("b"), F.col("dst") == F.col("b.id"))
-                .where(plausible("a", "b", hashes, planes)).select("src", "dst"))
-
-    pairs = likely(stars, signatures, HASHES, PLANES)
+    pairs = (stars.join(signatures.alias("a"), F.col("src") == F.col("a.id"))
+             .join(signatures.alias("b"), F.col("dst") == F.col("b.id"))
+             .where(plausible("a", "b", HASHES, PLANES)).select("src", "dst"))
     pairs = written(pairs, "stars")
 
     met = buckets.select("id").distinct().join(classes.select("id", "content_key"), "id")
@@ -267,9 +269,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     crowded = torn.where(F.col("outside") > crowd).select("id", "part").distinct()
     if not crowded.isEmpty():
         rare = _rarest(crowded.join(sets.select("id", "shingles", F.size("shingles").alias("n_shingles")), "id"), percent)
-        met = _across(_torn(written(rare, "rare"), "shingle"), "shingle", F.col("leading"),
-                      100 * F.col("a.n_shingles") >= percent * F.col("b.n_shingles"))
-        across = across.union(likely(met.distinct(), signatures, WIDE, 1)).distinct()
+        met = _torn(written(rare, "rare"), "shingle").join(signatures.drop("n_shingles"), "id")
+        earliest = F.coalesce(F.get(F.array_intersect("a.leaders", "b.head"), F.lit(0)), "a.shingle") == F.col("a.shingle")
+        across = across.union(_across(met, "shingle", F.col("leading"), plausible("a", "b", WIDE, 1) & earliest)).distinct()
     across = (across.join(pairs, ["src", "dst"], "left_anti")
               .join(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")), ["src", "dst"], "left_anti"))
     more = written(_confirmed(across, sets, percent), "more-links")
