@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasehold.functions.rules import money0, norm_label, parse_date
+from leasehold.operators.models import fitted
 from leasehold.operators.running import running_total
 from leasehold.plans.accounts import billed_per_invoice, live_invoices, posted_receipts, zero_money
 from leasehold.plans.billing import DEFAULT_AS_OF, invoice_settlement_dates_df
@@ -161,8 +162,8 @@ def exit_risk_model(t: Tables, as_of=None, holdout_days: int = 365):
     closed = feats.where(F.date_add("cutoff", HORIZON_DAYS) <= F.lit(as_of))
     split = as_of - dt.timedelta(days=HORIZON_DAYS + holdout_days)
     early, late = closed.where(F.col("cutoff") < F.lit(split)), closed.where(F.col("cutoff") >= F.lit(split))
-    auc = _auc(_pipeline(EXIT_FEATURES).fit(_weighted(early)), late) if not early.isEmpty() else None
-    model = _pipeline(EXIT_FEATURES).fit(_weighted(closed))
+    auc = _auc(fitted(_pipeline(EXIT_FEATURES), _weighted(early)), late) if not early.isEmpty() else None
+    model = fitted(_pipeline(EXIT_FEATURES), _weighted(closed))
     return model, feats.where(F.col("cutoff") == F.lit(as_of)), {"holdout_auc": auc}
 
 

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from conftest import ROOTS, data_root
 
+from leasehold.operators.models import fitted
 from leasehold.plans import risk
 from leasehold.plans.occupancy import is_active
+from leasehold.sinks.writers import Target, write_append
 from leasehold.sources.tables import Tables
 
 
@@ -35,3 +37,13 @@ def test_exit_features_use_no_future_rows(spark):
     feats = risk.exit_features(t, cut)
     assert feats.where(F.col("tenure_days") < 0).count() == 0
     assert feats.where(F.col("days_since_payment") < 0).count() == 0
+
+
+def test_models_score_rows_after_the_session_has_observed_a_write(spark, tmp_path):
+    # made-up rows: late payers are those with many earlier late payments
+    write_append(spark.range(3), Target(root=str(tmp_path)), "counted")
+    rows = spark.range(40).select((F.col("id") % 4).cast("double").alias("prior"), F.lit(1.0).alias("weight"),
+                                  (F.col("id") % 4 > 1).cast("double").alias("label"))
+    model = fitted(risk._pipeline(["prior"]), rows)
+    assert risk._auc(model, rows) == 1.0
+    assert model.transform(rows).where("prediction = label").count() == 40
