@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasehold.llm.rows import packed, unpacked
+from leasehold.operators.models import fitted
 
 GRAMS = (3, 4, 5)
 FEATURES = 1 << 13
@@ -108,7 +109,8 @@ def url_model(labelled: DataFrame, url: str = "url", label: str = "blocked") ->
              for part in ("host", "path")]
     both = VectorAssembler(inputCols=["host_features", "path_features"], outputCol="features")
     learner = LogisticRegression(regParam=0.02, standardization=False, maxIter=100)
-    return Pipeline(stages=[*steps, both, learner]).fit(
+    return fitted(
+        Pipeline(stages=[*steps, both, learner]),
         _described(rows.select("label", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))))
 
 

@@ -215,9 +215,9 @@ def late_payment_model(t: Tables, holdout_fraction_days: int = 365):
         split = last - dt.timedelta(days=holdout_fraction_days)
         early = settled.where(F.col("invoice_date") < F.lit(split))
         if not early.isEmpty():
-            metrics["holdout_auc"] = _auc(_pipeline(LATE_FEATURES).fit(_weighted(early)),
+            metrics["holdout_auc"] = _auc(fitted(_pipeline(LATE_FEATURES), _weighted(early)),
                                           settled.where(F.col("invoice_date") >= F.lit(split)))
-    model = _pipeline(LATE_FEATURES).fit(_weighted(settled))
+    model = fitted(_pipeline(LATE_FEATURES), _weighted(settled))
     return model, feats.where(F.col("settled_date").isNull()), metrics
 
 
