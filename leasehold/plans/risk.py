@@ -44,6 +44,7 @@ from leasehold.operators.models import fitted
 from leasehold.operators.running import running_total
 from leasehold.plans.accounts import billed_per_invoice, live_invoices, posted_receipts, zero_money
 from leasehold.plans.billing import DEFAULT_AS_OF, invoice_settlement_dates_df
+from leasehold.session import stored
 from leasehold.sources.tables import Tables
 
 HORIZON_DAYS = 90
@@ -107,9 +108,10 @@ def exit_features(t: Tables, cutoffs) -> DataFrame:
         lambda c: (c < F.col("eff")) & (F.date_add(c, HORIZON_DAYS) >= F.col("eff")))).alias("cutoff"))
     exits = exits.distinct().withColumn("label", F.lit(1.0))
     rent = t.apartments.select(F.col("Id").alias("apt"), money0("MonthlyRent").cast("double").alias("rent"))
-    df = (base.join(inv, ["tenancy_id", "cutoff"], "left").join(rec, ["tenancy_id", "cutoff"], "left")
-          .join(exits, ["tenancy_id", "cutoff"], "left")
-          .join(rent, F.col("ApartmentId") == F.col("apt"), "left"))
+    # file sizes say little about rows spread over cutoffs: merged, no side has to pass through the driver
+    df = base.join(rent.hint("merge"), F.col("ApartmentId") == F.col("apt"), "left")
+    for side in (inv, rec, exits):
+        df = df.join(side.hint("merge"), ["tenancy_id", "cutoff"], "left")
     billed, paid = F.coalesce("billed", F.lit(0.0)), F.coalesce("paid", F.lit(0.0))
     return df.select(
         "tenancy_id", "cutoff", F.datediff("cutoff", "start").cast("double").alias("tenure_days"),
@@ -127,7 +129,7 @@ def exit_features(t: Tables, cutoffs) -> DataFrame:
 def _billed(t: Tables) -> DataFrame:
     inv = live_invoices(t.invoices, ["TenancyId", "InvoiceDate", "DueDate"])
     billed = billed_per_invoice(t.invoice_items)
-    out = inv.join(billed, inv.Id == billed.InvoiceId, "left").withColumn("billed", zero_money("billed"))
+    out = inv.join(billed.hint("merge"), inv.Id == billed.InvoiceId, "left").withColumn("billed", zero_money("billed"))
     return out.where(F.col("TenancyId").isNotNull())
 
 
@@ -158,7 +160,7 @@ def exit_risk_model(t: Tables, as_of=None, holdout_days: int = 365):
     of training cutoffs (model refit without them)."""
     as_of = _as_date(as_of)
     cutoffs = cutoff_dates(as_of)
-    feats = exit_features(t, cutoffs).persist()
+    feats = stored(exit_features(t, cutoffs), "exit-features")
     closed = feats.where(F.date_add("cutoff", HORIZON_DAYS) <= F.lit(as_of))
     split = as_of - dt.timedelta(days=HORIZON_DAYS + holdout_days)
     early, late = closed.where(F.col("cutoff") < F.lit(split)), closed.where(F.col("cutoff") >= F.lit(split))

@@ -3,6 +3,9 @@ held-out evaluation on a later period."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 from conftest import ROOTS, data_root
 
@@ -47,3 +50,13 @@ def test_models_score_rows_after_the_session_has_observed_a_write(spark, tmp_pat
     model = fitted(risk._pipeline(["prior"]), rows)
     assert risk._auc(model, rows) == 1.0
     assert model.transform(rows).where("prediction = label").count() == 40
+
+
+def test_exit_features_send_no_side_through_the_driver(spark):
+    t = Tables.parquet(spark, data_root(ROOTS[0]))
+    feats = risk.exit_features(t, risk.cutoff_dates(risk.DEFAULT_AS_OF))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        feats.explain()
+    plan = out.getvalue()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
