@@ -25,7 +25,8 @@ def merge_into(path: str, rows: DataFrame, key: str, combine: Callable[[DataFram
 
     ``combine`` gets all rows of the touched ranges and returns the same
     columns. It must give the same result however the rows were split into
-    merges. The first merge creates the table.
+    merges, so new rows need not be combined beforehand. The first merge
+    creates the table.
     """
     spark, place = rows.sparkSession, F.floor(F.col(key) / keys_per_range)
     touched = [r[0] for r in rows.select(place.alias(RANGE)).distinct().collect()]
@@ -37,5 +38,6 @@ def merge_into(path: str, rows: DataFrame, key: str, combine: Callable[[DataFram
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    (combine(rows).withColumn(RANGE, place).hint("rebalance", RANGE).write.mode("overwrite")
+    # rows dealt by key serve both the grouping in combine and the files of each range: one shuffle for all
+    (combine(rows.repartitionByRange(key)).withColumn(RANGE, place).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(RANGE).parquet(path))

@@ -45,10 +45,15 @@ def with_validity(versions: DataFrame) -> DataFrame:
         "id", "valid_from", F.date_sub(later, 1).alias("valid_to"), "status", "arrear_amount", later.isNull().alias("is_current"))
 
 
+def _versions(invoices: DataFrame) -> DataFrame:
+    return invoices.select(F.col("Id").alias("id"), F.col("extract_date").alias("valid_from"),
+                           F.lit(None).cast("date").alias("valid_to"), F.col("Status").alias("status"),
+                           F.col("ArrearAmount").alias("arrear_amount"), F.lit(None).cast("boolean").alias("is_current"))
+
+
 def status_history(invoices: DataFrame) -> DataFrame:
     """Validity intervals of every invoice version among the given extracts."""
-    return with_validity(invoices.select(F.col("Id").alias("id"), F.col("extract_date").alias("valid_from"),
-                                         F.col("Status").alias("status"), F.col("ArrearAmount").alias("arrear_amount")))
+    return with_validity(_versions(invoices))
 
 
 def merge_history(path: str, extract: DataFrame) -> None:
@@ -57,7 +62,7 @@ def merge_history(path: str, extract: DataFrame) -> None:
     A newer version closes the one that was current. One that arrives late
     takes its place between its neighbours.
     """
-    merge_into(path, status_history(extract), "id", with_validity)
+    merge_into(path, _versions(extract), "id", with_validity)
 
 
 def _in_order(extracts: DataFrame, days: int) -> Iterator[DataFrame]:
@@ -118,7 +123,7 @@ def merge_current(path: str, extract: DataFrame, columns: Sequence[tuple[str, st
     """
     named = extract.select(*[F.col(c).alias(n) for n, c in columns], F.col("extract_date").alias("last_extract_date"),
                            F.lit(1).cast("long").alias("version_count"), F.array("extract_date").alias("extract_dates"))
-    merge_into(path, _newest(named), "id", _newest)
+    merge_into(path, named, "id", _newest)
 
 
 def _merged(spark: SparkSession, extracts: DataFrame, columns: Sequence[tuple[str, str]], target: str, days: int) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 from pyspark.sql import functions as F
 from conftest import ROOTS, assert_same_rows, data_root, duck
@@ -46,3 +48,18 @@ def test_a_merge_leaves_other_ranges_alone(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(1, dt.date(2024, 1, 3), "Unpaid", False), (1, None, "Paid", True),
                                        (2_000_000, None, None, True)]
     assert spark.read.parquet(path).where("id > 1").select(F.input_file_name()).collect() == kept
+
+
+def test_a_merge_shuffles_rows_once(spark, tmp_path, monkeypatch):
+    plans, newest = io.StringIO(), history._newest
+
+    def explained(rows):
+        out = newest(rows)
+        with contextlib.redirect_stdout(plans):
+            out.explain()
+        return out
+
+    monkeypatch.setattr(history, "_newest", explained)
+    history.merge_current(str(tmp_path / "current"), spark.read.parquet(f"{data_root(ROOTS[0])}/invoices.parquet"),
+                          history.INVOICE_COLUMNS)
+    assert plans.getvalue().count("Exchange ") == plans.getvalue().count("Exchange rangepartitioning") == 1
