@@ -12,7 +12,7 @@ from leasehold.plans.loads import daily_append_from_exports, refresh_from_export
 from leasehold.plans.warehouse import DAILY_TABLES, FULL_REFRESH_TABLES, required_columns
 from leasehold.sinks.writers import Target
 from leasehold.sources.catalog import DATED_FOLDER_FILES, FIXED_PREFIX_FILES, SOURCE_COLUMNS
-from leasehold.sources.readers import MissingColumnError, MissingFileError
+from leasehold.sources.readers import MissingColumnError, MissingFileError, scan_exports
 
 TENANT = {"Id": "07", "FirstName": ' A "B", c\nd ', "TenancyFrom": "2024-01-05 10:00:00", "TenancyTo": "unknown",
           "IdentificationTypeId": "1", "OtherNames": ""}
@@ -69,3 +69,19 @@ def test_missing_files_and_columns_stop_the_load_before_it_writes(spark, tmp_pat
     with pytest.raises(MissingColumnError, match="utility_bills"):
         daily_append_from_exports(spark, str(tmp_path), target, "2024-06-03")
     assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("last", ['say ""hi"", twice', 'two\nlines, ""quoted""', ' ""'])
+def test_one_large_file_is_read_by_many_tasks_unless_values_hold_line_breaks(spark, tmp_path, last):
+    # made-up rows, with commas and quotes in every value
+    lines = [f'"{i}","a, ""b"" {i}"' for i in range(5000)] + [f'"5000","{last}"']
+    (tmp_path / "Items.csv").write_text("\n".join(['"Id","Note"', *lines]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = scan_exports(spark, f"{tmp_path}/", {"items": "Items"})["items"]
+        assert (rows.rdd.getNumPartitions() > 3) == ("\n" not in last)
+        found = {r["Id"]: r["Note"] for r in rows.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {str(i): f'a, "b" {i}' for i in range(5000)} | {"5000": last.replace('""', '"')}
